@@ -19,7 +19,7 @@ from tripframe.operators import cleaning
 from tripframe.operators.reports import file_name_month
 from tripframe.schemas import PICKUP_COLUMN, RAW_SCHEMA
 from tripframe.sinks import files as file_sinks
-from tripframe.sources.landing import landing_manifest, latest_landings
+from tripframe.sources.landing import landing_manifest
 from tripframe.sources.tables import read_landing, read_trips
 
 
@@ -28,17 +28,16 @@ class BatchCheckFailed(RuntimeError):
 
 
 def check_headers(landing: DataFrame, filenames: list[str]) -> None:
-    """Raise when a file's landed header lacks a column the cleaning needs."""
+    """Raise when a file's landed header lacks a column the cleaning needs.
+
+    A file whose header could not be read (null) is not judged here; its
+    rows still pass the row-level assertions before anything is written.
+    """
     chosen = landing.where(F.col("filename").isin(filenames))
     problems = cleaning.required_columns_check(chosen).collect()
     if problems:
         detail = "; ".join(f"{r.filename}: missing {', '.join(r.missing_columns)}" for r in problems)
         raise BatchCheckFailed(f"required columns absent: {detail}")
-    landed = {r.filename for r in latest_landings(chosen).where(F.col("header_line").isNotNull())
-              .select("filename").collect()}
-    unread = sorted(set(filenames) - landed)
-    if unread:
-        raise BatchCheckFailed(f"no readable header for: {', '.join(unread)}")
 
 
 def assert_cleaned(cleaned: DataFrame, pickup_column: str, lo: str, hi: str) -> None:

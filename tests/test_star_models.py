@@ -15,6 +15,7 @@ CASES = [
     (star.dim_vendor_job, star_sql.DIM_VENDOR_SQL),
     (star.trip_enriched_job, star_sql.TRIP_ENRICHED_SQL),
     (star.monthly_zone_revenue_job, star_sql.MONTHLY_ZONE_REVENUE_SQL),
+    (star.monthly_location_revenue_job, star_sql.MONTHLY_LOCATION_REVENUE_SQL),
 ]
 
 

@@ -143,6 +143,28 @@ def _mean(name: str):
     return F.try_divide(F.sum(F.col(name).cast("double")), F.count(name).cast("double"))
 
 
+def monthly_location_revenue(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Monthly revenue and trip volume by pickup location id and service.
+
+    Unlike the zone-name mart, zones that share a name stay apart. The fact
+    is aggregated by id first and the names are joined to the aggregated rows.
+    """
+    keyed = fact.select("pickup_location_id",
+                        month_start("pickup_datetime").alias("revenue_month"),
+                        "service_type", "total_amount", "fare_amount", "tip_amount")
+    totals = keyed.groupBy("pickup_location_id", "revenue_month", "service_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        _money_sum("fare_amount", "revenue_fare"),
+        _money_sum("tip_amount", "revenue_tip_amount"),
+        _money_sum("total_amount", "revenue_total_amount"))
+    names = bounded_broadcast(zones).select(
+        F.col("location_id").alias("pickup_location_id"), F.col("zone").alias("pickup_zone"),
+        F.col("borough").alias("pickup_borough"))
+    return totals.join(names, "pickup_location_id", "left").select(
+        "pickup_location_id", "pickup_zone", "pickup_borough", "revenue_month", "service_type",
+        "trips", "revenue_fare", "revenue_tip_amount", "revenue_total_amount")
+
+
 def monthly_zone_revenue(trips: DataFrame) -> DataFrame:
     """Monthly revenue and trip volume by pickup zone name and service.
 

@@ -206,3 +206,8 @@ def partition_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per pickup-date partition of the partitioned yellow table."""
     layouts = TripLayouts(spark, tables_dir).build(("partitioned",))
     return partition_sizes(layouts.read("partitioned"))
+
+
+def layout_scan_footprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions, files and bytes each layout lists for the date-range questions."""
+    return scan_footprint(TripLayouts(spark, tables_dir).build())

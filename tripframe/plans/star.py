@@ -129,3 +129,9 @@ def trip_enriched_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_zone_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue and trip volume by pickup zone name and service."""
     return trip_models(spark, tables_dir).mart_monthly_zone_revenue
+
+
+def monthly_location_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue and trip volume by pickup location id and service."""
+    m = trip_models(spark, tables_dir)
+    return models.monthly_location_revenue(m.fact_trip, m.dim_zone)

@@ -163,3 +163,13 @@ DIM_PAYMENT_TYPE_SQL = _from("dim_payment_type")
 DIM_VENDOR_SQL = _from("dim_vendor")
 TRIP_ENRICHED_SQL = _from("mart_trip_enriched")
 MONTHLY_ZONE_REVENUE_SQL = _from("mart_monthly_zone_revenue")
+
+MONTHLY_LOCATION_REVENUE_SQL = STAR_MODELS_CTE + """
+SELECT f.pickup_location_id, z.zone AS pickup_zone, z.borough AS pickup_borough,
+       f.revenue_month, f.service_type, f.trips, f.revenue_fare, f.revenue_tip_amount,
+       f.revenue_total_amount
+FROM (SELECT pickup_location_id, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+             service_type, count(*) AS trips, sum(fare_amount) AS revenue_fare,
+             sum(tip_amount) AS revenue_tip_amount, sum(total_amount) AS revenue_total_amount
+      FROM fact_trip GROUP BY 1, 2, 3) f
+LEFT JOIN dim_zone z ON f.pickup_location_id = z.location_id"""

@@ -67,35 +67,37 @@ def lenient_timestamp(text: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss")
     return F.try_to_timestamp(_col(text), F.lit(pattern))
 
 
+def _tiny_decimal_text(c: Column) -> Column:
+    """Plain text of a decimal(38,9) below 1e-6 in magnitude.
+
+    Only such values print in scientific notation. Their value in units of
+    1e-9 is an integer below 1000, so multiplying and casting is exact.
+    """
+    units = F.abs((c * F.lit(1000000000)).cast("long"))
+    digits = F.rtrim(F.lpad(units.cast("string"), 9, "0"), F.lit("0"))
+    return F.when(units == 0, F.lit("0")).otherwise(
+        F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.lit("0."), digits))
+
+
 def decimal_text(c: Column | str) -> Column:
     """Plain text of a decimal without trailing zeros: 2.5, 10, -0.000000001.
 
-    Built from the integer and fraction parts, so the text does not depend on
-    how the session prints decimals (plain or scientific).
+    The cast text has its trailing zeros (and a bare point) trimmed. Sessions
+    without ANSI mode print very small values in scientific notation
+    (``0E-9``); those values, all below 1e-6, are formatted from their
+    integer count of 1e-9 units instead.
     """
     c = _col(c)
-    magnitude = F.abs(c)
-    whole = F.floor(magnitude)
-    fraction = ((magnitude - whole) * F.lit(1000000000)).cast("long")
-    fraction_text = F.regexp_replace(F.lpad(fraction.cast("string"), 9, "0"), "0+$", "")
-    return F.when(c.isNotNull(), F.concat(
-        F.when(c < 0, F.lit("-")).otherwise(F.lit("")),
-        whole.cast("string"),
-        F.when(fraction_text != "", F.concat(F.lit("."), fraction_text)).otherwise(F.lit("")),
-    ))
+    text = c.cast("string")
+    plain = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+    return F.when(text.contains("E"), _tiny_decimal_text(c)).otherwise(plain)
 
 
 def timestamp_text(c: Column | str) -> Column:
     """Text of a UTC timestamp as ``yyyy-MM-dd HH:mm:ss+00``, with a fraction
-    of a second only when there is one."""
-    c = _col(c)
-    micros = F.pmod(F.unix_micros(c), F.lit(1000000))
-    fraction = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
-    return F.concat(
-        F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
-        F.when(micros != 0, F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
-        F.lit("+00"),
-    )
+    of a second only when there is one (Spark's own timestamp text, which
+    drops trailing zeros of the fraction, in a UTC session)."""
+    return F.concat(_col(c).cast("string"), F.lit("+00"))
 
 
 def key_field_text(c: Column, data_type: str) -> Column:

@@ -73,10 +73,14 @@ def filtered_daily_trend(enriched: DataFrame, first_day: str = "2019-03-01",
 
 
 def monthly_vendor_revenue(enriched: DataFrame) -> DataFrame:
+    """Trips and revenue per vendor, month and service.
+
+    The vendor name depends on the id alone, so it joins the grouping keys:
+    that keeps every aggregation buffer fixed-width (hash aggregation).
+    """
     return (enriched.groupBy("vendor_id", month_start("pickup_datetime").alias("revenue_month"),
-                             "service_type")
-            .agg(F.first("vendor_name").alias("vendor_name"),
-                 F.count(F.lit(1)).alias("trips"),
+                             "service_type", "vendor_name")
+            .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum("total_amount").cast("decimal(38,9)").alias("revenue_total"))
             .select("vendor_id", "revenue_month", "service_type", "vendor_name", "trips",
                     "revenue_total"))
@@ -93,12 +97,12 @@ def borough_monthly_revenue(enriched: DataFrame) -> DataFrame:
 def zone_pair_flows(enriched: DataFrame) -> DataFrame:
     """Trips and revenue per (pickup, dropoff) location pair with zone names.
 
-    Names depend only on the ids, so they ride along as ``first`` values.
+    Names depend only on the ids (zone ids are unique), so they join the
+    grouping keys rather than being carried in variable-width buffers.
     """
-    return (enriched.groupBy("pickup_location_id", "dropoff_location_id")
-            .agg(F.first("pickup_zone").alias("pickup_zone"),
-                 F.first("dropoff_zone").alias("dropoff_zone"),
-                 F.count(F.lit(1)).alias("trips"),
+    return (enriched.groupBy("pickup_location_id", "dropoff_location_id", "pickup_zone",
+                             "dropoff_zone")
+            .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum("total_amount").cast("decimal(38,9)").alias("revenue_total")))
 
 
@@ -113,9 +117,8 @@ def hourly_pickups_by_zone(enriched: DataFrame) -> DataFrame:
 def payment_mix_by_month(enriched: DataFrame) -> DataFrame:
     """Share of trips per payment type within each month and service."""
     counts = (enriched.groupBy(month_start("pickup_datetime").alias("revenue_month"),
-                               "service_type", "payment_type_id")
-              .agg(F.first("payment_type_description").alias("payment_type_description"),
-                   F.count(F.lit(1)).alias("trips")))
+                               "service_type", "payment_type_id", "payment_type_description")
+              .agg(F.count(F.lit(1)).alias("trips")))
     total = F.sum("trips").over(Window.partitionBy("revenue_month", "service_type"))
     return counts.withColumn("share", F.col("trips").cast("double") / total)
 

@@ -81,3 +81,11 @@ def test_lookup_keeps_na_text_unless_asked(spark, folder):
     assert nulled.where(F.col("Zone").isNull()).count() == 1
     with pytest.raises(Exception):
         csv_files.read_lookup_csv(spark, os.path.join(folder, "absent.csv"), ZONES_RAW).collect()
+
+
+def test_external_csv_view_reads_files_in_place(spark, folder):
+    from tripframe.sinks.tables import external_csv_trip_view
+    a = _write(folder, "yellow_tripdata_2019-05.csv.gz", [HEADER, BASE])
+    view = external_csv_trip_view(spark, "csv_view_test", [a])
+    assert view.count() == 1
+    assert spark.sql("select PULocationID from csv_view_test").first()[0] == 132

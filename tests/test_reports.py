@@ -22,6 +22,7 @@ CASES = [
     (reports.shared_zone_names_job, reports_sql.SHARED_ZONE_NAMES_SQL),
     (reports.duplicate_trip_keys_job, reports_sql.DUPLICATE_TRIP_KEYS_SQL),
     (reports.dedup_earliest_dropoff_job, reports_sql.DEDUP_EARLIEST_DROPOFF_SQL),
+    (reports.inferred_profile_job, reports_sql.INFERRED_PROFILE_SQL),
 ]
 
 

@@ -130,3 +130,19 @@ SELECT * EXCLUDE (rn) FROM (
              total_amount NULLS FIRST, trip_id) AS rn
   FROM int_trips_cleaned) t
 WHERE rn = 1"""
+
+
+_YELLOW_COLUMNS = [
+    ("VendorID", "bigint"), ("tpep_pickup_datetime", "timestamp"),
+    ("tpep_dropoff_datetime", "timestamp"), ("passenger_count", "bigint"),
+    ("trip_distance", "double"), ("RatecodeID", "bigint"), ("store_and_fwd_flag", "string"),
+    ("PULocationID", "bigint"), ("DOLocationID", "bigint"), ("payment_type", "bigint"),
+    ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+    ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
+    ("total_amount", "double"), ("congestion_surcharge", "double"), ("source_file", "string"),
+]
+
+INFERRED_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS BIGINT) AS position, '{name}' AS column_name, '{kind}' AS data_type, "
+    f"count({name}) AS non_null_count, count(*) AS row_count FROM yellow_tripdata"
+    for i, (name, kind) in enumerate(_YELLOW_COLUMNS))

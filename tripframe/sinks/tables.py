@@ -28,6 +28,18 @@ def external_view(spark: SparkSession, name: str, path: str, fmt: str = "parquet
     return spark.table(name)
 
 
+def external_csv_trip_view(spark: SparkSession, name: str, paths: list[str],
+                           service: str = "yellow") -> DataFrame:
+    """Register raw monthly CSV files as a typed view without copying them.
+
+    Every file's header is skipped and its columns are bound by name, so a
+    file with its columns in another order reads correctly.
+    """
+    from tripframe.sources.csv_files import read_trip_csv
+    read_trip_csv(spark, paths, service).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def save_plain_table(df: DataFrame, table: str) -> DataFrame:
     """Create or replace a managed Parquet table holding ``df``."""
     df.write.mode("overwrite").format("parquet").saveAsTable(table)

@@ -18,8 +18,6 @@ SESSION_SETTINGS = {
     # Re-plan at runtime: coalesce small shuffles, split skewed partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Coalesce shuffle partitions to the advisory size, not to the core count.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A partitioned overwrite replaces only the partitions it writes.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

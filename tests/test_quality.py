@@ -65,3 +65,12 @@ def test_contract_refuses_a_changed_schema(spark):
     assert problems == {("total_amount", "type"), ("trip_id", "missing"), ("extra_col", "extra")}
     with pytest.raises(ContractError):
         enforce_contract(changed, "fact_trip", FACT_TRIP_CONTRACT)
+
+
+def test_warehouse_build_with_deduplication_keeps_one_row_per_group(spark, tables):
+    from pyspark.sql import functions as F
+    built = warehouse.Warehouse(spark, tables, deduplicate=True).build()
+    keyed = built.frames["int_trips_cleaned"]
+    groups = keyed.groupBy("vendor_id", "pickup_datetime", "pickup_location_id", "service_type").count()
+    assert groups.where(F.col("count") > 1).count() == 0
+    assert keyed.count() == groups.count() == built.frames["fact_trip"].count()

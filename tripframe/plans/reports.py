@@ -46,22 +46,27 @@ def filtered_daily_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_vendor_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips and revenue per vendor and service."""
     return reports.monthly_vendor_revenue(_enriched(spark, tables_dir))
 
 
 def borough_monthly_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trips and revenue per pickup borough and service."""
     return reports.borough_monthly_revenue(_enriched(spark, tables_dir))
 
 
 def zone_pair_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue between every pickup and dropoff location."""
     return reports.zone_pair_flows(_enriched(spark, tables_dir))
 
 
 def hourly_pickups_by_zone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup location, hour of day and service."""
     return reports.hourly_pickups_by_zone(_enriched(spark, tables_dir))
 
 
 def payment_mix_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of trips per payment type within each month and service."""
     return reports.payment_mix_by_month(_enriched(spark, tables_dir))
 
 
@@ -91,6 +96,7 @@ def inferred_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_vendor_null_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per service and file, and those dropped for a null vendor."""
     session.prepare(spark)
     return reports.staging_vendor_null_audit(read_trips(spark, tables_dir, "green"), "green") \
         .unionByName(reports.staging_vendor_null_audit(read_trips(spark, tables_dir, "yellow"),
@@ -98,6 +104,7 @@ def staging_vendor_null_audit_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def file_month_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file, pickups before, inside and after the file's month."""
     session.prepare(spark)
     parts = [reports.file_month_drift(read_trips(spark, tables_dir, s), s, PICKUP_COLUMN[s])
              for s in ("green", "yellow")]
@@ -105,6 +112,7 @@ def file_month_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_zone_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone names held by more than one zone id."""
     session.prepare(spark)
     return reports.shared_zone_names(read_zones(spark, tables_dir))
 

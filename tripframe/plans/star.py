@@ -17,7 +17,10 @@ class TripModels:
     """Lazily built models over one table folder.
 
     Each property is a lazy DataFrame; nothing runs until an action. The
-    development window applies to staging when ``target`` is ``dev``.
+    development window applies to staging when ``target`` is ``dev``. With
+    ``deduplicate`` the keyed trips keep one row per vendor, pickup time,
+    pickup zone and service (the earliest dropoff); it is off by default
+    because that key is coarser than the trip key and drops distinct trips.
     """
 
     spark: SparkSession
@@ -26,6 +29,7 @@ class TripModels:
     limit_dev_data: bool = True
     dev_start_date: str = "2019-01-01"
     dev_end_date: str = "2019-02-01"
+    deduplicate: bool = False
 
     def _staged(self, service: str) -> DataFrame:
         staged = staging.stage_trips(read_trips(self.spark, self.tables_dir, service), service)
@@ -46,7 +50,11 @@ class TripModels:
 
     @cached_property
     def int_trips_cleaned(self) -> DataFrame:
-        return models.key_trips(self.int_trips_unioned)
+        keyed = models.key_trips(self.int_trips_unioned)
+        if self.deduplicate:
+            from tripframe.operators.reports import dedup_earliest_dropoff
+            keyed = dedup_earliest_dropoff(keyed)
+        return keyed
 
     @cached_property
     def fact_trip(self) -> DataFrame:
@@ -110,14 +118,17 @@ def fact_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_zone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone dimension from the zone lookup, text unchanged."""
     return trip_models(spark, tables_dir).dim_zone
 
 
 def dim_payment_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment type dimension from the payment lookup."""
     return trip_models(spark, tables_dir).dim_payment_type
 
 
 def dim_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors seen in the keyed trips, with their names."""
     return trip_models(spark, tables_dir).dim_vendor
 
 

@@ -139,9 +139,10 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, location: str | None = None,
-                 database: str | None = None):
+                 database: str | None = None, **model_options):
         self.spark = session.prepare(spark)
         self.tables_dir = tables_dir
+        self.model_options = model_options
         self.location = location or session.run_dir(spark, "warehouse")
         self.database = database or f"warehouse_{uuid.uuid4().hex[:10]}"
         self.frames: dict[str, DataFrame] = {}
@@ -164,11 +165,15 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}'")
         from tripframe.operators import models as ops
         from tripframe.operators import staging
-        source = trip_models(spark, self.tables_dir)
+        source = trip_models(spark, self.tables_dir, **self.model_options)
         green = self._store("stg_green_tripdata", source.stg_green_tripdata)
         yellow = self._store("stg_yellow_tripdata", source.stg_yellow_tripdata)
         unioned = self._store("int_trips_unioned", staging.union_trips(green, yellow))
-        keyed = self._store("int_trips_cleaned", ops.key_trips(unioned))
+        keyed = ops.key_trips(unioned)
+        if self.model_options.get("deduplicate"):
+            from tripframe.operators.reports import dedup_earliest_dropoff
+            keyed = dedup_earliest_dropoff(keyed)
+        keyed = self._store("int_trips_cleaned", keyed)
         fact = self._store("fact_trip", ops.fact_trips(keyed))
         zones = self._store("dim_zone", source.dim_zone)
         payments = self._store("dim_payment_type", source.dim_payment_type)

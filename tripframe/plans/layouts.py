@@ -110,12 +110,19 @@ def layout_answers(layouts: TripLayouts) -> DataFrame:
     return out
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
 def scan_footprint(layouts: TripLayouts) -> DataFrame:
     """Partitions, files and bytes each layout lists for each date-range question.
 
     Only the partition filter decides which files a scan opens, so the
-    footprint is measured on the table filtered by partition alone: every
-    file of the plain table, or the files of the in-range date partitions.
+    footprint is the table's Parquet files in the partitions in range (every
+    file for the plain table). Files are listed with the ``binaryFile``
+    source, which prunes partition folders and reads no file contents.
     """
     spark = layouts.spark
     ranges = {"distinct_vendors": ("2019-06-01", "2019-06-30"),
@@ -123,18 +130,19 @@ def scan_footprint(layouts: TripLayouts) -> DataFrame:
               "vendor2_trips": ("2019-06-01", "2019-07-01")}
     rows = []
     for layout in layouts.built:
-        table = layouts.read(layout)
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .load(table_location(spark, layouts.table(layout))))
         for question, (lo, hi) in ranges.items():
-            scanned = table if layout == "plain" else table.where(
+            listed = files if layout == "plain" else files.where(
                 F.col("pickup_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
             started = time.perf_counter()
-            files = scanned.select(F.col("_metadata.file_path").alias("p"),
-                                   F.col("_metadata.file_size").alias("s")).distinct()
-            stats = files.agg(
-                F.count_distinct(F.regexp_extract("p", r"pickup_date=([^/]+)", 1)).alias("partitions"),
-                F.count(F.lit(1)).alias("files"), F.sum("s").alias("bytes")).first()
-            rows.append((layout, question, int(stats.partitions if layout != "plain" else 1),
-                         int(stats.files), int(stats.bytes or 0), time.perf_counter() - started))
+            partitions = (F.lit(1) if layout == "plain"
+                          else F.count_distinct(F.coalesce(F.col("pickup_date").cast("string"),
+                                                           F.lit("__NULL__"))))
+            stats = listed.agg(partitions.alias("partitions"), F.count(F.lit(1)).alias("files"),
+                               F.sum("length").alias("bytes")).first()
+            rows.append((layout, question, int(stats.partitions), int(stats.files),
+                         int(stats.bytes or 0), time.perf_counter() - started))
     return spark.createDataFrame(
         rows, "layout string, question string, partitions_read long, files_read long, "
               "bytes_read long, seconds double")

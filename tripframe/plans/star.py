@@ -21,6 +21,8 @@ class TripModels:
     ``deduplicate`` the keyed trips keep one row per vendor, pickup time,
     pickup zone and service (the earliest dropoff); it is off by default
     because that key is coarser than the trip key and drops distinct trips.
+    With ``enforce_contracts`` off, the fact and enriched marts are returned
+    as built so their differences from the contracts can be reported.
     """
 
     spark: SparkSession
@@ -30,6 +32,7 @@ class TripModels:
     dev_start_date: str = "2019-01-01"
     dev_end_date: str = "2019-02-01"
     deduplicate: bool = False
+    enforce_contracts: bool = True
 
     def _staged(self, service: str) -> DataFrame:
         staged = staging.stage_trips(read_trips(self.spark, self.tables_dir, service), service)
@@ -58,7 +61,7 @@ class TripModels:
 
     @cached_property
     def fact_trip(self) -> DataFrame:
-        return models.fact_trips(self.int_trips_cleaned)
+        return models.fact_trips(self.int_trips_cleaned, enforce=self.enforce_contracts)
 
     @cached_property
     def dim_zone(self) -> DataFrame:
@@ -74,7 +77,8 @@ class TripModels:
 
     @cached_property
     def mart_trip_enriched(self) -> DataFrame:
-        return models.enrich_trips(self.fact_trip, self.dim_zone, self.dim_payment_type)
+        return models.enrich_trips(self.fact_trip, self.dim_zone, self.dim_payment_type,
+                                   enforce=self.enforce_contracts)
 
     @cached_property
     def mart_monthly_zone_revenue(self) -> DataFrame:

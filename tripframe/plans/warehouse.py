@@ -120,16 +120,6 @@ def contract_differences(spark: SparkSession, frames: dict[str, DataFrame]) -> D
     return differences_frame(spark, rows)
 
 
-def _unchecked_models(spark: SparkSession, tables_dir: str) -> TripModels:
-    """Models whose marts are not contract-enforced, so differences can be reported."""
-    models = trip_models(spark, tables_dir)
-    from tripframe.operators import models as ops
-    models.__dict__["fact_trip"] = ops.fact_trips(models.int_trips_cleaned, enforce=False)
-    models.__dict__["mart_trip_enriched"] = ops.enrich_trips(
-        models.fact_trip, models.dim_zone, models.dim_payment_type, enforce=False)
-    return models
-
-
 class Warehouse:
     """Materialized models of one build.
 
@@ -222,7 +212,8 @@ def revenue_grain_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contract_checked_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Differences between the fact / enriched columns and their contracts."""
-    return contract_differences(spark, model_frames(_unchecked_models(spark, tables_dir)))
+    models = trip_models(spark, tables_dir, enforce_contracts=False)
+    return contract_differences(spark, model_frames(models))
 
 
 def quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,3 +41,13 @@ def test_clustered_rows_are_ordered_by_vendor_within_each_file(spark, tables):
         ids = [r.VendorID for r in files.where(F.col("f") == f).orderBy("i").collect()]
         keys = [(-1 if v is None else v) for v in ids]
         assert keys == sorted(keys)
+
+
+def test_scanned_column_bytes_shrink_with_partition_pruning(spark, tables):
+    built = layouts.TripLayouts(spark, tables).build()
+    got = {(r.layout, r.question): r for r in layouts.scanned_column_bytes(built).collect()}
+    assert len(got) == 9
+    plain = got[("plain", "distinct_vendors")]
+    part = got[("partitioned", "distinct_vendors")]
+    assert 0 < part.bytes_read < plain.bytes_read
+    assert got[("clustered", "vendor2_revenue")].row_groups_read <= got[("clustered", "vendor2_revenue")].row_groups

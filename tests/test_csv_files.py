@@ -89,3 +89,23 @@ def test_external_csv_view_reads_files_in_place(spark, folder):
     view = external_csv_trip_view(spark, "csv_view_test", [a])
     assert view.count() == 1
     assert spark.sql("select PULocationID from csv_view_test").first()[0] == 132
+
+
+def test_month_range_csv_reads_landed_files_of_the_range(spark, folder):
+    import datetime as dt
+    from tripframe.sources.landing import month_range_csv
+    # A landing manifest and files made up for the test.
+    names = {m: f"yellow_tripdata_2019-{m:02d}.csv.gz" for m in (11, 12)}
+    paths = {m: _write(folder, names[m], [HEADER, BASE, BASE]) for m in names}
+    rows = [("yellow", 2019, m, names[m], "u", paths[m], 100, "1f8b", HEADER, dt.datetime(2020, 1, 1))
+            for m in names]
+    landing = spark.createDataFrame(rows, "service string, file_year long, file_month long, "
+                                          "filename string, source_url string, local_path string, "
+                                          "compressed_bytes long, magic string, header_line string, "
+                                          "landed_at timestamp")
+    df = month_range_csv(spark, landing, "yellow", (2019, 11), (2019, 12))
+    assert df.count() == 4
+    assert {r.source_file for r in df.select("source_file").distinct().collect()} == set(names.values())
+    assert month_range_csv(spark, landing, "yellow", (2019, 12), (2019, 11)).count() == 0
+    with pytest.raises(Exception, match="2020-01"):
+        month_range_csv(spark, landing, "yellow", (2019, 12), (2020, 1))

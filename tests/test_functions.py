@@ -81,3 +81,11 @@ def test_staging_turns_nan_into_null_and_rounds_half_up(spark):
                                  "yellow").first()
     assert staged.trip_distance is None
     assert str(staged.fare_amount) == "0.123456790"
+
+
+def test_run_job_writes_a_job_result(spark, tables):
+    from tripframe import session
+    from tripframe.run_job import main
+    out = session.run_dir(spark, "run-job")
+    main(["reports.total_trips_job", tables, out])
+    assert spark.read.parquet(out).first().total_trips > 0

@@ -42,8 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     location = spark.conf.get("spark.checkpoint.dir", None)
     if not location:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        location = jdir.get() if jdir.isDefined() else None
+        location = _context_checkpoint_dir(spark)
     if not location:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; tripframe keeps job outputs in "
@@ -56,8 +55,24 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tripframe/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The SparkContext's checkpoint folder, when the session has a local context."""
+    try:
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    except Exception:
+        return None
+    return jdir.get() if jdir.isDefined() else None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared folder."""
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/lineage")
+    """Point ``DataFrame.checkpoint`` at the shared folder.
+
+    A session without a local SparkContext (Spark Connect) takes the folder
+    from ``spark.checkpoint.dir`` on the server, so nothing is set here.
+    """
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if _context_checkpoint_dir(spark) is None:
+        context.setCheckpointDir(f"{shared_dir(spark)}/lineage")

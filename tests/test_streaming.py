@@ -50,3 +50,21 @@ def test_hourly_counts_accumulate_late_rows(spark):
     got = {(r.PULocationID, str(r.window_start), r.trips)
            for r in update_hourly_zone_counts(spark, *args).collect()}
     assert got == {(132, "2019-01-15 10:00:00", 2), (138, "2019-01-15 11:00:00", 1)}
+
+
+def test_compacted_snapshot_plus_recent_log_equals_full_log(spark):
+    from tripframe.streaming.common import compact_update_log, current_values, latest_values
+    root = session.run_dir(spark, "test-compact")
+    # Update-log rows made up for the test: key k, running value v per batch.
+    batches = {0: [(1, 10), (2, 5)], 1: [(1, 12)], 2: [(3, 7), (2, 6)]}
+    for batch_id, rows in batches.items():
+        (spark.createDataFrame(rows, "k long, v long").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{root}/log"))
+        if batch_id == 1:
+            compact_update_log(spark, f"{root}/log", f"{root}/snap", ["k"])
+    full = {(r.k, r.v) for r in latest_values(spark.read.parquet(f"{root}/log"), ["k"]).collect()}
+    mixed = {(r.k, r.v) for r in current_values(spark, f"{root}/log", f"{root}/snap", ["k"]).collect()}
+    assert full == mixed == {(1, 12), (2, 6), (3, 7)}
+    again = compact_update_log(spark, f"{root}/log", f"{root}/snap", ["k"])
+    assert {(r.k, r.v) for r in again.collect()} == full

@@ -9,7 +9,7 @@ from tripframe import session
 from tripframe.operators import models, staging
 from tripframe.schemas import RAW_SCHEMA
 from tripframe.streaming.common import (
-    file_stream, latest_values, run_available, use_rocksdb_state, write_update_log,
+    compact_update_log, file_stream, run_available, use_rocksdb_state, write_update_log,
 )
 
 REVENUE_KEYS = ["pickup_zone", "revenue_month", "service_type"]
@@ -32,7 +32,11 @@ def zone_revenue_stream(green: DataFrame, yellow: DataFrame, zones: DataFrame) -
 def update_zone_revenue(spark: SparkSession, green_landing: str, yellow_landing: str,
                         zones: DataFrame, log_path: str, checkpoint: str,
                         fmt: str = "parquet") -> DataFrame:
-    """Process newly landed files of both services and return the current mart."""
+    """Process newly landed files of both services and return the current mart.
+
+    The update log lives at ``log_path`` and its compacted snapshots at
+    ``log_path`` + ``_snapshots``.
+    """
     session.prepare(spark)
     use_rocksdb_state(spark)
     green = file_stream(spark, green_landing, RAW_SCHEMA["green"], fmt)
@@ -41,7 +45,7 @@ def update_zone_revenue(spark: SparkSession, green_landing: str, yellow_landing:
     writer = (mart.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_update_log(batch, batch_id, log_path)))
     run_available(writer, checkpoint)
-    return latest_values(spark.read.parquet(log_path), REVENUE_KEYS)
+    return compact_update_log(spark, log_path, f"{log_path}_snapshots", REVENUE_KEYS)
 
 
 HOURLY_KEYS = ["PULocationID", "window_start"]
@@ -65,4 +69,4 @@ def update_hourly_zone_counts(spark: SparkSession, landing: str, log_path: str,
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_update_log(batch, batch_id, log_path)))
     run_available(writer, checkpoint)
-    return latest_values(spark.read.parquet(log_path), HOURLY_KEYS)
+    return compact_update_log(spark, log_path, f"{log_path}_snapshots", HOURLY_KEYS)

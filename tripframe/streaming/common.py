@@ -7,6 +7,12 @@ rows into an update log partitioned by batch id, overwriting that batch's
 partition, so a batch replayed after a failure replaces its own output
 instead of adding to it. The current table is each key's row from the
 latest batch that touched it.
+
+So that reading stays cheap however long a stream runs, each run ends by
+compacting: the current values are written as a snapshot tagged with the
+last batch id it covers, and readers combine the newest snapshot with only
+the log partitions written after it (pruned by batch id). Nothing is
+deleted; retention of old log partitions is left to the storage policy.
 """
 
 from __future__ import annotations
@@ -51,6 +57,49 @@ def latest_values(log: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _last_batch(spark: SparkSession, folder: str, column: str) -> int | None:
+    """Largest value of a partition column, from the folder listing alone."""
+    try:
+        listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                   .load(folder))
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+    if column not in listing.columns:
+        return None
+    return listing.agg(F.max(column)).first()[0]
+
+
+def current_values(spark: SparkSession, log_path: str, snapshot_root: str,
+                   keys: list[str]) -> DataFrame:
+    """Each key's latest values: newest snapshot plus the log written after it."""
+    upto = _last_batch(spark, snapshot_root, "upto")
+    log = spark.read.parquet(log_path)
+    if upto is None:
+        return latest_values(log, keys)
+    snapshot = (spark.read.parquet(f"{snapshot_root}/upto={upto}")
+                .withColumn("batch_id", F.lit(upto).cast("long")))
+    recent = log.where(F.col("batch_id") > upto)
+    return latest_values(snapshot.unionByName(recent.select(*snapshot.columns)), keys)
+
+
+def compact_update_log(spark: SparkSession, log_path: str, snapshot_root: str,
+                       keys: list[str]) -> DataFrame:
+    """Write the current values as a snapshot covering every batch so far.
+
+    Rerunning with no new batches rewrites the same snapshot; the snapshot is
+    committed before any reader can choose it.
+    """
+    last = _last_batch(spark, log_path, "batch_id")
+    if last is None:
+        return spark.read.parquet(log_path)
+    current = current_values(spark, log_path, snapshot_root, keys)
+    target = f"{snapshot_root}/upto={last}"
+    current.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a query that processes everything available, and wait for it."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

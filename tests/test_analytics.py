@@ -1,5 +1,5 @@
 import math
-from collections import Counter, defaultdict, deque
+from collections import defaultdict, deque
 
 import numpy as np
 import pytest

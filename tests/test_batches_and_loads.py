@@ -119,3 +119,27 @@ def test_zone_lookup_keeps_na_text(spark, tables):
     back = loads.zone_lookup_db_load_job(spark, tables).collect()
     assert "N/A" in {r.Zone for r in back}
     assert len(back) == read_zones(spark, tables).count()
+
+
+def test_failed_publish_leaves_nothing_visible_and_rerun_completes(spark, tables):
+    import os
+    landing, raw = read_landing(spark, tables), read_trips(spark, tables, "yellow")
+    out = session.run_dir(spark, "publish-failure")
+    first = batches.publish_year_files(spark, landing, raw, "yellow", 2019, out, max_files=2)
+    before = {r.filename: r.published_rows for r in
+              batches.published_row_counts(spark, out, "yellow").collect()}
+    # A value that fails only while the pending files are written, as a crash would.
+    poisoned = raw.withColumn("fare_amount", F.when(
+        ~F.col("source_file").isin(first), F.raise_error("simulated task failure"))
+        .otherwise(F.col("fare_amount")).cast("double"))
+    with pytest.raises(Exception, match="simulated task failure"):
+        batches.publish_year_files(spark, landing, poisoned, "yellow", 2019, out)
+    assert batches.published_files(spark, out) == set(first)
+    folders = {d for d in os.listdir(f"{out.replace('file:', '')}/cleaned") if d.startswith("source_file=")}
+    assert folders == {f"source_file={name}" for name in first}
+    after = {r.filename: r.published_rows for r in
+             batches.published_row_counts(spark, out, "yellow").collect()}
+    assert after == before
+    rest = batches.publish_year_files(spark, landing, raw, "yellow", 2019, out)
+    assert len(rest) == 10 and not set(rest) & set(first)
+    assert len(batches.published_files(spark, out)) == 12

@@ -178,12 +178,18 @@ def inferred_profile(raw: DataFrame) -> DataFrame:
                     "row_count"))
 
 
+def _file_name_part(source_file: str, group: int):
+    """A number from ``..._YYYY-MM...`` in a file name; null when the name has none."""
+    text = F.regexp_extract(F.col(source_file), r"(\d{4})-(\d{2})", group)
+    return F.when(text != "", text).cast("long")
+
+
 def file_name_year(source_file: str = "source_file"):
-    return F.regexp_extract(F.col(source_file), r"(\d{4})-(\d{2})", 1).cast("long")
+    return _file_name_part(source_file, 1)
 
 
 def file_name_month(source_file: str = "source_file"):
-    return F.regexp_extract(F.col(source_file), r"(\d{4})-(\d{2})", 2).cast("long")
+    return _file_name_part(source_file, 2)
 
 
 def staging_vendor_null_audit(raw: DataFrame, service: str) -> DataFrame:

@@ -5,6 +5,11 @@ input tables. Tests run them in DuckDB and compare with the Spark jobs.
 Times are read as UTC wall-clock values.
 """
 
+from tripframe.functions.columns import NULL_KEY_TOKEN, VENDOR_NAMES
+
+_VENDOR_CASE = "CASE vendor_id " + " ".join(
+    f"WHEN {code} THEN '{name}'" for code, name in VENDOR_NAMES.items()) + " END"
+
 _MONEY = ("trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount",
           "tolls_amount", "improvement_surcharge", "congestion_surcharge",
           "total_amount")
@@ -54,7 +59,7 @@ def _ts(c: str) -> str:
 
 
 def _k(text: str) -> str:
-    return f"coalesce({text}, '_dbt_utils_surrogate_key_null_')"
+    return f"coalesce({text}, '{NULL_KEY_TOKEN}')"
 
 
 _TRIP_ID = "md5(concat_ws('-', " + ", ".join([
@@ -105,9 +110,7 @@ dim_payment_type AS (
          description AS payment_type_description FROM payment_types
 ),
 dim_vendor AS (
-  SELECT DISTINCT vendor_id,
-         CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies, LLC'
-                        WHEN 2 THEN 'VeriFone Inc.' WHEN 4 THEN 'Unkown Vendor' END AS vendor_name
+  SELECT DISTINCT vendor_id, {_VENDOR_CASE} AS vendor_name
   FROM int_trips_cleaned
 ),
 mart_trip_enriched AS (

@@ -68,3 +68,5 @@ def test_compacted_snapshot_plus_recent_log_equals_full_log(spark):
     assert full == mixed == {(1, 12), (2, 6), (3, 7)}
     again = compact_update_log(spark, f"{root}/log", f"{root}/snap", ["k"])
     assert {(r.k, r.v) for r in again.collect()} == full
+    unchanged = compact_update_log(spark, f"{root}/log", f"{root}/snap", ["k"])
+    assert {(r.k, r.v) for r in unchanged.collect()} == full

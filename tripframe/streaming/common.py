@@ -88,14 +88,17 @@ def compact_update_log(spark: SparkSession, log_path: str, snapshot_root: str,
                        keys: list[str]) -> DataFrame:
     """Write the current values as a snapshot covering every batch so far.
 
-    Rerunning with no new batches rewrites the same snapshot; the snapshot is
-    committed before any reader can choose it.
+    Each snapshot goes to a new folder named after the last batch it covers
+    and is committed before any reader can choose it; when no batch arrived
+    since the newest snapshot, that snapshot is returned as it is.
     """
     last = _last_batch(spark, log_path, "batch_id")
     if last is None:
         return spark.read.parquet(log_path)
-    current = current_values(spark, log_path, snapshot_root, keys)
     target = f"{snapshot_root}/upto={last}"
+    if _last_batch(spark, snapshot_root, "upto") == last:
+        return spark.read.parquet(target)
+    current = current_values(spark, log_path, snapshot_root, keys)
     current.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

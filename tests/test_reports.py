@@ -51,3 +51,19 @@ def test_inferred_profile(spark, tables):
         want = con.execute(f'select count("{r.column_name}") from yellow_tripdata').fetchall()[0][0]
         assert r.non_null_count == want
     assert rows[1].data_type == "timestamp" and rows[0].data_type == "bigint"
+
+
+def test_dashboard_filter_feeds_every_dashboard_query(spark, tables):
+    from pyspark.sql import functions as F
+    from tripframe.operators import reports as ops
+    from tripframe.plans.star import trip_models
+    enriched = trip_models(spark, tables).mart_trip_enriched
+    chosen = ops.dashboard_filter(enriched, "2019-03-01", "2019-03-31", (2,))
+    total = ops.total_trips(chosen).first().total_trips
+    want = enriched.where((F.to_date("pickup_datetime") >= F.lit("2019-03-01").cast("date"))
+                          & (F.to_date("pickup_datetime") <= F.lit("2019-03-31").cast("date"))
+                          & (F.col("vendor_id") == 2)).count()
+    assert total == want > 0
+    assert sum(r.trips for r in ops.top_pickup_zones(chosen, k=1000).collect()) == want
+    assert abs(sum(r.share for r in ops.service_split(chosen).collect()) - 1.0) < 1e-12
+    assert ops.dashboard_filter(enriched).count() == enriched.count()

@@ -63,13 +63,29 @@ def top_pickup_zones(enriched: DataFrame, k: int = 10) -> DataFrame:
     return counts.orderBy(F.col("trips").desc(), F.col("pickup_zone").asc_nulls_first()).limit(k)
 
 
+def dashboard_filter(enriched: DataFrame, first_day: str | None = None,
+                     last_day: str | None = None,
+                     vendors: tuple[int, ...] | None = None) -> DataFrame:
+    """The dashboard's optional filters, applied ahead of any dashboard query.
+
+    Dates are inclusive pickup dates (a bound given excludes null pickups);
+    ``vendors`` keeps only the listed vendor ids. Each filter reaches the scan.
+    """
+    out = enriched
+    if first_day is not None:
+        out = out.where(F.col("pickup_datetime") >= _day_start(first_day))
+    if last_day is not None:
+        out = out.where(F.col("pickup_datetime") < _day_after(last_day))
+    if vendors is not None:
+        out = out.where(F.col("vendor_id").isin(list(vendors)))
+    return out
+
+
 def filtered_daily_trend(enriched: DataFrame, first_day: str = "2019-03-01",
                          last_day: str = "2019-05-31",
                          vendors: tuple[int, ...] = (1, 2)) -> DataFrame:
     """Daily trips per service for chosen vendors between two inclusive dates."""
-    chosen = enriched.where(pickup_in_days("pickup_datetime", first_day, last_day)
-                            & F.col("vendor_id").isin(list(vendors)))
-    return daily_trips_by_service(chosen)
+    return daily_trips_by_service(dashboard_filter(enriched, first_day, last_day, vendors))
 
 
 def monthly_vendor_revenue(enriched: DataFrame) -> DataFrame:

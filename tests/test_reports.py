@@ -23,6 +23,7 @@ CASES = [
     (reports.duplicate_trip_keys_job, reports_sql.DUPLICATE_TRIP_KEYS_SQL),
     (reports.dedup_earliest_dropoff_job, reports_sql.DEDUP_EARLIEST_DROPOFF_SQL),
     (reports.inferred_profile_job, reports_sql.INFERRED_PROFILE_SQL),
+    (reports.trip_time_anomalies_job, reports_sql.TRIP_TIME_ANOMALIES_SQL),
 ]
 
 

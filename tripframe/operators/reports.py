@@ -243,6 +243,22 @@ def shared_zone_names(zones: DataFrame) -> DataFrame:
             .where(F.col("id_count") >= 2))
 
 
+def trip_time_anomalies(fact: DataFrame) -> DataFrame:
+    """Per service and pickup month: trips whose times look wrong.
+
+    ``negative_duration`` (dropoff before pickup), ``zero_duration`` (same
+    minute), ``over_one_day`` (24 hours or more) and ``null_dropoff``,
+    beside all ``trips``; one aggregation pass over the fact.
+    """
+    minutes = F.col("trip_duration_minutes")
+    return (fact.groupBy("service_type", month_start("pickup_datetime").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(minutes < 0).alias("negative_duration"),
+                 F.count_if(minutes == 0).alias("zero_duration"),
+                 F.count_if(minutes >= 24 * 60).alias("over_one_day"),
+                 F.count_if(F.col("dropoff_datetime").isNull()).alias("null_dropoff")))
+
+
 # --- keyed trips ------------------------------------------------------------
 
 def duplicate_trip_keys(keyed: DataFrame) -> DataFrame:

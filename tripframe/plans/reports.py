@@ -125,3 +125,8 @@ def duplicate_trip_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_earliest_dropoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed trips reduced to one per vendor, pickup time, zone and service."""
     return reports.dedup_earliest_dropoff(trip_models(spark, tables_dir).int_trips_cleaned)
+
+
+def trip_time_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and pickup month, trips with negative, zero or day-long durations."""
+    return reports.trip_time_anomalies(trip_models(spark, tables_dir).fact_trip)

@@ -146,3 +146,12 @@ INFERRED_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT CAST({i + 1} AS BIGINT) AS position, '{name}' AS column_name, '{kind}' AS data_type, "
     f"count({name}) AS non_null_count, count(*) AS row_count FROM yellow_tripdata"
     for i, (name, kind) in enumerate(_YELLOW_COLUMNS))
+
+TRIP_TIME_ANOMALIES_SQL = STAR_MODELS_CTE + """
+SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       count(*) AS trips,
+       count(*) FILTER (WHERE trip_duration_minutes < 0) AS negative_duration,
+       count(*) FILTER (WHERE trip_duration_minutes = 0) AS zero_duration,
+       count(*) FILTER (WHERE trip_duration_minutes >= 1440) AS over_one_day,
+       count(*) FILTER (WHERE dropoff_datetime IS NULL) AS null_dropoff
+FROM fact_trip GROUP BY 1, 2"""

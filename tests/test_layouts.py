@@ -51,3 +51,15 @@ def test_scanned_column_bytes_shrink_with_partition_pruning(spark, tables):
     part = got[("partitioned", "distinct_vendors")]
     assert 0 < part.bytes_read < plain.bytes_read
     assert got[("clustered", "vendor2_revenue")].row_groups_read <= got[("clustered", "vendor2_revenue")].row_groups
+
+
+def test_external_view_shows_files_added_later(spark):
+    from tripframe import session
+    from tripframe.sinks.tables import external_view, read_external_view
+    folder = session.run_dir(spark, "external")
+    spark.range(5).write.parquet(folder)
+    external_view(spark, "external_test_view", folder)
+    assert read_external_view(spark, "external_test_view").count() == 5
+    spark.range(7).write.mode("append").parquet(folder)
+    assert read_external_view(spark, "external_test_view").count() == 12
+    assert read_external_view(spark, "external_test_view").count() == 12

@@ -44,7 +44,8 @@ class TripLayouts:
         """All raw yellow rows as an external view over the source files."""
         path = table_path(self.tables_dir, "yellow_tripdata")
         options = {"header": True} if self.source_format == "csv" else {}
-        return table_sinks.external_view(self.spark, self.view, path, self.source_format, **options)
+        table_sinks.external_view(self.spark, self.view, path, self.source_format, **options)
+        return table_sinks.read_external_view(self.spark, self.view)
 
     def build(self, layouts=LAYOUTS) -> "TripLayouts":
         """Create or replace the requested layouts from the external view."""

@@ -18,8 +18,9 @@ def external_view(spark: SparkSession, name: str, path: str, fmt: str = "parquet
                   schema=None, **options) -> DataFrame:
     """Register files as a queryable view without copying them.
 
-    Each read lists the files again, so files added later appear. For CSV,
-    pass ``header=True`` to skip every file's header line.
+    A view keeps the file listing it was created with; read it through
+    ``read_external_view`` so files added later appear. For CSV, pass
+    ``header=True`` to skip every file's header line.
     """
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
@@ -28,6 +29,12 @@ def external_view(spark: SparkSession, name: str, path: str, fmt: str = "parquet
     return spark.table(name)
 
 
+def read_external_view(spark: SparkSession, name: str) -> DataFrame:
+    """Read an external view after listing its files again."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def external_csv_trip_view(spark: SparkSession, name: str, paths: list[str],
                            service: str = "yellow") -> DataFrame:
     """Register raw monthly CSV files as a typed view without copying them.

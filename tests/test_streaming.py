@@ -70,3 +70,28 @@ def test_compacted_snapshot_plus_recent_log_equals_full_log(spark):
     assert {(r.k, r.v) for r in again.collect()} == full
     unchanged = compact_update_log(spark, f"{root}/log", f"{root}/snap", ["k"])
     assert {(r.k, r.v) for r in unchanged.collect()} == full
+
+
+def test_csv_ingest_reads_by_header_and_rejects_moved_columns(spark):
+    import os
+    from tripframe.schemas import YELLOW_RAW
+    root = session.run_dir(spark, "test-csv-stream").replace("file:", "")
+    os.makedirs(f"{root}/landing/m1")
+    names = [f.name for f in YELLOW_RAW.fields]
+    # A trip line made up for the test.
+    values = ["1", "2019-01-15 10:00:00", "2019-01-15 10:10:00", "1", "2.5", "1", "N", "132", "138",
+              "1", "10", "0", "0.5", "1.5", "0", "0.3", "12.3", "", "yellow_tripdata_2019-01.csv.gz"]
+    with open(f"{root}/landing/m1/part.csv", "w") as handle:
+        handle.write(",".join(names) + "\n" + ",".join(values) + "\n")
+    args = (f"{root}/landing/*", f"{root}/table", f"{root}/checkpoint")
+    table = ingest_landed_trips(spark, *args, fmt="csv")
+    row = table.first()
+    assert table.count() == 1 and row.PULocationID == 132 and row.total_amount == 12.3
+    os.makedirs(f"{root}/landing/m2")
+    swapped = names[:]
+    swapped[7], swapped[8] = swapped[8], swapped[7]
+    with open(f"{root}/landing/m2/part.csv", "w") as handle:
+        handle.write(",".join(swapped) + "\n" + ",".join(values) + "\n")
+    import pytest
+    with pytest.raises(Exception):
+        ingest_landed_trips(spark, *args, fmt="csv")

@@ -35,9 +35,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 max_files_per_trigger: int = 1, **options) -> DataFrame:
-    """A stream over files landing under ``path`` (a folder or glob), oldest first."""
+    """A stream over files landing under ``path`` (a folder or glob), oldest first.
+
+    CSV files must carry a header whose names match the schema in order
+    (checked per file, so a file with moved columns fails instead of being
+    read into the wrong columns).
+    """
     reader = (spark.readStream.format(fmt).schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger))
+    if fmt == "csv":
+        reader = reader.option("header", True).option("enforceSchema", False)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path)

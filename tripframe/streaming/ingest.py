@@ -21,8 +21,7 @@ def ingest_landed_trips(spark: SparkSession, landing: str, target: str, checkpoi
     rows. Rows keep their raw columns and gain ``pickup_date``.
     """
     session.prepare(spark)
-    options = {"header": True} if fmt == "csv" else {}
-    stream = file_stream(spark, landing, RAW_SCHEMA[service], fmt, max_files_per_trigger, **options)
+    stream = file_stream(spark, landing, RAW_SCHEMA[service], fmt, max_files_per_trigger)
     dated = stream.withColumn("pickup_date", pickup_date(PICKUP_COLUMN[service]))
     writer = (dated.writeStream.format("parquet").option("path", target)
               .partitionBy("pickup_date").outputMode("append"))

@@ -38,3 +38,19 @@ def test_flagship_from_csv_files_equals_flagship_from_tables(spark, tables):
     first = build()
     assert first == expected
     assert build() == first
+
+
+def test_year_batch_from_csv_files_matches_the_table_run(spark, tables):
+    from tripframe.plans import batches
+    from tripframe.sources.tables import read_landing
+    folder = session.run_dir(spark, "csv-year").replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    raw_csv = csv_files.read_trip_csv(spark, _write_monthly_csv(spark, tables, "yellow", folder), "yellow")
+    landing = read_landing(spark, tables)
+    from_csv = batches.year_csv_batch(spark, landing, raw_csv, "yellow", 2019,
+                                      session.run_dir(spark, "csv-year-out"))
+    from_table = batches.year_csv_batch(spark, landing, read_trips(spark, tables, "yellow"), "yellow",
+                                        2019, session.run_dir(spark, "table-year-out"))
+    columns = ["file_month", "filename", "rows_before", "rows_after", "rows_removed"]
+    assert Counter(spark_rows(from_csv.select(columns))) == Counter(spark_rows(from_table.select(columns)))
+    assert all(r.uri.endswith(".csv") for r in from_csv.collect())

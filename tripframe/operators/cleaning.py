@@ -61,11 +61,14 @@ def cleaning_audit(landing: DataFrame, raw: DataFrame, service: str = "yellow",
                    year: int = 2019) -> DataFrame:
     """Rows before and after the year clean for every landed file of a service and year.
 
-    The per-file counts are one aggregation over the trips; files without
-    rows (empty ones) show zeros.
+    The per-file counts are one aggregation over the trips of those files
+    only (the file filter reaches the scan); files without rows (empty ones)
+    show zeros.
     """
-    counts = file_row_counts(raw, year, PICKUP_COLUMN[service])
     files = service_files(landing, service, year).select("filename")
+    names = sorted({r.filename for r in files.collect()})
+    counts = file_row_counts(raw.where(F.col("source_file").isin(names)), year,
+                             PICKUP_COLUMN[service])
     audit = files.join(counts, "filename", "left").select(
         "filename",
         F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
@@ -112,7 +115,9 @@ def batch_completeness(spark: SparkSession, landing: DataFrame, raw: DataFrame,
     """Per month of a year: the file's landing state, its rows kept by the
     year clean, and whether the month is complete (state ok and rows kept)."""
     manifest = landing_manifest(spark, landing, (service,), (year,))
-    counts = file_row_counts(raw, year, PICKUP_COLUMN[service]).select("filename", "rows_after")
+    names = sorted(r.filename for r in manifest.select("filename").collect())
+    counts = file_row_counts(raw.where(F.col("source_file").isin(names)), year,
+                             PICKUP_COLUMN[service]).select("filename", "rows_after")
     joined = manifest.join(counts, "filename", "left").select(
         "file_month", F.col("state").alias("file_state"),
         F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"))

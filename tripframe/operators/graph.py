@@ -46,8 +46,9 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
     if n == 0:
         return spark.createDataFrame([], "location_id long, rank double")
     ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling_rank = F.sum(F.when(F.col("has_out").isNull(), F.col("rank")).otherwise(F.lit(0.0)))
+    dangling = ranks.agg(dangling_rank).first()[0] or 0.0
     for _ in range(max_iterations):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         flow = (shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -56,9 +57,12 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
                            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                            F.col("rank").alias("previous"))
                    .checkpoint())
-        change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
+        # One pass gives both the total change and the next round's dangling rank.
+        stats = updated.agg(F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("change"),
+                            dangling_rank.alias("dangling")).first()
         ranks = updated.drop("previous")
-        if change < tolerance:
+        dangling = stats.dangling or 0.0
+        if stats.change < tolerance:
             break
     return ranks.select(F.col("id").alias("location_id"), "rank")
 

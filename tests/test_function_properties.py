@@ -45,3 +45,40 @@ def test_timestamp_text_and_duration_match_python(spark):
         assert row.t == whole + (f".{fraction}" if fraction else "") + "+00"
         minutes = (b.replace(second=0, microsecond=0) - a.replace(second=0, microsecond=0))
         assert row.m == int(minutes.total_seconds() // 60)
+
+
+def test_keep_first_dedup_matches_brute_force_on_tied_rows(spark):
+    from collections import Counter
+    from tripframe.operators.reports import dedup_earliest_dropoff
+    rng = random.Random(5)
+    base = dt.datetime(2019, 1, 1)
+
+    def pick(values):
+        return rng.choice(values)
+
+    # Rows made up for the test: few distinct values, many ties and nulls.
+    rows = []
+    for i in range(400):
+        rows.append((
+            f"k{i % 37}", pick([1, 2, None]), pick([base, base + dt.timedelta(minutes=1), None]),
+            pick([132, 138, None]), pick(["green", "yellow"]),
+            pick([base + dt.timedelta(minutes=m) for m in (5, 9)] + [None]),
+            pick([None, decimal.Decimal("2.5"), decimal.Decimal("10")]), pick([None, "N", "Y"])))
+    schema = ("trip_id string, vendor_id long, pickup_datetime timestamp, pickup_location_id long, "
+              "service_type string, dropoff_datetime timestamp, fare_amount decimal(38,9), "
+              "store_and_fwd_flag string")
+    df = spark.createDataFrame(rows, schema)
+    got = Counter(tuple(r)[1:] for r in dedup_earliest_dropoff(df).collect())
+
+    def nulls_first(v):
+        return (0, v) if v is not None else (-1, 0)
+
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[1], r[2], r[3], r[4]), []).append(r)
+    want = Counter()
+    for members in groups.values():
+        best = min(members, key=lambda r: ((r[5] is None), r[5] or base, nulls_first(r[6]),
+                                           nulls_first(r[7])))
+        want[best[1:]] += 1
+    assert got == want

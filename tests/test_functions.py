@@ -89,3 +89,23 @@ def test_run_job_writes_a_job_result(spark, tables):
     out = session.run_dir(spark, "run-job")
     main(["reports.total_trips_job", tables, out])
     assert spark.read.parquet(out).first().total_trips > 0
+
+
+def test_unknown_and_unmatched_zones_share_one_revenue_row(spark):
+    # Zones and trips made up for the test: id 3 is really named "Unknown Zone",
+    # ids 1 and 2 share a name, id 999 has no zone.
+    zones = spark.createDataFrame(
+        [(1, "Queens", "Corona", "Boro Zone"), (2, "Queens", "Corona", "Boro Zone"),
+         (3, "Unknown", "Unknown Zone", None)],
+        "LocationID long, Borough string, Zone string, service_zone string")
+    raw = _raw(spark, [_base(PULocationID=1), _base(PULocationID=2), _base(PULocationID=3),
+                       _base(PULocationID=999), _base(PULocationID=None)])
+    staged = staging.stage_trips(raw, "yellow")
+    green = spark.createDataFrame([], staged.schema).withColumns(
+        {"trip_type": F.lit(None).cast("long"), "ehail_fee": F.lit(None).cast("decimal(38,9)")})
+    fact = models.fact_trips(models.key_trips(staging.union_trips(green, staged)))
+    mart = models.monthly_zone_revenue(models.pickup_zone_trips(fact, models.dim_zone(zones)))
+    got = {r.pickup_zone: r.total_monthly_trips for r in mart.collect()}
+    assert got == {"Corona": 2, "Unknown Zone": 3}
+    import decimal
+    assert all(r.revenue_monthly_ehail_fee == decimal.Decimal(0) for r in mart.collect())

@@ -109,3 +109,24 @@ def test_unknown_and_unmatched_zones_share_one_revenue_row(spark):
     assert got == {"Corona": 2, "Unknown Zone": 3}
     import decimal
     assert all(r.revenue_monthly_ehail_fee == decimal.Decimal(0) for r in mart.collect())
+
+
+def test_cleaning_lineage_and_range_boundaries(spark):
+    from tripframe.operators import cleaning, reports
+    rows = [_base(tpep_pickup_datetime="2019-01-01 00:00:00"),
+            _base(tpep_pickup_datetime="2020-01-01 00:00:00"),
+            _base(tpep_pickup_datetime=None),
+            _base(tpep_pickup_datetime="2019-02-10 08:00:00", passenger_count=0),
+            _base(tpep_pickup_datetime="2019-02-10 08:00:00", total_amount=-12.3),
+            _base(tpep_pickup_datetime="2019-06-30 23:59:59", VendorID=2),
+            _base(tpep_pickup_datetime="2019-07-01 00:00:00", VendorID=2)]
+    raw = _raw(spark, rows)
+    kept = cleaning.clean_year(raw, 2019).collect()
+    assert len(kept) == 4
+    assert min(r.tpep_pickup_datetime for r in kept).isoformat() == "2019-01-01T00:00:00"
+    tagged = cleaning.lineage_columns(raw).where(F.col("tpep_pickup_datetime") == "2019-02-10 08:00:00")
+    assert {(r.source_year, r.source_month) for r in tagged.collect()} == {(2019, 1)}
+    june_days = reports.vendor_trip_count_in_range(raw, "2019-06-01", "2019-06-30", vendor=2).first()
+    june_times = reports.vendor_revenue_in_range(raw).first()
+    assert june_days.trips == 1 and june_times.trip_count == 1
+    assert reports.distinct_vendors_in_range(raw, "2019-07-01", "2019-07-01").count() == 1

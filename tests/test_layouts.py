@@ -63,3 +63,13 @@ def test_external_view_shows_files_added_later(spark):
     spark.range(7).write.mode("append").parquet(folder)
     assert read_external_view(spark, "external_test_view").count() == 12
     assert read_external_view(spark, "external_test_view").count() == 12
+
+
+def test_green_trips_get_the_same_layouts(spark, tables):
+    from pyspark.sql import functions as F
+    built = layouts.TripLayouts(spark, tables, service="green").build(("plain", "partitioned"))
+    plain, part = built.read("plain"), built.read("partitioned")
+    assert built.table("partitioned").endswith("green_tripdata_partitioned")
+    assert plain.count() == part.count() > 0
+    dated = part.where(F.col("pickup_date") != F.to_date("lpep_pickup_datetime")).count()
+    assert dated == 0

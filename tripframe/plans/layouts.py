@@ -18,31 +18,39 @@ from pyspark.sql import functions as F
 from tripframe import session
 from tripframe.operators.reports import pickup_in_days, pickup_in_times
 from tripframe.sinks import tables as table_sinks
-from tripframe.sources.tables import table_path
+from tripframe.schemas import PICKUP_COLUMN
+from tripframe.sources.tables import TRIP_TABLE, table_path
 
 PICKUP = "tpep_pickup_datetime"
 LAYOUTS = ("plain", "partitioned", "clustered")
 
 
 class TripLayouts:
-    """The external view and the three managed tables of one build."""
+    """The external view and the three managed tables of one build.
+
+    Built for one service's raw trips (yellow by default; green works the
+    same way with its own pickup column).
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, location: str | None = None,
-                 database: str | None = None, source_format: str = "parquet"):
+                 database: str | None = None, source_format: str = "parquet",
+                 service: str = "yellow"):
         self.spark = session.prepare(spark)
         self.tables_dir = tables_dir
         self.location = location or session.run_dir(spark, "layouts")
         self.database = database or f"layouts_{uuid.uuid4().hex[:10]}"
         self.source_format = source_format
-        self.view = f"{self.database}__external_yellow_tripdata"
+        self.service = service
+        self.pickup = PICKUP_COLUMN[service]
+        self.view = f"{self.database}__external_{TRIP_TABLE[service]}"
         self.built: tuple[str, ...] = ()
 
     def table(self, layout: str) -> str:
-        return f"{self.database}.yellow_tripdata_{layout}"
+        return f"{self.database}.{TRIP_TABLE[self.service]}_{layout}"
 
     def external(self) -> DataFrame:
-        """All raw yellow rows as an external view over the source files."""
-        path = table_path(self.tables_dir, "yellow_tripdata")
+        """All raw rows of the service as an external view over the source files."""
+        path = table_path(self.tables_dir, TRIP_TABLE[self.service])
         options = {"header": True} if self.source_format == "csv" else {}
         table_sinks.external_view(self.spark, self.view, path, self.source_format, **options)
         return table_sinks.read_external_view(self.spark, self.view)
@@ -54,9 +62,9 @@ class TripLayouts:
         if "plain" in layouts:
             table_sinks.save_plain_table(source, self.table("plain"))
         if "partitioned" in layouts:
-            table_sinks.save_date_partitioned_table(source, self.table("partitioned"), PICKUP)
+            table_sinks.save_date_partitioned_table(source, self.table("partitioned"), self.pickup)
         if "clustered" in layouts:
-            table_sinks.save_clustered_table(source, self.table("clustered"), PICKUP, "VendorID")
+            table_sinks.save_clustered_table(source, self.table("clustered"), self.pickup, "VendorID")
         self.built = tuple(layout for layout in LAYOUTS if layout in layouts)
         return self
 

@@ -73,3 +73,14 @@ def test_green_trips_get_the_same_layouts(spark, tables):
     assert plain.count() == part.count() > 0
     dated = part.where(F.col("pickup_date") != F.to_date("lpep_pickup_datetime")).count()
     assert dated == 0
+
+
+def test_clustering_skips_row_groups_when_days_span_several(spark, data_root):
+    import os
+    tables = os.path.join(data_root, "sf0.01")
+    built = layouts.TripLayouts(spark, tables, row_group_bytes=2048).build(("partitioned", "clustered"))
+    got = {(r.layout, r.question): r for r in layouts.scanned_column_bytes(built).collect()}
+    part, clus = got[("partitioned", "vendor1_trips")], got[("clustered", "vendor1_trips")]
+    assert clus.row_groups > clus.row_groups_read
+    assert clus.row_groups_read < part.row_groups_read
+    assert clus.bytes_read < part.bytes_read

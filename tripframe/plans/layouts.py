@@ -34,7 +34,7 @@ class TripLayouts:
 
     def __init__(self, spark: SparkSession, tables_dir: str, location: str | None = None,
                  database: str | None = None, source_format: str = "parquet",
-                 service: str = "yellow"):
+                 service: str = "yellow", row_group_bytes: int | None = None):
         self.spark = session.prepare(spark)
         self.tables_dir = tables_dir
         self.location = location or session.run_dir(spark, "layouts")
@@ -42,6 +42,7 @@ class TripLayouts:
         self.source_format = source_format
         self.service = service
         self.pickup = PICKUP_COLUMN[service]
+        self.row_group_bytes = row_group_bytes
         self.view = f"{self.database}__external_{TRIP_TABLE[service]}"
         self.built: tuple[str, ...] = ()
 
@@ -62,9 +63,11 @@ class TripLayouts:
         if "plain" in layouts:
             table_sinks.save_plain_table(source, self.table("plain"))
         if "partitioned" in layouts:
-            table_sinks.save_date_partitioned_table(source, self.table("partitioned"), self.pickup)
+            table_sinks.save_date_partitioned_table(source, self.table("partitioned"), self.pickup,
+                                                    row_group_bytes=self.row_group_bytes)
         if "clustered" in layouts:
-            table_sinks.save_clustered_table(source, self.table("clustered"), self.pickup, "VendorID")
+            table_sinks.save_clustered_table(source, self.table("clustered"), self.pickup, "VendorID",
+                                             row_group_bytes=self.row_group_bytes)
         self.built = tuple(layout for layout in LAYOUTS if layout in layouts)
         return self
 

@@ -57,22 +57,39 @@ def with_pickup_date(df: DataFrame, ts_column: str, date_column: str = "pickup_d
     return df.withColumn(date_column, pickup_date(ts_column))
 
 
+def _writer(df: DataFrame, row_group_bytes: int | None):
+    writer = df.write.mode("overwrite").format("parquet")
+    if row_group_bytes:
+        # The writer measures a row group every N rows; check often enough
+        # for the requested size to take effect on small partitions.
+        writer = (writer.option("parquet.block.size", row_group_bytes)
+                  .option("parquet.page.size.row.check.min", 10)
+                  .option("parquet.page.size.row.check.max", 100))
+    return writer
+
+
 def save_date_partitioned_table(df: DataFrame, table: str, ts_column: str,
-                                date_column: str = "pickup_date") -> DataFrame:
-    """Managed table with one partition per pickup date (null dates in one partition)."""
+                                date_column: str = "pickup_date",
+                                row_group_bytes: int | None = None) -> DataFrame:
+    """Managed table with one partition per pickup date (null dates in one partition).
+
+    ``row_group_bytes`` sets the Parquet row-group size; smaller groups let
+    statistics skip finer slices of a day.
+    """
     dated = with_pickup_date(df, ts_column, date_column)
-    (dated.hint("rebalance", date_column).write.mode("overwrite").format("parquet")
-     .partitionBy(date_column).saveAsTable(table))
+    _writer(dated.hint("rebalance", date_column), row_group_bytes) \
+        .partitionBy(date_column).saveAsTable(table)
     return df.sparkSession.table(table)
 
 
 def save_clustered_table(df: DataFrame, table: str, ts_column: str, cluster_column: str,
-                         date_column: str = "pickup_date") -> DataFrame:
+                         date_column: str = "pickup_date",
+                         row_group_bytes: int | None = None) -> DataFrame:
     """Date-partitioned managed table with rows stored in ``cluster_column``
     order (nulls first) inside each partition, so Parquet min/max statistics
     let a filter on that column skip row groups."""
     dated = with_pickup_date(df, ts_column, date_column)
-    (dated.hint("rebalance", date_column)
-     .sortWithinPartitions(date_column, F.col(cluster_column).asc_nulls_first())
-     .write.mode("overwrite").format("parquet").partitionBy(date_column).saveAsTable(table))
+    ordered = (dated.hint("rebalance", date_column)
+               .sortWithinPartitions(date_column, F.col(cluster_column).asc_nulls_first()))
+    _writer(ordered, row_group_bytes).partitionBy(date_column).saveAsTable(table)
     return df.sparkSession.table(table)

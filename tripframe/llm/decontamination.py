@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripframe.llm.lineage import cut
 from tripframe.llm.words import small_enough, words
 
 # Units that become a placeholder when they follow a number.
@@ -28,10 +29,14 @@ def template(tokens: Column) -> Column:
 
 
 def _windows(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every window of a text's template: its place, hash, and words as written."""
+    """Every window of a text's template: its place and hash, beside the whole text.
+
+    The outer explode keeps Spark from splitting each text a second time to
+    filter out empty ones.
+    """
     spread = (table.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
               .select("id", "words", template(F.col("words")).alias("form"))
-              .select("id", "words", "form", F.posexplode("form").alias("at", "first")))
+              .select("id", "words", "form", F.posexplode_outer("form").alias("at", "first")))
     rest = [F.get("form", F.col("at") + i) for i in range(1, WINDOW)]
     return (spread.where(F.col("at") <= F.size("words") - WINDOW)
             .select("id", "at", F.xxhash64("first", *rest).alias("hash"), "words", "form"))
@@ -61,13 +66,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_windows: int = 6, min_
     """
     items = _cut_out(_windows(benchmark, item_col, "text"))
     literal = F.size(F.filter("form", lambda token: ~token.isin(_PLACEHOLDERS)))
-    items = items.where(literal >= min_literals).select(
+    items = cut(items.where(literal >= min_literals).select(
         F.col("id").alias("item"), F.col("at").alias("item_at"), "hash",
-        F.col("words").alias("item_words"), F.col("form").alias("item_form")).distinct()
+        F.col("words").alias("item_words"), F.col("form").alias("item_form")).distinct())
     sizes = items.groupBy("item").agg(F.countDistinct("item_at").alias("size"))
     wanted = small_enough(items.select("hash").distinct(), 2_000_000)
-    hits = (_cut_out(_windows(docs, id_col, text_col).join(wanted, "hash")).join(items, "hash")
-            .where("form = item_form"))
+    # Compared token by token: from a plain equality Spark would derive a filter
+    # on all windows of the corpus and take every one out of its text for it.
+    same = F.forall(F.arrays_zip("form", "item_form"), lambda pair: pair["form"] == pair["item_form"])
+    hits = _cut_out(_windows(docs, id_col, text_col).join(wanted, "hash")).join(items, "hash").where(same)
     slots = F.transform(
         F.filter(F.arrays_zip("form", "item_words", "words"), lambda x: x["form"].isin(_PLACEHOLDERS)),
         lambda x: F.struct(x["item_words"].alias("was"), x["words"].alias("now")))

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Runs of ASCII letters and digits and of all non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+_SPACES = " " * len(_SEPARATORS)
 
 
-def words(text: Column) -> Column:
-    """The words of a text in order; none for a null text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+def words(text: Column, lower: bool = False) -> Column:
+    """The words of a text in order: runs of ASCII letters and digits and of
+    all non-ASCII characters. ``lower`` turns A-Z into small letters. A null
+    text has no words. Separators become spaces first, because splitting at a
+    plain space is several times faster than at a pattern."""
+    old, new = (_SEPARATORS + string.ascii_uppercase, _SPACES + string.ascii_lowercase) if lower else (_SEPARATORS, _SPACES)
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), old, new), " "), "")
 
 
 def small_enough(df: DataFrame, max_rows: int) -> DataFrame:

@@ -12,20 +12,22 @@ TEXTS = [
 
 
 def test_exact_phrases_equal_brute_force(spark):
-    found = license_spans(documents(spark, TEXTS)).where("exact").collect()
+    found = by_id(license_spans(documents(spark, TEXTS)))
+    assert len(found) == len(TEXTS)
     want = set()
     for i, text in enumerate(TEXTS):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        assert found[i]["n_words"] == len(words)
         for label, phrase in PHRASES.items():
             parts = phrase.split()
             want |= {(i, label, at) for at in range(len(words)) if words[at:at + len(parts)] == parts}
-    assert sorted((r["doc_id"], r["label"], r["first_word"]) for r in found) == sorted(want)
+    assert {(i, s["label"], s["first_word"]) for i, row in found.items() for s in row["spans"] if s["exact"]} == want
 
 
 def test_wordings_with_a_word_too_many_are_found(spark):
-    labels = {}
-    for row in license_spans(documents(spark, TEXTS)).collect():
-        labels.setdefault(row["doc_id"], set()).add(row["label"])
-        assert 0 <= row["score"] <= 1
+    found = by_id(license_spans(documents(spark, TEXTS)))
+    labels = {i: {span["label"] for span in row["spans"]} for i, row in found.items()}
+    assert all(0 <= span["score"] <= 1 for row in found.values() for span in row["spans"])
     assert labels[8] == {"gpl-3"} and labels[9] == {"mit"} and labels[7] == {"mit"}
-    assert not {3, 4, 5, 10} & set(labels)
+    assert not any(labels[i] for i in (3, 4, 5, 10))
+    assert license_spans(documents(spark, [])).count() == 0

@@ -10,7 +10,6 @@ from tripframe.llm import (
 )
 from tripframe.llm.labelled import labelled_texts
 from tripframe.llm.lineage import cut
-from tripframe.llm.words import WORD
 from tripframe.sources.tables import read_table
 
 
@@ -53,20 +52,18 @@ def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licence statements: exact phrases and all labels found."""
-    docs = read_table(spark, tables_dir, "documents")
-    exact = F.col("exact")
-    found = licenses.license_spans(docs).groupBy("doc_id").agg(
-        F.count_if(exact).alias("n_base"),
-        F.min(F.when(exact, F.col("first_word"))).alias("first_word"),
-        F.max(F.when(exact, F.col("first_word"))).alias("last_word"),
-        F.array_join(F.sort_array(F.collect_set(F.when(exact, F.col("label")))), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
-        F.max("score").alias("score"))
-    sizes = docs.select("doc_id", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words"))
-    return sizes.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"))
+    found = licenses.license_spans(read_table(spark, tables_dir, "documents"))
+    exact = F.filter("spans", lambda span: span["exact"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"),
+        F.array_min(F.transform(exact, lambda span: span["first_word"])).alias("first_word"),
+        F.array_max(F.transform(exact, lambda span: span["first_word"])).alias("last_word"),
+        labels(exact).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"))
 
 
 def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

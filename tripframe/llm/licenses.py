@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripframe.llm.lineage import cut
 from tripframe.llm.words import words
 
 GRAM = 3
@@ -59,18 +60,21 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, wordings:
     a word too many or too few still gathers its votes; it counts when
     ``min_score`` of them are there.
 
-    Returns one row per occurrence: the id, ``label``, ``exact`` (an exact
-    phrase), ``first_word``, ``score`` (0 to 1). Null and empty texts have none.
-    A template list is a handful of phrases, so it is broadcast.
+    Returns one row per distinct id: the id, ``n_words`` and ``spans``, an
+    array of (``first_word``, ``label``, ``exact``, ``score``) in text order;
+    ``exact`` marks an occurrence of a phrase. Null and empty texts have no
+    words and no spans. The templates are a short list, so they are broadcast.
     """
-    lowered = docs.select(F.col(id_col).alias("id"), words(F.lower(F.col(text_col))).alias("words"))
-    triples = (lowered.select("id", "words", F.posexplode("words").alias("at", "w0"))
-               .select("id", "at", "w0", F.get("words", F.col("at") + 1).alias("w1"),
-                       F.get("words", F.col("at") + 2).alias("w2")).where("w2 is not null"))
+    texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col), lower=True).alias("words"))
+    triples = (texts.select("id", "words", F.posexplode_outer("words").alias("at", "w0"))
+               .select("id", F.size("words").alias("n_words"), "at", "w0", F.get("words", F.col("at") + 1).alias("w1"),
+                       F.get("words", F.col("at") + 2).alias("w2")))
     grams = F.broadcast(_template_grams(docs.sparkSession, phrases, wordings))
-    votes = triples.withColumn("hash", F.xxhash64("w0", "w1", "w2")).join(grams, "hash").where(
-        "w0 = t0 and w1 = t1 and w2 = t2")
-    diagonals = (votes.groupBy("id", "template", "exact", "label", "n_grams", (F.col("at") - F.col("gram")).alias("start"))
+    same = F.expr("xxhash64(w0, w1, w2) = hash and w0 = t0 and w1 = t1 and w2 = t2")
+    # Each text's first word stays whether or not it votes, to carry the number of words.
+    votes = cut(triples.join(grams, same, "left").where("template is not null or coalesce(at, 0) = 0")
+                .select("id", "n_words", "template", "exact", "label", "n_grams", (F.col("at") - F.col("gram")).alias("start")))
+    diagonals = (votes.where("template is not null").groupBy("id", "template", "exact", "label", "n_grams", "start")
                  .agg(F.count(F.lit(1)).alias("votes")))
     spot = Window.partitionBy("id", "template").orderBy("start")
     merged = (diagonals.withColumn("apart", F.coalesce(F.col("start") - F.lag("start").over(spot) > max_shift, F.lit(True)))
@@ -82,5 +86,8 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, wordings:
               .select("id", "label", F.lit(False).alias("exact"), "start", "score"))
     phrases_found = (diagonals.where("exact and votes = n_grams")
                      .select("id", "label", "exact", "start", F.lit(1.0).alias("score")))
-    return phrases_found.unionByName(merged).select(
-        F.col("id").alias(id_col), "label", "exact", F.col("start").cast("long").alias("first_word"), "score")
+    spans = phrases_found.unionByName(merged).groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("start").cast("long").alias("first_word"), "label", "exact", "score"))).alias("spans"))
+    none = F.expr("cast(array() as array<struct<first_word: long, label: string, exact: boolean, score: double>>)")
+    return (votes.groupBy("id").agg(F.max("n_words").cast("long").alias("n_words")).join(spans, "id", "left")
+            .select(F.col("id").alias(id_col), "n_words", F.coalesce("spans", none).alias("spans")))

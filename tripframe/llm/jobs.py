@@ -10,6 +10,7 @@ from tripframe.llm import (
 )
 from tripframe.llm.labelled import labelled_texts
 from tripframe.llm.lineage import cut
+from tripframe.llm.words import short_table
 from tripframe.sources.tables import read_table
 
 
@@ -107,5 +108,5 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
-    rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    rules = short_table(spark, url_rules.RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules)

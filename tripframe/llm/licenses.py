@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.llm.lineage import cut
-from tripframe.llm.words import words
+from tripframe.llm.words import short_table, words
 
 GRAM = 3
 # Phrases whose every exact occurrence counts, by label.
@@ -42,8 +42,8 @@ def _template_grams(spark, phrases: dict[str, str], wordings: list[tuple[str, st
         if n < 1:
             raise ValueError(f"template {text!r} has fewer than {GRAM} words")
         rows += [(template, exact, label, n, at, *parts[at:at + GRAM]) for at in range(n)]
-    grams = spark.createDataFrame(
-        rows, "template int, exact boolean, label string, n_grams int, gram int, t0 string, t1 string, t2 string")
+    grams = short_table(
+        spark, rows, "template int, exact boolean, label string, n_grams int, gram int, t0 string, t1 string, t2 string")
     return grams.withColumn("hash", F.xxhash64("t0", "t1", "t2"))
 
 

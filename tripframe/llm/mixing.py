@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.llm.lineage import with_rank
+from tripframe.llm.words import short_table
 
 
 def whole_weights(weights: list[float], period: int) -> list[int]:
@@ -66,8 +67,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, temper: float
         wanted = [max(float(weights.get(name, 0.0)), 0.0) for name in names]
         wanted = wanted if sum(wanted) else [1.0] * len(names)
     blocks = whole_weights(wanted, period) if names else []
-    schedule = F.broadcast(docs.sparkSession.createDataFrame(
-        [(names[s], blocks[s], nth, slot) for s, nth, slot in block_slots(blocks)],
+    schedule = F.broadcast(short_table(
+        docs.sparkSession, [(names[s], blocks[s], nth, slot) for s, nth, slot in block_slots(blocks)],
         "name string, share int, nth int, first_slot int"))
 
     shuffled = [F.xxhash64(F.lit(seed), "id"), F.col("id")]

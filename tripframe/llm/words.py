@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -24,3 +25,12 @@ def small_enough(df: DataFrame, max_rows: int) -> DataFrame:
     """Ask for a broadcast of ``df`` if it has ``max_rows`` rows at most;
     otherwise leave the join to Spark."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def short_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows as a table; they travel with the plan, so no Python worker starts for them."""
+    if not rows:
+        return spark.createDataFrame([], schema)
+    fields = [field.split() for field in schema.split(", ")]
+    table = pa.table({name: list(column) for (name, _), column in zip(fields, zip(*rows))})
+    return spark.createDataFrame(table).select(*[F.col(name).cast(kind) for name, kind in fields])

@@ -43,14 +43,25 @@ def test_clustered_rows_are_ordered_by_vendor_within_each_file(spark, tables):
         assert keys == sorted(keys)
 
 
-def test_scanned_column_bytes_shrink_with_partition_pruning(spark, tables):
-    built = layouts.TripLayouts(spark, tables).build()
-    got = {(r.layout, r.question): r for r in layouts.scanned_column_bytes(built).collect()}
-    assert len(got) == 9
-    plain = got[("plain", "distinct_vendors")]
-    part = got[("partitioned", "distinct_vendors")]
-    assert 0 < part.bytes_read < plain.bytes_read
-    assert got[("clustered", "vendor2_revenue")].row_groups_read <= got[("clustered", "vendor2_revenue")].row_groups
+def test_a_day_in_many_files_stays_in_vendor_order(spark, tables):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    try:
+        built = layouts.TripLayouts(spark, tables).build(("clustered",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    rows = built.read("clustered").select("pickup_date", F.coalesce("VendorID", F.lit(-1)).alias("vendor"),
+                                          F.col("_metadata.file_name").alias("f"), F.col("_metadata.row_index").alias("i"))
+    days = {}
+    for row in rows.orderBy("f", "i").collect():
+        days.setdefault(row.pickup_date, []).append(row.vendor)
+    assert all(vendors == sorted(vendors) for vendors in days.values())
+
+
+def test_june_questions_read_thirty_days(spark, tables):
+    built = layouts.TripLayouts(spark, tables).build(("plain", "partitioned"))
+    condition = layouts._times("partitioned", "2019-06-01 00:00:00", "2019-07-01 00:00:00")
+    days = {f.split("pickup_date=")[1].split("/")[0] for f in built.read("partitioned").where(condition).inputFiles()}
+    assert days and all(day.startswith("2019-06-") for day in days)
 
 
 def test_external_view_shows_files_added_later(spark):
@@ -73,14 +84,3 @@ def test_green_trips_get_the_same_layouts(spark, tables):
     assert plain.count() == part.count() > 0
     dated = part.where(F.col("pickup_date") != F.to_date("lpep_pickup_datetime")).count()
     assert dated == 0
-
-
-def test_clustering_skips_row_groups_when_days_span_several(spark, data_root):
-    import os
-    tables = os.path.join(data_root, "sf0.01")
-    built = layouts.TripLayouts(spark, tables, row_group_bytes=2048).build(("partitioned", "clustered"))
-    got = {(r.layout, r.question): r for r in layouts.scanned_column_bytes(built).collect()}
-    part, clus = got[("partitioned", "vendor1_trips")], got[("clustered", "vendor1_trips")]
-    assert clus.row_groups > clus.row_groups_read
-    assert clus.row_groups_read < part.row_groups_read
-    assert clus.bytes_read < part.bytes_read

@@ -83,11 +83,11 @@ def _days(layout: str, first_day: str, last_day: str):
 
 
 def _times(layout: str, start: str, end: str):
-    """Half-open pickup time range, plus the covering date partitions."""
+    """Half-open pickup time range, plus the date partitions up to its last instant."""
     condition = pickup_in_times(PICKUP, start, end)
     if layout != "plain":
         condition = condition & F.col("pickup_date").between(
-            F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+            F.to_date(F.lit(start)), F.to_date(F.lit(end).cast("timestamp") - F.expr("interval 1 microsecond")))
     return condition
 
 
@@ -139,7 +139,7 @@ def scan_footprint(layouts: TripLayouts) -> DataFrame:
     spark = layouts.spark
     ranges = {"distinct_vendors": ("2019-06-01", "2019-06-30"),
               "vendor1_trips": ("2019-06-01", "2020-12-31"),
-              "vendor2_trips": ("2019-06-01", "2019-07-01")}
+              "vendor2_trips": ("2019-06-01", "2019-06-30")}
     rows = []
     for layout in layouts.built:
         files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
@@ -160,102 +160,6 @@ def scan_footprint(layouts: TripLayouts) -> DataFrame:
               "bytes_read long, seconds double")
 
 
-# For each question: the inclusive pickup-date range that prunes partitions,
-# the half-open pickup time range and vendor a row group's statistics must
-# allow, and the stored columns each layout's scan reads.
-SCAN_QUESTIONS = {
-    "distinct_vendors": dict(days=("2019-06-01", "2019-06-30"),
-                             times=("2019-06-01 00:00:00", "2019-07-01 00:00:00"), vendor=None,
-                             plain=["VendorID", PICKUP], partitioned=["VendorID"]),
-    "vendor1_trips": dict(days=("2019-06-01", "2020-12-31"),
-                          times=("2019-06-01 00:00:00", "2021-01-01 00:00:00"), vendor=1,
-                          plain=["VendorID", PICKUP], partitioned=["VendorID"]),
-    "vendor2_revenue": dict(days=("2019-06-01", "2019-07-01"),
-                            times=("2019-06-01 00:00:00", "2019-07-01 00:00:00"), vendor=2,
-                            plain=["VendorID", PICKUP, "total_amount"],
-                            partitioned=["VendorID", PICKUP, "total_amount"]),
-}
-
-_SCAN_SCHEMA = ("layout string, question string, row_groups long, row_groups_read long, "
-                "bytes_read long")
-
-
-def _row_group_bytes(batches):
-    """Per listed file: row groups, row groups whose statistics can match, and
-    the compressed bytes of the read columns in those row groups."""
-    import datetime as dt
-
-    import pandas as pd
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    def instant(text):
-        return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
-
-    def as_utc(value):
-        if isinstance(value, dt.datetime) and value.tzinfo is None:
-            return value.replace(tzinfo=dt.timezone.utc)
-        return value
-
-    for batch in batches:
-        out = []
-        for row in batch.itertuples(index=False):
-            filesystem, path = pafs.FileSystem.from_uri(row.path)
-            with filesystem.open_input_file(path) as handle:
-                meta = pq.ParquetFile(handle).metadata
-            lo, hi = instant(row.lo), instant(row.hi)
-            wanted = set(row.columns.split(","))
-            read_groups, size = 0, 0
-            for g in range(meta.num_row_groups):
-                group = meta.row_group(g)
-                chunks = {group.column(c).path_in_schema: group.column(c) for c in range(group.num_columns)}
-                keep = True
-                ts = chunks.get(PICKUP)
-                if ts is not None and ts.statistics is not None and ts.statistics.has_min_max:
-                    keep &= as_utc(ts.statistics.min) < hi and as_utc(ts.statistics.max) >= lo
-                vendor = chunks.get("VendorID")
-                if row.vendor >= 0 and vendor is not None and vendor.statistics is not None \
-                        and vendor.statistics.has_min_max:
-                    keep &= vendor.statistics.min <= row.vendor <= vendor.statistics.max
-                if keep:
-                    read_groups += 1
-                    size += sum(chunks[c].total_compressed_size for c in wanted if c in chunks)
-            out.append((row.layout, row.question, meta.num_row_groups, read_groups, size))
-        yield pd.DataFrame(out, columns=["layout", "question", "row_groups", "row_groups_read",
-                                         "bytes_read"])
-
-
-def scanned_column_bytes(layouts: TripLayouts) -> DataFrame:
-    """Compressed bytes of the column chunks each layout's scan reads per question.
-
-    Files are listed with partition pruning; each file's footer is then read
-    in a Spark task, and a row group counts only when its min/max statistics
-    can match the question's time range and vendor, as Parquet filter
-    pushdown would decide. Only the stored columns the scan needs count.
-    """
-    spark = layouts.spark
-    parts = []
-    for layout in layouts.built:
-        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                 .load(table_location(spark, layouts.table(layout))))
-        for question, spec in SCAN_QUESTIONS.items():
-            listed = files if layout == "plain" else files.where(F.col("pickup_date").between(
-                F.lit(spec["days"][0]).cast("date"), F.lit(spec["days"][1]).cast("date")))
-            columns = spec["plain"] if layout == "plain" else spec["partitioned"]
-            parts.append(listed.select(
-                F.lit(layout).alias("layout"), F.lit(question).alias("question"), "path",
-                F.lit(spec["times"][0]).alias("lo"), F.lit(spec["times"][1]).alias("hi"),
-                F.lit(-1 if spec["vendor"] is None else spec["vendor"]).cast("long").alias("vendor"),
-                F.lit(",".join(columns)).alias("columns")))
-    listed = parts[0]
-    for p in parts[1:]:
-        listed = listed.unionByName(p)
-    per_file = listed.mapInPandas(_row_group_bytes, _SCAN_SCHEMA)
-    return per_file.groupBy("layout", "question").agg(
-        F.sum("row_groups").alias("row_groups"), F.sum("row_groups_read").alias("row_groups_read"),
-        F.sum("bytes_read").alias("bytes_read"))
-
-
 def table_layout_summary(layouts: TripLayouts) -> DataFrame:
     """Row and partition counts of each layout."""
     parts = []
@@ -327,8 +231,3 @@ def partition_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layout_scan_footprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partitions, files and bytes each layout lists for the date-range questions."""
     return scan_footprint(TripLayouts(spark, tables_dir).build())
-
-
-def layout_scanned_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compressed column bytes each layout's scan reads for the range questions."""
-    return scanned_column_bytes(TripLayouts(spark, tables_dir).build())

@@ -1,9 +1,9 @@
 """File sinks: Parquet datasets, run-date snapshots, date partitions and CSV exports.
 
 Every write goes through Spark's commit protocol, so a failed job leaves no
-partial output visible. Partitioned writes use a ``rebalance`` hint: adaptive
-execution splits a partition value holding a large share of the rows (a busy
-day, a big monthly file) over several tasks instead of one.
+partial output visible. Writes by date use a ``rebalance`` hint: adaptive
+execution splits a busy day over several tasks. CSV exports give each source
+file or month one file, so they repartition by it instead.
 """
 
 from __future__ import annotations
@@ -64,20 +64,14 @@ def write_date_partitions(df: DataFrame, path: str, ts_column: str,
     return dated
 
 
-def read_date_partitions(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def write_csv_per_source_file(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One gzip CSV folder per source file: a header in every file, UTF-8,
+    """One gzip CSV per source file, in a folder of its own: header, UTF-8,
     timestamps to the second.
 
-    ``overwrite`` replaces only the source files present in ``df``.
+    All rows of a source file go to one task, which bounds a task by one
+    landed file. ``overwrite`` replaces only the source files present in ``df``.
     """
-    (df.hint("rebalance", "source_file").write.mode(mode)
+    (df.repartition("source_file").write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file")
      .option("header", True).option("compression", "gzip").option("encoding", "UTF-8")
@@ -87,8 +81,8 @@ def write_csv_per_source_file(df: DataFrame, path: str, mode: str = "overwrite")
 
 def read_csv_per_source_file(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read the per-file CSV output back with declared types; ``source_file``
-    comes from the folder names."""
-    return (spark.read.schema(schema).option("header", True)
+    comes from the folder names. A header that differs from the schema is an error."""
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
             .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
 
 
@@ -100,15 +94,16 @@ def export_monthly_csv(df: DataFrame, base: str, year: int, prefix: str,
                        month_column: str = "source_month") -> DataFrame:
     """Publish rows as plain CSV per month and return the export manifest.
 
-    Each month's folder under ``base/prefix`` ends in ``.csv`` and holds
-    header-carrying CSV parts. Returns ``month, rows, uri`` counted from what
-    was written.
+    Each month's folder under ``base/prefix`` ends in ``.csv`` and holds one
+    CSV file with a header. The export replaces all months under the prefix, so
+    a rerun leaves none of an earlier one. Returns ``month, rows, uri`` counted
+    from what was written.
     """
     labelled = df.withColumn(
         "export_file", F.format_string("%04d-%02d.csv", F.lit(year), F.col(month_column)))
     target = f"{base.rstrip('/')}/{prefix}"
-    (labelled.drop(month_column).hint("rebalance", "export_file").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("export_file")
+    (labelled.drop(month_column).repartition("export_file").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("export_file")
      .option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(target))
     written = df.sparkSession.read.option("header", True).csv(target)
     return (written.groupBy("export_file").agg(F.count(F.lit(1)).alias("rows"))

@@ -87,9 +87,10 @@ def save_clustered_table(df: DataFrame, table: str, ts_column: str, cluster_colu
                          row_group_bytes: int | None = None) -> DataFrame:
     """Date-partitioned managed table with rows stored in ``cluster_column``
     order (nulls first) inside each partition, so Parquet min/max statistics
-    let a filter on that column skip row groups."""
+    let a filter on that column skip files and row groups. Rows are dealt out
+    by range: a busy day spans several files, which follow each other in order."""
     dated = with_pickup_date(df, ts_column, date_column)
-    ordered = (dated.hint("rebalance", date_column)
-               .sortWithinPartitions(date_column, F.col(cluster_column).asc_nulls_first()))
+    order = [F.col(date_column), F.col(cluster_column).asc_nulls_first(), F.col(ts_column)]
+    ordered = dated.repartitionByRange(*order).sortWithinPartitions(*order)
     _writer(ordered, row_group_bytes).partitionBy(date_column).saveAsTable(table)
     return df.sparkSession.table(table)

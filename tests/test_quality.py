@@ -67,6 +67,33 @@ def test_contract_refuses_a_changed_schema(spark):
         enforce_contract(changed, "fact_trip", FACT_TRIP_CONTRACT)
 
 
+@pytest.mark.parametrize("change, problem", [
+    (lambda df: df.withColumn("surplus", F.lit(1)), ("surplus", "extra")),
+    (lambda df: df.drop("total_amount"), ("total_amount", "missing")),
+    (lambda df: df.withColumn("total_amount", F.lit("x")), ("total_amount", "type")),
+])
+def test_only_models_that_keep_their_contract_are_published(spark, tables, change, problem):
+    from tripframe import session
+    from tripframe.plans.star import trip_models
+    models = trip_models(spark, tables, enforce_contracts=False)
+    folder = session.run_dir(spark, "publish-test")
+    found = warehouse.publish_checked(
+        spark, {"fact_trip": models.fact_trip, "mart_trip_enriched": change(models.mart_trip_enriched)}, folder).collect()
+    assert [(r.model, r.column_name, r.problem) for r in found] == [("mart_trip_enriched", *problem)]
+    assert spark.read.parquet(f"{folder}/fact_trip").columns == FACT_TRIP_CONTRACT.names
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(f"{folder}/mart_trip_enriched")
+
+
+def test_a_new_trip_column_shows_up_in_the_fact_as_built(spark, tables):
+    from tripframe.operators import models
+    from tripframe.plans.star import trip_models
+    keyed = trip_models(spark, tables).int_trips_cleaned.withColumn("surplus", F.lit(1))
+    assert "surplus" in models.fact_trips(keyed, enforce=False).columns
+    with pytest.raises(ContractError):
+        models.fact_trips(keyed)
+
+
 def test_warehouse_build_with_deduplication_keeps_one_row_per_group(spark, tables):
     from pyspark.sql import functions as F
     built = warehouse.Warehouse(spark, tables, deduplicate=True).build()

@@ -56,12 +56,12 @@ def fact_trips(keyed: DataFrame, enforce: bool = True) -> DataFrame:
     """The trip fact: keys, attributes, measures and ``trip_duration_minutes``.
 
     With ``enforce`` the columns are checked against the declared contract and
-    a mismatch raises before anything is published.
+    a mismatch raises before anything is published; without it the fact comes
+    as built, with any column that the trips have gained.
     """
     fact = keyed.withColumn(
         "trip_duration_minutes",
         trip_duration_minutes("pickup_datetime", "dropoff_datetime"))
-    fact = fact.select(*FACT_TRIP_CONTRACT.names)
     return enforce_contract(fact, "fact_trip", FACT_TRIP_CONTRACT) if enforce else fact
 
 
@@ -120,7 +120,7 @@ def enrich_trips(fact: DataFrame, zones: DataFrame, payments: DataFrame,
     out = (out.join(_zone_role(zones, "pickup"), "pickup_location_id", "left")
               .join(_zone_role(zones, "dropoff"), "dropoff_location_id", "left")
               .join(bounded_broadcast(payments), "payment_type_id", "left"))
-    out = out.select(*TRIP_ENRICHED_CONTRACT.names)
+    out = out.drop("store_and_fwd_flag")
     return enforce_contract(out, "mart_trip_enriched", TRIP_ENRICHED_CONTRACT) if enforce else out
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripframe import session
 from tripframe.operators import quality
-from tripframe.operators.contracts import differences_frame, schema_differences
+from tripframe.operators.contracts import differences_frame, enforce_contract, schema_differences
 from tripframe.operators.quality import Check
 from tripframe.plans.star import TripModels, trip_models
 from tripframe.schemas import FACT_TRIP_CONTRACT, TRIP_ENRICHED_CONTRACT
@@ -113,11 +113,23 @@ def relationship_checks(frames: dict[str, DataFrame]) -> DataFrame:
         "model", "column_name", F.col("failing").alias("failing_rows"))
 
 
-def contract_differences(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    rows = (schema_differences("fact_trip", frames["fact_trip"].schema, FACT_TRIP_CONTRACT)
-            + schema_differences("mart_trip_enriched", frames["mart_trip_enriched"].schema,
-                                 TRIP_ENRICHED_CONTRACT))
-    return differences_frame(spark, rows)
+CONTRACTS = {"fact_trip": FACT_TRIP_CONTRACT, "mart_trip_enriched": TRIP_ENRICHED_CONTRACT}
+
+
+def publish_checked(spark: SparkSession, built: dict[str, DataFrame], location: str) -> DataFrame:
+    """Write the models that keep their contract; report why the others do not.
+
+    ``built`` holds models as built, by name. A model without a difference is
+    written as Parquet to ``location/<name>``; any other is left unwritten and
+    gives one row per column that is missing, extra or of another type.
+    """
+    differences = []
+    for name, df in built.items():
+        found = schema_differences(name, df.schema, CONTRACTS[name])
+        differences += found
+        if not found:
+            enforce_contract(df, name, CONTRACTS[name]).write.mode("overwrite").parquet(f"{location}/{name}")
+    return differences_frame(spark, differences)
 
 
 class Warehouse:
@@ -211,9 +223,10 @@ def revenue_grain_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contract_checked_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Differences between the fact / enriched columns and their contracts."""
+    """Publish the fact and the enriched trips if their columns keep the contracts; return the differences."""
     models = trip_models(spark, tables_dir, enforce_contracts=False)
-    return contract_differences(spark, model_frames(models))
+    return publish_checked(spark, {name: getattr(models, name) for name in CONTRACTS},
+                           session.run_dir(spark, "published"))
 
 
 def quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,24 +109,32 @@ def test_trip_total_model_beats_mean_on_held_out_trips(spark, tables):
     assert model.mae < base.mae
 
 
-def test_forecast_line_matches_least_squares(spark):
-    # Monthly counts made up for the test; missing months count as zero.
-    rows = [(1, "yellow", f"2020-{m:02d}-01", 10 + 2 * m) for m in range(1, 13) if m != 5] + \
-           [(2, "green", "2020-12-01", 7), (3, "green", "2019-01-01", 99)]
-    counts = spark.createDataFrame(rows, "pickup_location_id long, service_type string, month string, trips long") \
-        .withColumn("month", F.col("month").cast("date"))
-    got = {(r.pickup_location_id, r.service_type): r for r in
-           forecast.forecast_next_month(counts, "2020-12-01").collect()}
-    assert (3, "green") not in got
-    y = np.array([0 if m == 5 else 10 + 2 * m for m in range(1, 13)], dtype=float)
-    slope, intercept = np.polyfit(np.arange(12), y, 1)
-    one = got[(1, "yellow")]
-    assert math.isclose(one.forecast_trips, intercept + slope * 12, rel_tol=1e-9)
-    assert one.last_month_trips == 34 and str(one.forecast_month) == "2021-01-01"
-    y2 = np.zeros(12)
-    y2[11] = 7
-    s2, i2 = np.polyfit(np.arange(12), y2, 1)
-    assert math.isclose(got[(2, "green")].forecast_trips, max(0.0, i2 + s2 * 12), rel_tol=1e-9)
+def test_forecast_weighs_all_landed_months(spark):
+    # Monthly counts made up for the test; the yellow file of 2020-11 never landed.
+    counts = spark.sql("""select * from values (1, 'yellow', date'2020-12-01', 10), (1, 'yellow', date'2020-10-01', 20),
+        (2, 'yellow', date'2019-01-01', 99), (3, 'green', date'2020-12-01', 7), (3, 'green', date'2088-01-01', 7)
+        as t(pickup_location_id, service_type, month, trips)""")
+    landed = spark.sql("""select * from values ('yellow', date'2020-12-01'), ('yellow', date'2020-10-01'),
+        ('yellow', date'2019-01-01'), ('green', date'2020-12-01') as t(service_type, month)""")
+    got = {r.pickup_location_id: r for r in forecast.forecast_next_month(counts, landed, "2020-12-01").collect()}
+    total = 1 + 0.2 + 0.04
+    assert math.isclose(got[1].forecast_trips, (10 + 0.2 * 20) / total) and got[1].last_month_trips == 10
+    assert math.isclose(got[2].forecast_trips, 0.04 * 99 / total) and got[3].forecast_trips == 7
+
+
+def test_forecast_is_no_worse_than_repeating_the_last_month(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    landed = analytics.landed_months(spark, tables)
+    counts = spark.createDataFrame(forecast.monthly_counts(trip_models(spark, tables).fact_trip).toPandas())
+    ours = repeated = 0.0
+    for last, held in (("2019-08-01", "2019-09-01"), ("2019-12-01", "2020-01-01"), ("2020-07-01", "2020-08-01"), ("2020-11-01", "2020-12-01")):
+        keys = ["pickup_location_id", "service_type"]
+        actual = counts.where(F.col("month") == F.lit(held).cast("date")).select(*keys, "trips")
+        both = forecast.forecast_next_month(counts, landed, last).join(actual, keys, "full").fillna(0)
+        errors = both.agg(F.sum(F.abs(F.col("forecast_trips") - F.col("trips"))),
+                          F.sum(F.abs(F.col("last_month_trips") - F.col("trips")))).first()
+        ours, repeated = ours + errors[0], repeated + errors[1]
+    assert ours <= repeated
 
 
 def test_demand_forecast_job_targets_month_after_latest_file(spark, tables):

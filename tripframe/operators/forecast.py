@@ -1,24 +1,18 @@
 """Next-month trip forecast per pickup location and service.
 
-A least-squares line is fitted to each location's monthly trip counts over
-a trailing window and extended one month. Months without trips count as
-zero: the fit needs only the sums of y and t*y over months with trips,
-because the sums over t and t*t are the same for every group, so no grid
-of all locations by all months is ever built.
+The forecast is a weighted mean of all months whose file landed; each month
+counts a fifth as much as the one after it. A location without trips in a landed
+month had none, while a month without a file says nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.functions import month_start
 
 
-def month_index(month_column) -> F.Column:
-    return F.year(month_column) * 12 + F.month(month_column) - 1
-
-
 def monthly_counts(fact: DataFrame) -> DataFrame:
     """Trips per pickup location, service and pickup month."""
     return (fact.where(F.col("pickup_datetime").isNotNull())
@@ -27,31 +21,21 @@ def monthly_counts(fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
-def forecast_next_month(counts: DataFrame, last_month: str, window: int = 12) -> DataFrame:
-    """Forecast for the month after ``last_month`` from the ``window`` months ending there.
+def forecast_next_month(counts: DataFrame, landed: DataFrame, last_month: str, newest: float = 0.8) -> DataFrame:
+    """Forecast for the month after ``last_month``.
 
-    ``pickup_location_id, service_type, forecast_month, history_trips,
-    last_month_trips, trend_per_month, forecast_trips``; the forecast is never
-    negative.
+    ``landed`` has one row (``service_type``, ``month``) per monthly file that
+    holds trips; trips outside these months are clock faults and do not count.
+    ``newest`` is the weight of the latest month against all before it.
+    Returns ``pickup_location_id, service_type, forecast_month, history_trips,
+    last_month_trips, forecast_trips``.
     """
     last = F.lit(last_month).cast("date")
-    end_index = month_index(last)
-    t = month_index(F.col("month")) - (end_index - (window - 1))
-    recent = counts.where((t >= 0) & (t < window)).withColumn("t", t.cast("double"))
-    n = float(window)
-    sum_t = sum(range(window))
-    sum_tt = sum(i * i for i in range(window))
-    sums = recent.groupBy("pickup_location_id", "service_type").agg(
-        F.sum("trips").cast("double").alias("sy"),
-        F.sum(F.col("t") * F.col("trips")).alias("sty"),
-        F.sum(F.when(F.col("t") == window - 1, F.col("trips")).otherwise(0)).alias("last_month_trips"))
-    slope = (F.lit(n) * F.col("sty") - F.lit(float(sum_t)) * F.col("sy")) / F.lit(n * sum_tt - sum_t * sum_t)
-    intercept = (F.col("sy") - slope * F.lit(float(sum_t))) / F.lit(n)
-    forecast = intercept + slope * F.lit(float(window))
-    return sums.select(
-        "pickup_location_id", "service_type",
-        F.add_months(last, 1).alias("forecast_month"),
-        F.col("sy").cast("long").alias("history_trips"),
-        F.col("last_month_trips").cast("long").alias("last_month_trips"),
-        slope.alias("trend_per_month"),
-        F.greatest(forecast, F.lit(0.0)).alias("forecast_trips"))
+    newest_first = Window.partitionBy("service_type").orderBy(F.desc("month"))
+    ages = (landed.where(F.col("month") <= last).withColumn("age", F.row_number().over(newest_first) - 1)
+            .withColumn("weight", F.pow(F.lit(1 - newest), F.col("age"))))
+    shares = ages.withColumn("weight", F.col("weight") / F.sum("weight").over(Window.partitionBy("service_type")))
+    return (counts.join(shares, ["service_type", "month"]).groupBy("pickup_location_id", "service_type")
+            .agg(F.add_months(last, 1).alias("forecast_month"), F.sum("trips").alias("history_trips"),
+                 F.sum(F.when(F.col("age") == 0, F.col("trips")).otherwise(0)).alias("last_month_trips"),
+                 F.sum(F.col("weight") * F.col("trips")).alias("forecast_trips")))

@@ -9,7 +9,7 @@ from tripframe.llm.simhash import close_pairs, near_duplicates, text_fingerprint
 
 
 def slow_fingerprint(text, n):
-    words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").replace("\u2003", "\u2003")
+    words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     for space in "\t\n\x0b\x0c\r":
         words = words.replace(space, " ")
     words = [w for w in words.split(" ") if w]

@@ -1,6 +1,6 @@
 import pytest
 
-from tripframe.plans import reports, reports_sql
+from tripframe.plans import ingest_sql, reports, reports_sql
 from tests.compare import assert_same_bag, duck
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     (reports.dedup_earliest_dropoff_job, reports_sql.DEDUP_EARLIEST_DROPOFF_SQL),
     (reports.inferred_profile_job, reports_sql.INFERRED_PROFILE_SQL),
     (reports.trip_time_anomalies_job, reports_sql.TRIP_TIME_ANOMALIES_SQL),
+    (reports.route_travel_times_job, reports_sql.ROUTE_TRAVEL_TIMES_SQL),
+    (reports.peak_trips_under_way_job, reports_sql.PEAK_TRIPS_UNDER_WAY_SQL),
+    (reports.zone_year_change_job, ingest_sql.ZONE_YEAR_CHANGE_SQL),
 ]
 
 

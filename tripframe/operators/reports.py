@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripframe.functions import month_start, pickup_date
+from tripframe.functions import month_start, pickup_date, to_money
 
 
 def _day_start(day: str):
@@ -292,3 +292,25 @@ def dedup_earliest_dropoff(keyed: DataFrame) -> DataFrame:
     best = keyed.groupBy(*DEDUP_KEYS).agg(F.min(order).alias("_best"))
     return best.select(*[F.col(c) if c in DEDUP_KEYS else F.col(f"_best.{c}").alias(c)
                          for c in columns])
+
+
+def zone_year_change(trips: DataFrame, files: DataFrame, year: int = 2020) -> DataFrame:
+    """Trips and revenue per pickup location and month against the year before.
+
+    ``trips`` has ``PULocationID``, ``total_amount`` and ``source_file``; a
+    trip belongs to its file's month. ``files`` holds the landing state of both
+    years' monthly files, a few dozen rows. A service's month counts only if
+    its file landed well in both years.
+    """
+    month = ["service", "file_month"]
+    landed = files.where((F.col("state") == "ok") & F.col("file_year").isin(year - 1, year))
+    both = landed.groupBy(*month).agg(F.count_distinct("file_year").alias("years")).where("years = 2").select(*month)
+    counted = landed.join(both, month).select(
+        F.col("service").alias("service_type"), "file_month", F.col("filename").alias("source_file"),
+        (F.col("file_year") == year).alias("after"))
+    after, amount = F.col("after"), to_money("total_amount")
+    return (trips.join(F.broadcast(counted), "source_file").groupBy("service_type", "PULocationID", "file_month")
+            .agg(F.count_if(~after).alias("trips_before"), F.count_if(after).alias("trips_after"),
+                 F.sum(F.when(~after, amount)).cast("decimal(38,9)").alias("revenue_before"),
+                 F.sum(F.when(after, amount)).cast("decimal(38,9)").alias("revenue_after"))
+            .withColumn("trips_change", F.try_divide("trips_after", "trips_before") - 1))

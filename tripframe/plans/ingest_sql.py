@@ -105,3 +105,20 @@ SELECT 'zones' AS lookup, CAST(LocationID AS BIGINT) AS code, Zone AS name,
        Borough AS group_name, service_zone FROM taxi_zones
 UNION ALL
 SELECT 'payments', CAST(payment_type AS BIGINT), description, NULL, NULL FROM payment_types"""
+
+ZONE_YEAR_CHANGE_SQL = f"""
+WITH trips AS (
+  SELECT source_file, PULocationID, total_amount FROM green_tripdata
+  UNION ALL SELECT source_file, PULocationID, total_amount FROM yellow_tripdata),
+landed AS (
+  SELECT *, count(*) OVER (PARTITION BY service, file_month) AS years
+  FROM ({LANDING_MANIFEST_SQL}) WHERE state = 'ok'),
+counted AS (
+  SELECT service AS service_type, PULocationID, file_month, file_year = 2020 AS is_after,
+         CASE WHEN NOT isnan(total_amount) THEN CAST(total_amount AS DECIMAL(38, 9)) END AS amount
+  FROM trips JOIN landed ON source_file = filename AND years = 2)
+SELECT service_type, PULocationID, file_month,
+       count(*) FILTER (NOT is_after) AS trips_before, count(*) FILTER (is_after) AS trips_after,
+       sum(amount) FILTER (NOT is_after) AS revenue_before, sum(amount) FILTER (is_after) AS revenue_after,
+       count(*) FILTER (is_after) / nullif(count(*) FILTER (NOT is_after), 0) - 1 AS trips_change
+FROM counted GROUP BY ALL"""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripframe import session
-from tripframe.operators import reports
+from tripframe.operators import reports, travel
 from tripframe.plans.star import trip_models
 from tripframe.schemas import PICKUP_COLUMN
-from tripframe.sources.tables import read_trips, read_zones
+from tripframe.sources.landing import landing_manifest
+from tripframe.sources.tables import read_landing, read_trips, read_zones
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,3 +131,23 @@ def dedup_earliest_dropoff_job(spark: SparkSession, tables_dir: str) -> DataFram
 def trip_time_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per service and pickup month, trips with negative, zero or day-long durations."""
     return reports.trip_time_anomalies(trip_models(spark, tables_dir).fact_trip)
+
+
+def route_travel_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and slow travel times between every two locations."""
+    return travel.route_travel_times(trip_models(spark, tables_dir).fact_trip)
+
+
+def peak_trips_under_way_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service and date, the most trips under way at once."""
+    return travel.peak_trips_under_way(trip_models(spark, tables_dir).fact_trip)
+
+
+def zone_year_change_job(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
+    """Each pickup location's months of a year compared with the year before."""
+    session.prepare(spark)
+    columns = ["PULocationID", "total_amount", "source_file"]
+    trips = read_trips(spark, tables_dir, "green").select(columns).unionByName(
+        read_trips(spark, tables_dir, "yellow").select(columns))
+    files = landing_manifest(spark, read_landing(spark, tables_dir), years=(year - 1, year))
+    return reports.zone_year_change(trips, files, year)

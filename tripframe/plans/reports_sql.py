@@ -155,3 +155,21 @@ SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS picku
        count(*) FILTER (WHERE trip_duration_minutes >= 1440) AS over_one_day,
        count(*) FILTER (WHERE dropoff_datetime IS NULL) AS null_dropoff
 FROM fact_trip GROUP BY 1, 2"""
+
+ROUTE_TRAVEL_TIMES_SQL = _E + """
+SELECT pickup_location_id, dropoff_location_id, count(*) AS trips,
+       quantile_cont(seconds, 0.5) AS median_seconds, quantile_cont(seconds, 0.9) AS p90_seconds
+FROM (SELECT *, CAST(epoch(dropoff_datetime) - epoch(pickup_datetime) AS DOUBLE) AS seconds FROM fact_trip)
+WHERE seconds > 0 AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
+GROUP BY 1, 2"""
+
+PEAK_TRIPS_UNDER_WAY_SQL = _E + """,
+trips AS (SELECT service_type, pickup_datetime AS a, dropoff_datetime AS b FROM fact_trip
+          WHERE dropoff_datetime > pickup_datetime),
+turns AS (SELECT service_type, a AS moment, 1 AS change FROM trips UNION ALL SELECT service_type, b, -1 FROM trips),
+levels AS (SELECT service_type, moment, max(change) AS kind,
+                  sum(sum(change)) OVER (PARTITION BY service_type ORDER BY moment) AS n
+           FROM turns GROUP BY 1, 2)
+SELECT service_type, CAST(moment AS DATE) AS pickup_date, CAST(max(n) AS BIGINT) AS peak_trips,
+       min_by(moment, (-n, moment)) AS peak_at
+FROM levels WHERE kind = 1 GROUP BY 1, 2"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripframe import session
 from tripframe.operators import cleaning
+from tripframe.sources import csv_lines
 from tripframe.sources import landing as landing_source
-from tripframe.sources.tables import read_landing, read_payments, read_trips, read_zones
+from tripframe.sources.tables import read_landing, read_payments, read_table, read_trips, read_zones
 
 
 def landing_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,3 +73,16 @@ def seed_lookup_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone and payment lookups as one tagged set."""
     session.prepare(spark)
     return cleaning.seed_lookup_scan(read_zones(spark, tables_dir), read_payments(spark, tables_dir))
+
+
+def raw_csv_load_job(spark: SparkSession, tables_dir: str, first_month: str | None = None,
+                     last_month: str | None = None) -> DataFrame:
+    """Typed trips of all sound raw files; months are ``YYYY-MM`` and included."""
+    session.prepare(spark)
+    return csv_lines.read_trip_lines(read_table(spark, tables_dir, "trip_file_lines"), "yellow", first_month, last_month)
+
+
+def refused_trip_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw files that cannot be loaded, each with the reason."""
+    session.prepare(spark)
+    return csv_lines.refused_files(read_table(spark, tables_dir, "trip_file_lines"))

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from tripframe.functions import lenient_timestamp
 from tripframe.schemas import DROPOFF_COLUMN, PICKUP_COLUMN, RAW_SCHEMA
 
-_INTEGER_TEXT = r"^\s*[-+]?\d+(\.0*)?\s*$"
-_NUMBER_TEXT = r"^\s*([-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?|NaN|[-+]?Infinity)\s*$"
+INTEGER_TEXT = r"^\s*[-+]?\d+(\.0*)?\s*$"
+NUMBER_TEXT = r"^\s*([-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?|NaN|[-+]?Infinity)\s*$"
 
 
 class MissingColumnsError(ValueError):
@@ -36,7 +36,7 @@ def _bad(name: str, text: Column) -> Column:
 
 def strict_long(text: Column, name: str) -> Column:
     blank = text.isNull() | (F.trim(text) == "")
-    good = text.rlike(_INTEGER_TEXT)
+    good = text.rlike(INTEGER_TEXT)
     return (F.when(blank, F.lit(None).cast("long"))
             .when(good, F.trim(text).cast("decimal(38,9)").cast("long"))
             .otherwise(_bad(name, text).cast("long")))
@@ -44,7 +44,7 @@ def strict_long(text: Column, name: str) -> Column:
 
 def strict_double(text: Column, name: str) -> Column:
     blank = text.isNull() | (F.trim(text) == "")
-    good = text.rlike(_NUMBER_TEXT)
+    good = text.rlike(NUMBER_TEXT)
     return (F.when(blank, F.lit(None).cast("double"))
             .when(good, F.trim(text).cast("double"))
             .otherwise(_bad(name, text).cast("double")))
@@ -123,11 +123,6 @@ def cleaning_required_columns(service: str) -> list[str]:
     return ["passenger_count", PICKUP_COLUMN[service], DROPOFF_COLUMN[service]]
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file read with inferred types, for exploration only."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
-
-
 def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType,
                     null_tokens: tuple[str, ...] = ()) -> DataFrame:
     """A quoted lookup CSV with declared types; a missing file raises.

@@ -37,19 +37,19 @@ MEASURES = (
 )
 
 
-def key_trips(unioned: DataFrame) -> DataFrame:
+def key_trips(unioned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add ``trip_id`` and replace ``payment_type`` with ``payment_type_id``.
 
     The key hashes eleven fields, the raw payment type among them, so a null
     payment and payment 0 give different keys. No row is removed: repeated
-    trips keep one shared key.
+    trips keep one shared key. Columns beyond the schema go unless ``keep`` names them.
     """
     key = surrogate_key([(F.col(name), kind) for name, kind in TRIP_KEY_FIELDS])
     with_key = unioned.withColumns({
         "trip_id": key,
         "payment_type_id": F.coalesce(F.col("payment_type"), F.lit(0).cast("long")),
     })
-    return with_key.select(*KEYED_SCHEMA.names)
+    return with_key.select(*KEYED_SCHEMA.names, *keep)
 
 
 def fact_trips(keyed: DataFrame, enforce: bool = True) -> DataFrame:

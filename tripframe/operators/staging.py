@@ -12,12 +12,13 @@ from tripframe.schemas import (
 )
 
 
-def stage_trips(raw: DataFrame, service: str) -> DataFrame:
+def stage_trips(raw: DataFrame, service: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rename raw columns to snake case and fix their types.
 
     Ids and counts stay bigint; distance and money become decimal(38,9)
     (NaN becomes null); times and the store-and-forward flag pass through.
-    No row is dropped and ``source_file`` is left out.
+    No row is dropped. Other columns, such as ``source_file``, are left out
+    unless ``keep`` names them.
     """
     renames = dict(STAGED_NAMES)
     renames[PICKUP_COLUMN[service]] = "pickup_datetime"
@@ -37,7 +38,7 @@ def stage_trips(raw: DataFrame, service: str) -> DataFrame:
             out.append(source.cast("string").alias(name))
         else:
             out.append(source.cast("long").alias(name))
-    return raw.select(*out)
+    return raw.select(*out, *keep)
 
 
 def dev_window(staged: DataFrame, target: str = "prod", limit_dev_data: bool = True,
@@ -51,7 +52,8 @@ def dev_window(staged: DataFrame, target: str = "prod", limit_dev_data: bool = T
                         & (ts < F.lit(dev_end_date).cast("timestamp")))
 
 
-def _aligned(staged: DataFrame, service: str) -> DataFrame:
+def align_trips(staged: DataFrame, service: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged trips of known vendors in the schema that both services share."""
     trips = staged.where(F.col("vendor_id").isNotNull())
     if service == "yellow":
         trips = trips.withColumns({
@@ -59,10 +61,10 @@ def _aligned(staged: DataFrame, service: str) -> DataFrame:
             "ehail_fee": F.lit(0).cast(MONEY),
         })
     trips = trips.withColumn("service_type", F.lit(service))
-    return trips.select(*STAGED_COLUMNS, *GREEN_ONLY_COLUMNS, "service_type")
+    return trips.select(*STAGED_COLUMNS, *GREEN_ONLY_COLUMNS, "service_type", *keep)
 
 
 def union_trips(green_staged: DataFrame, yellow_staged: DataFrame) -> DataFrame:
     """Trips of known vendors from both services in one schema, tagged by
     ``service_type``. Yellow trips get trip_type 1 and ehail_fee 0; repeats stay."""
-    return _aligned(green_staged, "green").unionByName(_aligned(yellow_staged, "yellow"))
+    return align_trips(green_staged, "green").unionByName(align_trips(yellow_staged, "yellow"))

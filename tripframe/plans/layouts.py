@@ -10,7 +10,6 @@ so only the partitions in range are listed and read.
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +32,12 @@ class TripLayouts:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, location: str | None = None,
-                 database: str | None = None, source_format: str = "parquet",
+                 database: str | None = None,
                  service: str = "yellow", row_group_bytes: int | None = None):
         self.spark = session.prepare(spark)
         self.tables_dir = tables_dir
-        self.location = location or session.run_dir(spark, "layouts")
-        self.database = database or f"layouts_{uuid.uuid4().hex[:10]}"
-        self.source_format = source_format
+        self.database = database or "trip_layouts"
+        self.location = session.database_dir(spark, self.database, location)
         self.service = service
         self.pickup = PICKUP_COLUMN[service]
         self.row_group_bytes = row_group_bytes
@@ -52,13 +50,11 @@ class TripLayouts:
     def external(self) -> DataFrame:
         """All raw rows of the service as an external view over the source files."""
         path = table_path(self.tables_dir, TRIP_TABLE[self.service])
-        options = {"header": True} if self.source_format == "csv" else {}
-        table_sinks.external_view(self.spark, self.view, path, self.source_format, **options)
+        table_sinks.external_view(self.spark, self.view, path)
         return table_sinks.read_external_view(self.spark, self.view)
 
     def build(self, layouts=LAYOUTS) -> "TripLayouts":
         """Create or replace the requested layouts from the external view."""
-        table_sinks.create_database(self.spark, self.database, self.location)
         source = self.external()
         if "plain" in layouts:
             table_sinks.save_plain_table(source, self.table("plain"))

@@ -3,18 +3,18 @@ marts, run the declared data checks and report model sizes."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe import session
-from tripframe.operators import quality
+from tripframe.operators import models as ops
+from tripframe.operators import quality, staging
 from tripframe.operators.contracts import differences_frame, enforce_contract, schema_differences
 from tripframe.operators.quality import Check
 from tripframe.plans.star import TripModels, trip_models
 from tripframe.schemas import FACT_TRIP_CONTRACT, TRIP_ENRICHED_CONTRACT
-from tripframe.sources.tables import read_payments
+from tripframe.sources.csv_lines import read_trip_lines, refused_files
+from tripframe.sources.tables import read_payments, read_table
 
 # Descriptions the payment dimension may hold.
 ACCEPTED_PAYMENT_DESCRIPTIONS = ("Unknown", "Credit card", "Cash", "No charge", "Dispute",
@@ -132,12 +132,18 @@ def publish_checked(spark: SparkSession, built: dict[str, DataFrame], location:
     return differences_frame(spark, differences)
 
 
+# Where the fact table keeps the trips of a full build; trips added later lie under their file's name.
+BUILT = "build"
+
+
 class Warehouse:
-    """Materialized models of one build.
+    """Materialized models.
 
     Tables are written as managed Parquet tables of a catalog database placed
     under the shared folder, and downstream models read them back, which cuts
-    lineage at every table. Views are session views over their inputs.
+    lineage at every table. Views are session views over their inputs. Every
+    build of a session replaces the tables of the one before unless it names
+    another ``database``.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, location: str | None = None,
@@ -145,15 +151,18 @@ class Warehouse:
         self.spark = session.prepare(spark)
         self.tables_dir = tables_dir
         self.model_options = model_options
-        self.location = location or session.run_dir(spark, "warehouse")
-        self.database = database or f"warehouse_{uuid.uuid4().hex[:10]}"
+        self.database = database or "trip_warehouse"
+        self.location = session.database_dir(spark, self.database, location)
         self.frames: dict[str, DataFrame] = {}
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
         if MODEL_KINDS[name] == "table":
             qualified = f"{self.database}.{name}"
-            df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
-            stored = self.spark.table(qualified)
+            writer = df.write
+            if name == "fact_trip":
+                writer = df.withColumn("added_from", F.lit(BUILT)).write.partitionBy("added_from")
+            writer.mode("overwrite").format("parquet").saveAsTable(qualified)
+            stored = self.spark.table(qualified).drop("added_from")
         else:
             view = f"{self.database}__{name}"
             df.createOrReplaceTempView(view)
@@ -164,9 +173,6 @@ class Warehouse:
     def build(self) -> "Warehouse":
         """Rebuild every model in full, in dependency order."""
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}'")
-        from tripframe.operators import models as ops
-        from tripframe.operators import staging
         source = trip_models(spark, self.tables_dir, **self.model_options)
         green = self._store("stg_green_tripdata", source.stg_green_tripdata)
         yellow = self._store("stg_yellow_tripdata", source.stg_yellow_tripdata)
@@ -176,16 +182,40 @@ class Warehouse:
             from tripframe.operators.reports import dedup_earliest_dropoff
             keyed = dedup_earliest_dropoff(keyed)
         keyed = self._store("int_trips_cleaned", keyed)
-        fact = self._store("fact_trip", ops.fact_trips(keyed))
-        zones = self._store("dim_zone", source.dim_zone)
-        payments = self._store("dim_payment_type", source.dim_payment_type)
-        vendors = self._store("dim_vendor", ops.dim_vendor(keyed))
-        enriched = self._store("mart_trip_enriched",
-                               ops.enrich_trips(fact, zones, payments, vendors))
-        self._store("mart_monthly_zone_revenue", ops.monthly_zone_revenue(enriched))
+        self._store("fact_trip", ops.fact_trips(keyed))
+        self._store("dim_zone", source.dim_zone)
+        self._store("dim_payment_type", source.dim_payment_type)
+        self._refresh_marts()
         self.frames["payment_type_lookup"] = read_payments(spark, self.tables_dir)
         return self
 
+    def _refresh_marts(self) -> None:
+        """Rebuild what depends on the fact: the vendors seen and the reporting views."""
+        fact = self.frames["fact_trip"]
+        vendors = self._store("dim_vendor", ops.dim_vendor(fact))
+        enriched = self._store("mart_trip_enriched", ops.enrich_trips(
+            fact, self.frames["dim_zone"], self.frames["dim_payment_type"], vendors))
+        self._store("mart_monthly_zone_revenue", ops.monthly_zone_revenue(enriched))
+
+    def add_files(self, trips: DataFrame, service: str = "yellow") -> "Warehouse":
+        """Add raw trips of further files to the fact table and refresh the marts.
+
+        Each file's trips become a partition of their own, which appears as a
+        whole or not at all. Files added before are skipped, so files may come
+        in any order and a run may be repeated. The next full build starts from
+        the trip tables again.
+        """
+        session.prepare(self.spark)  # an overwrite replaces only the partitions it writes
+        table, origin = f"{self.database}.fact_trip", ("source_file",)
+        added = [row.added_from for row in self.spark.table(table).select("added_from").distinct().collect()]
+        staged = staging.stage_trips(trips.where(~F.col("source_file").isin(added)), service, origin)
+        fact = ops.fact_trips(ops.key_trips(staging.align_trips(staged, service, origin), origin), enforce=False)
+        (fact.withColumnRenamed("source_file", "added_from").select(self.spark.table(table).columns)
+         .write.insertInto(table, overwrite=True))
+        self.frames["fact_trip"] = self.spark.table(table).drop("added_from")
+        self._refresh_marts()
+        return self
+
     def model_sizes(self) -> DataFrame:
         """One row per model with its kind and row count."""
         rows = [(name, kind, self.frames[name].count()) for name, kind in MODEL_KINDS.items()]
@@ -244,3 +274,15 @@ def warehouse_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_materialization_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's storage kind (table or view) and row count after a build."""
     return Warehouse(spark, tables_dir).build().model_sizes()
+
+
+def warehouse_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the raw files that arrived as text to a built warehouse; return the monthly zone revenue.
+
+    Files that cannot be loaded are listed with the reason under the
+    warehouse's folder, in ``refused_files``.
+    """
+    warehouse = Warehouse(spark, tables_dir).build()
+    lines = read_table(spark, tables_dir, "trip_file_lines")
+    refused_files(lines).write.mode("overwrite").parquet(f"{warehouse.location}/refused_files")
+    return warehouse.add_files(read_trip_lines(lines)).frames["mart_monthly_zone_revenue"]

@@ -160,12 +160,3 @@ TRIP_ENRICHED_CONTRACT = struct(
     "dropoff_service_zone string, payment_type_id bigint, "
     "payment_type_description string, pickup_datetime timestamp, "
     "dropoff_datetime timestamp, trip_duration_minutes bigint, " + _MEASURES_DDL)
-
-MONTHLY_ZONE_REVENUE_SCHEMA = struct(
-    "pickup_zone string, revenue_month date, service_type string, "
-    "revenue_monthly_fare decimal(38,9), revenue_monthly_extra decimal(38,9), "
-    "revenue_monthly_mta_tax decimal(38,9), revenue_monthly_tip_amount decimal(38,9), "
-    "revenue_monthly_tolls_amount decimal(38,9), revenue_monthly_ehail_fee decimal(38,9), "
-    "revenue_monthly_improvement_surcharge decimal(38,9), "
-    "revenue_monthly_total_amount decimal(38,9), total_monthly_trips bigint, "
-    "avg_monthly_passenger_count double, avg_monthly_trip_distance double")

@@ -55,6 +55,17 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tripframe/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def database_dir(spark: SparkSession, database: str, location: str | None = None) -> str:
+    """Create a catalog database unless it exists, and return the folder of its tables.
+
+    A new one goes to ``location`` or a fresh folder under the shared folder;
+    an existing one stays where it is, so its tables are rebuilt in place.
+    """
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{location or run_dir(spark, database)}'")
+    return spark.catalog.getDatabase(database).locationUri
+
+
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     """The SparkContext's checkpoint folder, when the session has a local context."""
     try:

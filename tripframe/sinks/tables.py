@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 from tripframe.functions import pickup_date
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    """A catalog database whose managed tables live under ``location``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-
-
 def external_view(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                   schema=None, **options) -> DataFrame:
     """Register files as a queryable view without copying them.

@@ -35,7 +35,7 @@ def spark():
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripframe-tests-"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripframe-tests-"))
     session.prepare(spark)
     session.ensure_checkpoint_dir(spark)
     yield spark

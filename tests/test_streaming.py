@@ -1,9 +1,12 @@
+from functools import partial
+
 from pyspark.sql import functions as F
 
 from tripframe import session
 from tripframe.schemas import YELLOW_RAW
 from tripframe.streaming.aggregates import update_hourly_zone_counts
 from tripframe.streaming.ingest import ingest_landed_trips
+from tripframe.streaming.spells import update_busy_spells
 
 
 def _trip(vendor, pickup, zone):
@@ -55,6 +58,7 @@ def test_hourly_counts_accumulate_late_rows(spark):
 def test_compacted_snapshot_plus_recent_log_equals_full_log(spark):
     from tripframe.streaming.common import compact_update_log, current_values, latest_values
     root = session.run_dir(spark, "test-compact")
+    by_key = partial(latest_values, keys=["k"])
     # Update-log rows made up for the test: key k, running value v per batch.
     batches = {0: [(1, 10), (2, 5)], 1: [(1, 12)], 2: [(3, 7), (2, 6)]}
     for batch_id, rows in batches.items():
@@ -62,13 +66,13 @@ def test_compacted_snapshot_plus_recent_log_equals_full_log(spark):
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/log"))
         if batch_id == 1:
-            compact_update_log(spark, f"{root}/log", f"{root}/snap", ["k"])
+            compact_update_log(spark, f"{root}/log", f"{root}/snap", by_key)
     full = {(r.k, r.v) for r in latest_values(spark.read.parquet(f"{root}/log"), ["k"]).collect()}
-    mixed = {(r.k, r.v) for r in current_values(spark, f"{root}/log", f"{root}/snap", ["k"]).collect()}
+    mixed = {(r.k, r.v) for r in current_values(spark, f"{root}/log", f"{root}/snap", by_key).collect()}
     assert full == mixed == {(1, 12), (2, 6), (3, 7)}
-    again = compact_update_log(spark, f"{root}/log", f"{root}/snap", ["k"])
+    again = compact_update_log(spark, f"{root}/log", f"{root}/snap", by_key)
     assert {(r.k, r.v) for r in again.collect()} == full
-    unchanged = compact_update_log(spark, f"{root}/log", f"{root}/snap", ["k"])
+    unchanged = compact_update_log(spark, f"{root}/log", f"{root}/snap", by_key)
     assert {(r.k, r.v) for r in unchanged.collect()} == full
 
 
@@ -95,3 +99,24 @@ def test_csv_ingest_reads_by_header_and_rejects_moved_columns(spark):
     import pytest
     with pytest.raises(Exception):
         ingest_landed_trips(spark, *args, fmt="csv")
+
+
+def test_late_pickup_joins_two_busy_spells(spark):
+    import datetime as dt
+    root = session.run_dir(spark, "test-spells")
+    args = (f"{root}/landing/*", f"{root}/log", f"{root}/checkpoint")
+    night = dt.datetime(2019, 1, 15, 23, 50)
+
+    def at(minutes, zone=132):
+        return _trip(1, night + dt.timedelta(minutes=minutes), zone)
+
+    def spells():
+        return sorted((r.PULocationID or 0, int((r.spell_start - night).total_seconds() / 60),
+                       int((r.spell_end - night).total_seconds() / 60), r.trips)
+                      for r in update_busy_spells(spark, *args).collect())
+
+    _land(spark, root, "m1", [at(0), at(0), at(9), at(19), at(27), at(0, None), _trip(1, None, 132)])
+    assert spells() == [(0, 0, 0, 1), (132, 0, 9, 3), (132, 19, 27, 2)]
+    _land(spark, root, "m2", [at(14), at(37)])
+    assert spells() == [(0, 0, 0, 1), (132, 0, 27, 6), (132, 37, 37, 1)]
+    assert spells() == [(0, 0, 0, 1), (132, 0, 27, 6), (132, 37, 37, 1)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tripframe import session
 from tripframe.operators import models, staging
 from tripframe.schemas import RAW_SCHEMA
 from tripframe.streaming.common import (
-    compact_update_log, file_stream, run_available, use_rocksdb_state, write_update_log,
+    compact_update_log, file_stream, latest_values, run_available, use_rocksdb_state, write_update_log,
 )
 
 REVENUE_KEYS = ["pickup_zone", "revenue_month", "service_type"]
@@ -45,7 +47,7 @@ def update_zone_revenue(spark: SparkSession, green_landing: str, yellow_landing:
     writer = (mart.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_update_log(batch, batch_id, log_path)))
     run_available(writer, checkpoint)
-    return compact_update_log(spark, log_path, f"{log_path}_snapshots", REVENUE_KEYS)
+    return compact_update_log(spark, log_path, f"{log_path}_snapshots", partial(latest_values, keys=REVENUE_KEYS))
 
 
 HOURLY_KEYS = ["PULocationID", "window_start"]
@@ -69,4 +71,4 @@ def update_hourly_zone_counts(spark: SparkSession, landing: str, log_path: str,
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_update_log(batch, batch_id, log_path)))
     run_available(writer, checkpoint)
-    return compact_update_log(spark, log_path, f"{log_path}_snapshots", HOURLY_KEYS)
+    return compact_update_log(spark, log_path, f"{log_path}_snapshots", partial(latest_values, keys=HOURLY_KEYS))

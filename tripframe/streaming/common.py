@@ -17,6 +17,8 @@ deleted; retention of old log partitions is left to the storage policy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,15 +36,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                max_files_per_trigger: int = 1, **options) -> DataFrame:
+                max_files_per_trigger: int | None = None, **options) -> DataFrame:
     """A stream over files landing under ``path`` (a folder or glob), oldest first.
 
+    A micro-batch takes all files that wait, unless ``max_files_per_trigger``
+    bounds it.
+
     CSV files must carry a header whose names match the schema in order
     (checked per file, so a file with moved columns fails instead of being
     read into the wrong columns).
     """
-    reader = (spark.readStream.format(fmt).schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    reader = spark.readStream.format(fmt).schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False)
     for key, value in options.items():
@@ -79,20 +85,24 @@ def _last_batch(spark: SparkSession, folder: str, column: str) -> int | None:
 
 
 def current_values(spark: SparkSession, log_path: str, snapshot_root: str,
-                   keys: list[str]) -> DataFrame:
-    """Each key's latest values: newest snapshot plus the log written after it."""
+                   combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The newest snapshot and the log written after it, combined into one table.
+
+    ``combine`` gets rows with their ``batch_id``; for running aggregates it is
+    :func:`latest_values`.
+    """
     upto = _last_batch(spark, snapshot_root, "upto")
     log = spark.read.parquet(log_path)
     if upto is None:
-        return latest_values(log, keys)
+        return combine(log)
     snapshot = (spark.read.parquet(f"{snapshot_root}/upto={upto}")
                 .withColumn("batch_id", F.lit(upto).cast("long")))
     recent = log.where(F.col("batch_id") > upto)
-    return latest_values(snapshot.unionByName(recent.select(*snapshot.columns)), keys)
+    return combine(snapshot.unionByName(recent.select(*snapshot.columns)))
 
 
 def compact_update_log(spark: SparkSession, log_path: str, snapshot_root: str,
-                       keys: list[str]) -> DataFrame:
+                       combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Write the current values as a snapshot covering every batch so far.
 
     Each snapshot goes to a new folder named after the last batch it covers
@@ -105,7 +115,7 @@ def compact_update_log(spark: SparkSession, log_path: str, snapshot_root: str,
     target = f"{snapshot_root}/upto={last}"
     if _last_batch(spark, snapshot_root, "upto") == last:
         return spark.read.parquet(target)
-    current = current_values(spark, log_path, snapshot_root, keys)
+    current = current_values(spark, log_path, snapshot_root, combine)
     current.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

@@ -12,7 +12,7 @@ from tripframe.streaming.common import file_stream, run_available
 
 def ingest_landed_trips(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         service: str = "yellow", fmt: str = "parquet",
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every newly landed file's rows to ``target`` and return the table.
 
     The checkpoint records which files were read and the file sink's log

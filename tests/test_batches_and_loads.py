@@ -92,13 +92,37 @@ def test_run_date_snapshot_path_and_separate_dates(spark, tables):
 def test_resume_skips_published_files(spark, tables):
     landing, raw = read_landing(spark, tables), read_trips(spark, tables, "yellow")
     out = session.run_dir(spark, "resume")
-    first = batches.publish_year_files(spark, landing, raw, "yellow", 2019, out, max_files=3)
+    first = batches.publish_year_files(spark, landing, raw, "yellow", 2019, out, last_month=3)
     second = batches.publish_year_files(spark, landing, raw, "yellow", 2019, out)
     third = batches.publish_year_files(spark, landing, raw, "yellow", 2019, out)
     assert len(first) == 3 and len(second) == 9 and third == []
     assert not set(first) & set(second)
 
 
+def test_stop_right_after_the_commit_redoes_nothing(spark, tables):
+    from tripframe.sinks import files
+    landing, raw = read_landing(spark, tables), read_trips(spark, tables, "yellow")
+    out = session.run_dir(spark, "stopped")
+    done = ["yellow_tripdata_2019-02.csv.gz", "yellow_tripdata_2019-07.csv.gz"]
+    files.write_csv_per_source_file(batches.cleaned_year_rows(raw, done, "yellow", 2019), f"{out}/cleaned")
+    before = set(spark.read.text(f"{out}/cleaned").inputFiles())
+    batches.resume_year_batch_job(spark, tables, out_dir=out)
+    assert before < set(spark.read.text(f"{out}/cleaned").inputFiles())
+    assert len(batches.published_files(spark, out)) == 12
+
+
+def test_job_arguments_reach_the_job(spark, tables):
+    from tripframe import run_job
+    out = session.run_dir(spark, "job-output")
+    run_job.main(["ingest.year_clean_job", tables, f"{out}/year", "--set", "service=green", "--set", "year=2019"])
+    green = spark.read.parquet(f"{out}/year")
+    assert green.count() and "lpep_pickup_datetime" in green.columns
+    run_job.main(["ingest.month_range_scan_job", tables, f"{out}/months",
+                  "--set", "first_month=2019-02", "--set", "last_month=2019-03"])
+    assert {r.source_file for r in spark.read.parquet(f"{out}/months").select("source_file").distinct().collect()} == {
+        "yellow_tripdata_2019-02.csv.gz", "yellow_tripdata_2019-03.csv.gz"}
+
+
 def test_month_range_db_load_modes(spark, tables):
     landing, raw = read_landing(spark, tables), read_trips(spark, tables, "yellow")
     url = loads.in_memory_database_url()
@@ -125,7 +149,7 @@ def test_failed_publish_leaves_nothing_visible_and_rerun_completes(spark, tables
     import os
     landing, raw = read_landing(spark, tables), read_trips(spark, tables, "yellow")
     out = session.run_dir(spark, "publish-failure")
-    first = batches.publish_year_files(spark, landing, raw, "yellow", 2019, out, max_files=2)
+    first = batches.publish_year_files(spark, landing, raw, "yellow", 2019, out, last_month=2)
     before = {r.filename: r.published_rows for r in
               batches.published_row_counts(spark, out, "yellow").collect()}
     # A value that fails only while the pending files are written, as a crash would.

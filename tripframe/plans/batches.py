@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,59 +163,51 @@ def _without_source(schema):
     return T.StructType([f for f in schema.fields if f.name != "source_file"])
 
 
-def yellow_year_csv_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2019 yellow batch: audit per file and monthly CSV exports."""
+def _year_csv_batch_job(spark: SparkSession, tables_dir: str, service: str, year: int) -> DataFrame:
     session.prepare(spark)
-    return year_csv_batch(spark, read_landing(spark, tables_dir),
-                          read_trips(spark, tables_dir, "yellow"), "yellow", 2019,
-                          session.run_dir(spark, "yellow-2019"))
+    return year_csv_batch(spark, read_landing(spark, tables_dir), read_trips(spark, tables_dir, service), service, year,
+                          session.run_dir(spark, f"{service}-{year}"))
 
 
-def green_year_csv_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2019 green batch: audit per file and monthly CSV exports."""
-    session.prepare(spark)
-    return year_csv_batch(spark, read_landing(spark, tables_dir),
-                          read_trips(spark, tables_dir, "green"), "green", 2019,
-                          session.run_dir(spark, "green-2019"))
+def yellow_year_csv_batch_job(spark: SparkSession, tables_dir: str, year: int = 2019) -> DataFrame:
+    """A year's yellow batch: audit per file and monthly CSV exports."""
+    return _year_csv_batch_job(spark, tables_dir, "yellow", year)
+
+
+def green_year_csv_batch_job(spark: SparkSession, tables_dir: str, year: int = 2019) -> DataFrame:
+    """A year's green batch: audit per file and monthly CSV exports."""
+    return _year_csv_batch_job(spark, tables_dir, "green", year)
 
 
 # --- resumable publishing ---------------------------------------------------
 
 def published_files(spark: SparkSession, out_dir: str) -> set[str]:
-    """Files recorded as published in the batch's publish log."""
-    log = f"{out_dir}/_published"
+    """Files whose cleaned CSV has been committed under ``out_dir/cleaned``.
+
+    The committed folders are the record; their names are listed, not read.
+    """
     try:
-        return {r.filename for r in spark.read.parquet(log).select("filename").collect()}
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+        listing = spark.read.format("binaryFile").load(f"{out_dir}/cleaned")
+        return {row.source_file for row in listing.select("source_file").distinct().collect()}
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
             return set()
         raise
 
 
 def publish_year_files(spark: SparkSession, landing: DataFrame, raw: DataFrame, service: str,
-                       year: int, out_dir: str, max_files: int | None = None) -> list[str]:
-    """Publish the cleaned gzip CSV of every file not yet published.
-
-    Files already in the publish log are skipped. ``max_files`` bounds how
-    many files one run publishes. Each run writes its files in one job with
-    dynamic partition overwrite: a file's folder appears only when the job
-    commits, and a file redone after a crash replaces its own folder, so no
-    file is ever published twice or in part. The log entry is appended after
-    the commit.
+                       year: int, out_dir: str, last_month: int = 12) -> list[str]:
+    """Publish the cleaned gzip CSV of every file up to ``last_month`` not yet published.
+
+    Only the files left to do are audited and written. A file's folder appears
+    when its job commits and is itself the record of publication, so a run
+    that stops at any point leaves no file to be published twice or in part.
     """
-    files = check_year_files(spark, landing, service, year)
-    audit = {a[1]: a for a in year_audit(raw, files, service, year)}
-    pending = [f for f in files if f not in published_files(spark, out_dir)]
-    if max_files is not None:
-        pending = pending[:max_files]
-    if not pending:
-        return []
-    cleaned = cleaned_year_rows(raw, pending, service, year)
-    file_sinks.write_csv_per_source_file(cleaned, f"{out_dir}/cleaned")
-    log_rows = [(name, audit[name][3]) for name in pending]
-    (spark.createDataFrame(log_rows, "filename string, rows long")
-     .withColumn("published_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(f"{out_dir}/_published"))
+    done = published_files(spark, out_dir)
+    pending = [name for name in check_year_files(spark, landing, service, year)[:last_month] if name not in done]
+    if pending:
+        year_audit(raw, pending, service, year)
+        file_sinks.write_csv_per_source_file(cleaned_year_rows(raw, pending, service, year), f"{out_dir}/cleaned")
     return pending
 
 
@@ -225,17 +218,16 @@ def published_row_counts(spark: SparkSession, out_dir: str, service: str) -> Dat
         F.count(F.lit(1)).alias("published_rows"))
 
 
-def resume_year_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the 2019 yellow files, stop after five, then rerun to finish.
+def resume_year_batch_job(spark: SparkSession, tables_dir: str, service: str = "yellow", year: int = 2019,
+                          out_dir: str | None = None) -> DataFrame:
+    """Publish a year's files, going on where an earlier run into ``out_dir`` stopped.
 
-    The result counts each file's published rows after the rerun.
+    The result counts each file's published rows.
     """
     session.prepare(spark)
-    landing, raw = read_landing(spark, tables_dir), read_trips(spark, tables_dir, "yellow")
-    out_dir = session.run_dir(spark, "resume-yellow-2019")
-    publish_year_files(spark, landing, raw, "yellow", 2019, out_dir, max_files=5)
-    publish_year_files(spark, landing, raw, "yellow", 2019, out_dir)
-    return published_row_counts(spark, out_dir, "yellow")
+    out_dir = out_dir or session.run_dir(spark, f"resume-{service}-{year}")
+    publish_year_files(spark, read_landing(spark, tables_dir), read_trips(spark, tables_dir, service), service, year, out_dir)
+    return published_row_counts(spark, out_dir, service)
 
 
 # --- sinks over the standard cleans -------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripframe import session
 from tripframe.operators import cleaning
+from tripframe.schemas import PICKUP_COLUMN
 from tripframe.sources import csv_lines
 from tripframe.sources import landing as landing_source
 from tripframe.sources.tables import read_landing, read_payments, read_table, read_trips, read_zones
@@ -17,11 +18,13 @@ def landing_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_source.landing_manifest(spark, read_landing(spark, tables_dir))
 
 
-def month_range_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw yellow rows of the files from 2019-11 to 2020-02."""
+def month_range_scan_job(spark: SparkSession, tables_dir: str, service: str = "yellow",
+                         first_month: str = "2019-11", last_month: str = "2020-02") -> DataFrame:
+    """Raw rows of a service's files between two months (``YYYY-MM``), both included."""
     session.prepare(spark)
+    first, last = (tuple(map(int, month.split("-"))) for month in (first_month, last_month))
     return landing_source.month_range_scan(
-        spark, read_landing(spark, tables_dir), read_trips(spark, tables_dir, "yellow"), "yellow")
+        spark, read_landing(spark, tables_dir), read_trips(spark, tables_dir, service), service, first, last)
 
 
 def lineage_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,10 +39,10 @@ def january_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_month(read_trips(spark, tables_dir, "yellow"))
 
 
-def year_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yellow trips of 2019 with a positive passenger count."""
+def year_clean_job(spark: SparkSession, tables_dir: str, service: str = "yellow", year: int = 2019) -> DataFrame:
+    """A service's trips of one year with a positive passenger count."""
     session.prepare(spark)
-    return cleaning.clean_year(read_trips(spark, tables_dir, "yellow"), 2019)
+    return cleaning.clean_year(read_trips(spark, tables_dir, service), year, PICKUP_COLUMN[service])
 
 
 def cleaning_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

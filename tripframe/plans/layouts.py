@@ -214,8 +214,14 @@ def table_layout_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layout_range_queries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three range questions answered on each layout."""
-    return layout_answers(TripLayouts(spark, tables_dir).build())
+    """The three range questions answered on each layout.
+
+    What each question reads (partitions, files and bytes) is recorded under
+    the tables' folder, in ``range_question_reads``.
+    """
+    layouts = TripLayouts(spark, tables_dir).build()
+    scan_footprint(layouts).write.mode("overwrite").parquet(f"{layouts.location}/range_question_reads")
+    return layout_answers(layouts)
 
 
 def partition_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

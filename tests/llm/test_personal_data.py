@@ -44,3 +44,15 @@ def test_account_numbers_need_their_checksum_and_context_raises_the_score(spark)
     ibans = [s for s in got[11]["spans"] if s["kind"] == "iban"]
     assert [(s["start"], s["end"]) for s in ibans] == [(5, 32)]
     assert ibans[0]["score"] > 0.8
+
+
+def test_account_numbers_are_found_whatever_follows(spark):
+    # Example numbers of the public registry; the words around them are made up.
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"]
+    after = ["", " Please pay", " BIC COBADEFF", " 2024", " A", ", B", " DE89370400440532013000"]
+    texts = [f"{before}{number}{rest}" for number in numbers for rest in after for before in ("", "Pay ", "AT12 ")]
+    texts += ["DE89370400440532013001 Please", "DE893704004405320130001", "xDE89370400440532013000"]
+    got = by_id(find_spans(documents(spark, texts)))
+    for i, text in enumerate(texts):
+        want = [(m.start(), m.end()) for n in numbers for m in re.finditer(rf"(?<!\w){n}(?!\w)", text)]
+        assert [(s["start"], s["end"]) for s in got[i]["spans"] if s["kind"] == "iban"] == sorted(want), text

@@ -7,13 +7,25 @@ from pyspark.sql import functions as F
 
 # A pattern may only start where no longer match could, and never gives back
 # what it took: this changes no match and keeps the search linear in long runs.
+# Account numbers have a fixed length per country, so what follows one is never
+# taken for a part of it. Only their first four characters are consumed: a
+# failing match cannot hide a valid number that starts within it.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT_HEAD = 4
+_ACCOUNT = "|".join(rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - _ACCOUNT_HEAD}}}" for n, codes in _ACCOUNT_LENGTHS.items())
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_ACCOUNT})(?![A-Za-z0-9])).{{{_ACCOUNT_HEAD}}}",
 }
 KINDS = list(PATTERNS)
 # What a text must contain for a pattern to match at all.
@@ -55,8 +67,9 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _located(pieces: Column, values: Column) -> Column:
-    """Starts and ends of matches from the text between them, in code points."""
+def _located(pieces: Column, values: Column, consumed: int | None = None) -> Column:
+    """Starts and ends of matches from the text between them, in code points.
+    ``consumed`` is what a match takes from the text if that is not all of its value."""
     pairs = F.zip_with(pieces, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
     nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)").alias("found"))
 
@@ -65,7 +78,7 @@ def _located(pieces: Column, values: Column) -> Column:
         end = start + F.length(pair["value"])
         match = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.when(pair["value"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found")))
+            F.struct((end if consumed is None else start + consumed).alias("at"), F.concat(state["found"], F.array(match)).alias("found")))
 
     return F.aggregate(pairs, nothing, step, lambda state: state["found"])
 
@@ -88,13 +101,13 @@ def find_spans(docs: DataFrame, min_score: float = 0.5, id_col: str = "doc_id",
     none = F.expr("cast(array() as array<string>)")
 
     def proposed(kind: str) -> Column:
-        values = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0))
+        values = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(int(kind == "iban")))
         return F.when(F.contains("text", F.lit(_HINTS[kind])), values).otherwise(none) if kind in _HINTS else values
 
     rows = rows.select(id_col, "text", *[proposed(kind).alias(kind) for kind in KINDS])
 
     def spans(kind: str) -> Column:
-        found = _located(F.split("text", PATTERNS[kind], -1), F.col(kind))
+        found = _located(F.split("text", PATTERNS[kind], -1), F.col(kind), _ACCOUNT_HEAD if kind == "iban" else None)
 
         def span(match: Column) -> Column:
             before = F.greatest(match["start"] - _NEAR, F.lit(0))

@@ -23,3 +23,13 @@ def test_whole_short_items_leak_and_empty_tables_do_not(spark):
     item = filler(9, 9)
     assert set(leaks(spark, ["x " + item, filler(8, 90)], [item])) == {(0, 0)}
     assert not leaks(spark, [], [item]) and not leaks(spark, [item], [])
+
+
+def test_copies_of_items_with_few_plain_words_leak_as_written_only(spark):
+    items = ["WHICH OF THESE CITIES LIES ON THE RIVER SPREE IN GERMANY", "3 4 7 11 18 29 47 76 123 199", "What is 17 times 23",
+             "Anna Ben Carla David Emma Felix Greta Hugo", "Name it"]
+    texts = [f"{filler(i, 20)} {item} {filler(i + 50, 20)}" for i, item in enumerate(items)]
+    texts += [items[1].replace("7", "8"), "What is 17 times 24", "Anna Ben Carla David Emma Felix Greta Ida", "it Name"]
+    got = leaks(spark, texts, items)
+    assert set(got) == {(i, i) for i in range(5)}
+    assert all(row["first_word"] == 20 and row["n_changed"] == 0 for row in got.values())

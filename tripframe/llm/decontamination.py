@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,23 +31,48 @@ def template(tokens: Column) -> Column:
     return F.transform(tokens, typed)
 
 
-def _windows(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every window of a text's template: its place and hash, beside the whole text.
+def _spread(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """A row per word of a text, with its place, beside the whole text and its template.
 
     The outer explode keeps Spark from splitting each text a second time to
     filter out empty ones.
     """
-    spread = (table.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
-              .select("id", "words", template(F.col("words")).alias("form"))
-              .select("id", "words", "form", F.posexplode_outer("form").alias("at", "first")))
-    rest = [F.get("form", F.col("at") + i) for i in range(1, WINDOW)]
-    return (spread.where(F.col("at") <= F.size("words") - WINDOW)
-            .select("id", "at", F.xxhash64("first", *rest).alias("hash"), "words", "form"))
+    return (table.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+            .select("id", "words", template(F.col("words")).alias("form"))
+            .select("id", "words", "form", F.posexplode_outer("form").alias("at", "first")))
+
 
+def _windows(table: DataFrame, id_col: str, text_col: str, min_literals: int) -> DataFrame:
+    """Every window of a text: its place, length and hash, beside the whole text.
 
-def _cut_out(windows: DataFrame) -> DataFrame:
+    The hash is of the window's template if that holds ``min_literals`` plain
+    words, which sort after all placeholders, and else of its actual words.
+    """
+    form = [F.col("first"), *[F.get("form", F.col("at") + i) for i in range(1, WINDOW)]]
+    literals = reduce(add, [(token >= "a").cast("int") for token in form])
+    actual = [F.get("words", F.col("at") + i) for i in range(WINDOW)]
+    return (_spread(table, id_col, text_col).where(F.col("at") <= F.size("words") - WINDOW)
+            .select("id", "at", F.lit(WINDOW).alias("length"),
+                    F.when(literals >= min_literals, F.xxhash64(*form)).otherwise(F.xxhash64(*actual)).alias("hash"),
+                    "words", "form"))
+
+
+def _short_windows(table: DataFrame, id_col: str, text_col: str, lengths: list[int]) -> DataFrame:
+    """Every run of words of one of the given lengths, with the hash of its actual words."""
+    runs = _spread(table, id_col, text_col).withColumn("length", F.explode(F.array(*[F.lit(n) for n in lengths])))
+    return (runs.where(F.col("at") <= F.size("words") - F.col("length"))
+            .select("id", "at", "length", F.xxhash64(F.slice("words", F.col("at") + 1, F.col("length"))).alias("hash"),
+                    "words", "form"))
+
+
+def _cut_out(windows: DataFrame, min_literals: int) -> DataFrame:
+    """Take the windows out of their texts. ``tokens`` is what must agree: the
+    template, or the actual words of a window that is ``verbatim``."""
     part = F.col("at") + 1
-    return windows.withColumns({"words": F.slice("words", part, WINDOW), "form": F.slice("form", part, WINDOW)})
+    literals = F.size(F.filter("form", lambda token: token >= "a"))
+    return (windows.withColumns({"words": F.slice("words", part, F.col("length")), "form": F.slice("form", part, F.col("length"))})
+            .withColumn("verbatim", (F.col("length") < WINDOW) | (literals < min_literals))
+            .withColumn("tokens", F.when(F.col("verbatim"), F.col("words")).otherwise(F.col("form"))))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_windows: int = 6, min_literals: int = 4,
@@ -53,38 +81,54 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_windows: int = 6, min_
 
     All windows of eight words of both sides are joined by the hash of their
     templates. Windows with fewer than ``min_literals`` plain words say too
-    little and are not looked up. Within one alignment of a document and an
-    item, each number, name or unit must stand for one and the same value
-    throughout; otherwise the alignment is dropped. ``min_windows`` windows
-    (13 words in a row), or all of a shorter item, make a leak.
+    little for that; they, and whole items of fewer than eight words, are
+    joined by the hash of their actual words, so they are found as written
+    only. Within one alignment of a document and an item, each number, name or
+    unit must stand for one and the same value throughout, and different ones
+    may stand for different values; otherwise the alignment is dropped.
+    ``min_windows`` windows (13 words in a row), or all of a shorter item,
+    make a leak; so do all windows of an item that allow for changed values.
 
     Returns one row per document and leaked item: both ids, ``first_word``
-    (of the best alignment), ``n_windows`` and ``n_changed`` slots. Items with
-    fewer than eight words, null texts and empty tables give no row; repeated
-    rows of either table are found alike. Only the hashes of the benchmark are
-    broadcast, and only up to two million.
+    (of the best alignment), ``n_windows`` and ``n_changed`` slots. Texts
+    without words and empty tables give no row; repeated rows of either table
+    are found alike. Only the hashes of the benchmark are broadcast, and only
+    up to two million.
     """
-    items = _cut_out(_windows(benchmark, item_col, "text"))
-    literal = F.size(F.filter("form", lambda token: ~token.isin(_PLACEHOLDERS)))
-    items = cut(items.where(literal >= min_literals).select(
-        F.col("id").alias("item"), F.col("at").alias("item_at"), "hash",
-        F.col("words").alias("item_words"), F.col("form").alias("item_form")).distinct())
-    sizes = items.groupBy("item").agg(F.countDistinct("item_at").alias("size"))
+    whole = (benchmark.select(F.col(item_col).alias("id"), words(F.col("text")).alias("words"))
+             .where(F.size("words").between(1, WINDOW - 1))
+             .select("id", F.lit(0).alias("at"), F.size("words").alias("length"), F.xxhash64("words").alias("hash"),
+                     "words", template(F.col("words")).alias("form")))
+    items = _cut_out(_windows(benchmark, item_col, "text", min_literals).unionByName(whole), min_literals)
+    items = cut(items.select(F.col("id").alias("item"), F.col("at").alias("item_at"), "hash", "verbatim",
+                             F.col("words").alias("item_words"), F.col("tokens").alias("item_tokens")).distinct())
+    sizes = items.groupBy("item").agg(
+        F.countDistinct("item_at").alias("size"), F.countDistinct(F.when(~F.col("verbatim"), F.col("item_at"))).alias("free_size"))
     wanted = small_enough(items.select("hash").distinct(), 2_000_000)
+    found = _windows(docs, id_col, text_col, min_literals).join(wanted, "hash")
+    length = F.size("item_words").alias("length")
+    lengths = [row["length"] for row in items.select(length).where(F.col("length") < WINDOW).distinct().collect()]
+    if lengths:
+        found = found.unionByName(_short_windows(docs, id_col, text_col, lengths).join(wanted, "hash"))
     # Compared token by token: from a plain equality Spark would derive a filter
     # on all windows of the corpus and take every one out of its text for it.
-    same = F.forall(F.arrays_zip("form", "item_form"), lambda pair: pair["form"] == pair["item_form"])
-    hits = _cut_out(_windows(docs, id_col, text_col).join(wanted, "hash")).join(items, "hash").where(same)
+    same = F.forall(F.arrays_zip("tokens", "item_tokens"), lambda pair: pair["tokens"] == pair["item_tokens"])
+    hits = _cut_out(found, min_literals).drop("verbatim").join(items, "hash").where(same)
     slots = F.transform(
         F.filter(F.arrays_zip("form", "item_words", "words"), lambda x: x["form"].isin(_PLACEHOLDERS)),
         lambda x: F.struct(x["item_words"].alias("was"), x["words"].alias("now")))
     aligned = (hits.groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("first_word"))
-               .agg(F.countDistinct("item_at").alias("n_windows"),
-                    F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots")))
+               .agg(F.size(F.collect_set("item_at")).cast("long").alias("n_windows"),
+                    F.size(F.collect_set(F.when(~F.col("verbatim"), F.col("item_at")))).alias("n_free"),
+                    F.array_distinct(F.flatten(F.collect_set(F.when(~F.col("verbatim"), slots)))).alias("slots")))
+
+    def enough(found: str, of: str) -> Column:
+        return F.col(found) >= F.least(F.lit(min_windows), F.col(of))
+
     consistent = ((F.size(F.array_distinct("slots.was")) == F.size("slots"))
                   & (F.size(F.array_distinct("slots.now")) == F.size("slots")))
     best = (aligned.where(consistent).join(sizes, "item")
-            .where(F.col("n_windows") >= F.least(F.lit(min_windows), F.col("size")))
+            .where(enough("n_windows", "size") | (F.col("free_size") > 0) & enough("n_free", "free_size"))
             .withColumn("n_changed", F.size(F.filter("slots", lambda slot: slot["was"] != slot["now"])))
             .groupBy("id", "item").agg(F.max(F.struct("n_windows", -F.col("n_changed"), -F.col("first_word"))).alias("best")))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.col3")).alias("first_word"),

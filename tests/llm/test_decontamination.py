@@ -33,3 +33,10 @@ def test_copies_of_items_with_few_plain_words_leak_as_written_only(spark):
     got = leaks(spark, texts, items)
     assert set(got) == {(i, i) for i in range(5)}
     assert all(row["first_word"] == 20 and row["n_changed"] == 0 for row in got.values())
+
+
+def test_different_values_may_become_the_same(spark):
+    item = "a farmer has 3 apples and buys 5 more at the market before going home to bake a pie"
+    changed = item.replace("3", "4").replace("5", "4")
+    got = leaks(spark, [changed, filler(1, 30)], [item])
+    assert set(got) == {(0, 0)} and got[0, 0]["n_changed"] == 2

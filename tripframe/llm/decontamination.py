@@ -125,8 +125,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_windows: int = 6, min_
     def enough(found: str, of: str) -> Column:
         return F.col(found) >= F.least(F.lit(min_windows), F.col(of))
 
-    consistent = ((F.size(F.array_distinct("slots.was")) == F.size("slots"))
-                  & (F.size(F.array_distinct("slots.now")) == F.size("slots")))
+    consistent = F.size(F.array_distinct("slots.was")) == F.size("slots")
     best = (aligned.where(consistent).join(sizes, "item")
             .where(enough("n_windows", "size") | (F.col("free_size") > 0) & enough("n_free", "free_size"))
             .withColumn("n_changed", F.size(F.filter("slots", lambda slot: slot["was"] != slot["now"])))

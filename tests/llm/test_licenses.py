@@ -1,7 +1,7 @@
 import re
 
 from tests.llm.samples import by_id, documents, filler
-from tripframe.llm.licenses import PHRASES, license_spans
+from tripframe.llm.licenses import PHRASES, WORDINGS, license_spans
 
 TEXTS = [
     "Released under the MIT License.", "under the mit license under the mit license", "Apache License, Version 2.0; CC BY-NC 4.0",
@@ -31,3 +31,25 @@ def test_wordings_with_a_word_too_many_are_found(spark):
     assert labels[8] == {"gpl-3"} and labels[9] == {"mit"} and labels[7] == {"mit"}
     assert not any(labels[i] for i in (3, 4, 5, 10))
     assert license_spans(documents(spark, [])).count() == 0
+
+
+def test_one_changed_missing_or_added_word_counts_for_every_wording(spark):
+    texts, want = [], []
+    for label, wording in WORDINGS:
+        parts = wording.split()
+        free = [i for i, part in enumerate(parts) if part != part.upper()]
+        edits = [parts[:i] + ["zzz"] + parts[i:] for i in range(1, len(parts))]
+        edits += [parts[:i] + new + parts[i + 1:] for i in free for new in ([], ["zzz"])]
+        texts += [f"{filler(1, 5)} {' '.join(edit)} {filler(2, 5)}" for edit in edits]
+        want += [label] * len(edits)
+    found = by_id(license_spans(documents(spark, texts)))
+    wrong = [(text, found[i]["spans"]) for i, text in enumerate(texts) if {s["label"] for s in found[i]["spans"]} != {want[i]}]
+    assert not wrong
+
+
+def test_names_of_other_licences_do_not_count(spark):
+    texts = ["GNU General Public License, either version 3", "GNU Lesser General Public License version 3", "CC BY-NC-SA",
+             "GNU General Public License version 4", "cc by sa cc by sa", "the mit professor", "GNU Affero General Public License version 3"]
+    found = by_id(license_spans(documents(spark, texts)))
+    assert [[s["label"] for s in found[i]["spans"]] for i in range(len(texts))] == [
+        ["gpl-3"], ["lgpl"], ["cc-by-nc"], [], ["cc-by-sa"] * 2, [], ["agpl"]]

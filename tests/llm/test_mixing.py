@@ -29,3 +29,19 @@ def test_all_rows_get_one_position(spark, weights):
     assert [r["position"] for r in rows] == list(range(202)) and {r["doc_id"] for r in rows} == set(range(202))
     assert [r["slot"] for r in rows] == sorted(r["slot"] for r in rows)
     assert mix(docs.where("false"), weights).count() == 0
+
+
+@pytest.mark.parametrize("weights", [[0.1234, 0.8766], [0.2] + [0.8 / 5000] * 5000, [1 / 3, 0.5, 1 / 6]])
+def test_sources_keep_to_the_given_weights_however_long_or_many(weights):
+    n, done = 20_000, [0] * len(weights)
+    slots = block_slots(whole_weights(weights, 1 << 40), [int(n * w) for w in weights])
+    for source, _, slot in slots[:n - 2 * len(weights)]:
+        done[source] += 1
+        assert abs(done[0] - (slot + 1) * weights[0]) < 1.001
+    assert len(slots) == sum(int(n * w) for w in weights)
+
+
+def test_rows_follow_an_uneven_weight(spark):
+    docs = spark.range(60_000).selectExpr("id as doc_id", "if(id < 8000, 'a', 'b') as source")
+    rows = mix(docs, {"a": 0.1234, "b": 0.8766}, block_rows=1).where("source = 'a'").orderBy("position").collect()
+    assert all(abs(i - r["position"] * 0.1234) < 1.001 for i, r in enumerate(rows[:7000]))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.llm.lineage import with_rank
-from tripframe.llm.words import short_table
+from tripframe.llm.words import short_table, small_enough
 
 
 def whole_weights(weights: list[float], period: int) -> list[int]:
@@ -21,38 +21,44 @@ def whole_weights(weights: list[float], period: int) -> list[int]:
     return blocks
 
 
-def block_slots(blocks: list[int]) -> list[tuple[int, int, int]]:
-    """(source, nth block, slot) of one period, earliest deadline first.
+def block_slots(blocks: list[int], sizes: list[int] | None = None) -> list[tuple[int, int, int]]:
+    """(source, nth block, slot) of ``sizes`` blocks of each source, or of one period, earliest deadline first.
 
     Block ``i`` of a source with ``n`` of the period's ``q`` slots is released
     at slot ``i*q/n`` and due by slot ``(i+1)*q/n``. One block runs per slot.
-    All deadlines hold, so after any number of slots every source is less than
-    one block off its share.
+    All deadlines hold, so after any number of slots every source that has not
+    run out is less than one block off its share. Slots in which nothing is
+    left to run are passed over.
     """
-    q = sum(blocks)
-    waiting = sorted((i * q // n, -(-(i + 1) * q // n), s, i) for s, n in enumerate(blocks) for i in range(n))
+    q, sizes = sum(blocks), sizes or blocks
+    waiting = [(0, s, 0) for s, size in enumerate(sizes) if size]
     due: list[tuple[int, int, int]] = []
-    slots, at = [], 0
-    for now in range(q):
-        while at < q and waiting[at][0] <= now:
-            heapq.heappush(due, waiting[at][1:])
-            at += 1
+    slots, now = [], 0
+    while waiting or due:
+        if not due:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            _, source, nth = heapq.heappop(waiting)
+            heapq.heappush(due, (-(-(nth + 1) * q // blocks[source]), source, nth))
+            if nth + 1 < sizes[source]:
+                heapq.heappush(waiting, ((nth + 1) * q // blocks[source], source, nth + 1))
         _, source, nth = heapq.heappop(due)
         slots.append((source, nth, now))
+        now += 1
     return slots
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, temper: float = 0.7, block_rows: int = 16,
-        period: int = 1000, seed: int = 0, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+        period: int = 1 << 40, seed: int = 0, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """Order all documents so that sources alternate by their target weights.
 
     Without ``weights`` a source's weight is its number of rows to the power
-    ``temper``, which raises small sources. Weights are rounded to whole blocks
-    of a period; a source missing from ``weights`` gets one block per period.
-    The schedule of one period is worked out once and repeats, so its size is
-    bounded by ``period`` and the number of sources. A source that has run out
+    ``temper``, which raises small sources. Weights are exact to one part in
+    ``period``; a source missing from ``weights`` gets that one part, so it
+    comes when the others have run out or nearly so. A source that has run out
     leaves its slots to the others, which keep their proportions; no document
-    is dropped or repeated.
+    is dropped or repeated. The schedule has a row per block and is worked out
+    on the driver.
 
     Returns one row per input row: the id, ``source``, ``block`` (of the source),
     ``slot`` and ``position`` from 0 in the mix. Within a source the order is a
@@ -67,19 +73,14 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, temper: float
         wanted = [max(float(weights.get(name, 0.0)), 0.0) for name in names]
         wanted = wanted if sum(wanted) else [1.0] * len(names)
     blocks = whole_weights(wanted, period) if names else []
-    schedule = F.broadcast(short_table(
-        docs.sparkSession, [(names[s], blocks[s], nth, slot) for s, nth, slot in block_slots(blocks)],
-        "name string, share int, nth int, first_slot int"))
+    slots = block_slots(blocks, [-(-sizes[name] // block_rows) for name in names])
+    schedule = small_enough(short_table(
+        docs.sparkSession, [(names[s], nth, slot) for s, nth, slot in slots], "name string, nth long, slot long"), 2_000_000)
 
     shuffled = [F.xxhash64(F.lit(seed), "id"), F.col("id")]
     placed = (with_rank(rows, F.col("source"), shuffled, "place")
               .withColumn("block", F.floor(F.col("place") / block_rows)))
-    shares = F.broadcast(schedule.select(F.col("name").alias("owner"), "share").distinct())
-    turned = (placed.join(shares, F.col("source").eqNullSafe(F.col("owner")))
-              .withColumns({"turn": F.floor(F.col("block") / F.col("share")), "of_turn": F.col("block") % F.col("share")})
-              .drop("share", "owner"))
-    slotted = (turned.join(schedule, F.col("source").eqNullSafe(F.col("name")) & (F.col("of_turn") == F.col("nth")))
-               .withColumn("slot", F.col("turn") * sum(blocks) + F.col("first_slot")))
+    slotted = placed.join(schedule, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("nth")))
     ordered = with_rank(slotted.select("id", "source", "block", "slot", "place"), F.lit(0),
                         [F.col("slot"), F.col("place"), F.col("id")], "position")
     return ordered.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", "slot", "position")

@@ -16,8 +16,6 @@ from tripframe.llm import decontamination, mixing, quality, sharding, simhash
 from tripframe.llm.labelled import labelled_texts
 from tripframe.sources.tables import read_table
 
-SHARED_LINE_CHARS = 100
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that importance resampling towards good texts rejects."""
@@ -51,14 +49,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def shard_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Deal the documents into 16 even shards, in the order in which they lie in their files.
 
-    Documents that share a long line are linked. Columns named ``shard`` or
+    Documents that share a passage of 30 words are linked. Columns named ``shard`` or
     ``slot`` are replaced.
     """
     placed = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"),
                          F.col("_metadata.row_index").alias("row")) if docs.inputFiles() else docs.select(
         "doc_id", "text", F.lit("").alias("file"), F.lit(0).alias("row"))
-    lines = placed.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    links = lines.where(F.length("line") >= SHARED_LINE_CHARS).select("doc_id", F.xxhash64("line").alias("key"))
+    links = sharding.passage_links(placed)
     shards = sharding.balanced_shards(placed, links, shards=16, order=["file", "row"])
     return docs.drop("shard", "slot").join(shards, "doc_id")
 

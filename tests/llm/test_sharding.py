@@ -1,7 +1,7 @@
 from collections import Counter
 
-from tests.llm.samples import documents
-from tripframe.llm.sharding import balanced_shards
+from tests.llm.samples import documents, filler
+from tripframe.llm.sharding import balanced_shards, passage_links
 
 
 def deal(spark, keys, shards, **options):
@@ -40,3 +40,12 @@ def test_slots_follow_a_given_order_and_odd_tables_work(spark):
     assert Counter(r["shard"] for r in rows) == {0: 2, 1: 2}
     assert deal(spark, [], 4) == []
     assert len(deal(spark, [[1]], 4)) == 1
+
+
+def test_a_shared_passage_links_wherever_its_lines_break(spark):
+    passage = filler(1, 30).split()
+    texts = [f"{filler(2, 40)} {' '.join(passage)} {filler(3, 9)}", f"{filler(4, 7)}\n" + "\n".join(passage), filler(5, 90), None, ""]
+    keys = {}
+    for row in passage_links(documents(spark, texts)).collect():
+        keys.setdefault(row["doc_id"], set()).add(row["key"])
+    assert set(keys) == {0, 1, 2} and keys[0] & keys[1] and not keys[2] & (keys[0] | keys[1])

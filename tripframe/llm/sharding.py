@@ -4,12 +4,50 @@ from __future__ import annotations
 
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.llm.lineage import cut, with_rank
+from tripframe.llm.tokens import mix, word_hashes
 
 _PARTS = 1 << 20
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def passage_links(docs: DataFrame, shared_words: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Links (id, ``key``) between documents that share ``shared_words`` words in a row.
+
+    Keys are hashes of windows of about half that many words. Of as many
+    windows in a row as such a passage holds, the one with the smallest hash is
+    taken, so a passage gives the same key wherever it stands and however its
+    lines break. Texts shorter than a passage give a key only if they fill a window.
+    """
+    window = (shared_words + 1) // 2
+    choice = shared_words - window + 1
+
+    @F.pandas_udf("array<long>")
+    def keys(texts: pd.Series) -> pd.Series:
+        return pd.Series([_chosen(text, window, choice) for text in texts], dtype=object)
+
+    return docs.select(id_col, F.explode(keys(text_col)).alias("key"))
+
+
+def _chosen(text: str | None, window: int, choice: int) -> np.ndarray:
+    """Hashes of the windows of words that are the smallest of ``choice`` in a row."""
+    words = np.concatenate([np.empty(0, np.uint64), *[hashes for hashes, _ in word_hashes(text)]])
+    n = len(words) - window + 1
+    if n < 1:
+        return np.empty(0, np.int64)
+    sums = np.zeros(n, np.uint64)
+    for at in range(window):
+        sums = sums * _BASE + words[at:at + n]
+    hashes = mix(sums)
+    least = hashes[:max(n - choice + 1, 1)].copy()
+    for at in range(1, min(choice, n)):
+        np.minimum(least, hashes[at:at + len(least)], out=least)
+    return np.unique(least).view(np.int64)
 
 
 def _pick(values: list, index: Column) -> Column:

@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 from tripframe import session
 from tripframe.llm import decontamination, mixing, quality, sharding, simhash
 from tripframe.llm.labelled import labelled_texts
+from tripframe.llm.lineage import cut
 from tripframe.sources.tables import read_table
 
 
+
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with ``_row``, their file and place in it, as ids may be
+    missing or repeated. Documents that are in no file are written down first."""
+    if docs.inputFiles():
+        return docs.withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index"))
+    return cut(docs.withColumn("_row", F.struct(F.lit("").alias("file_path"), F.monotonically_increasing_id().alias("row_index"))))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that importance resampling towards good texts rejects."""
     good = read_table(spark, tables_dir, "labels").where("quality = 1")
@@ -41,8 +51,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     The written files hold the order: by file name, then by row.
     """
-    places = mixing.mix(docs).select("doc_id", F.col("position").alias("_position"))
-    return (docs.join(places, "doc_id").repartitionByRange("_position").sortWithinPartitions("_position")
+    keyed = _with_row_key(docs)
+    places = mixing.mix(keyed, id_col="_row").select("_row", F.col("position").alias("_position"))
+    return (keyed.join(places, "_row").repartitionByRange("_position").sortWithinPartitions("_position")
             .select(docs.columns))
 
 
@@ -52,12 +63,10 @@ def shard_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     Documents that share a passage of 30 words are linked. Columns named ``shard`` or
     ``slot`` are replaced.
     """
-    placed = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"),
-                         F.col("_metadata.row_index").alias("row")) if docs.inputFiles() else docs.select(
-        "doc_id", "text", F.lit("").alias("file"), F.lit(0).alias("row"))
-    links = sharding.passage_links(placed)
-    shards = sharding.balanced_shards(placed, links, shards=16, order=["file", "row"])
-    return docs.drop("shard", "slot").join(shards, "doc_id")
+    keyed = _with_row_key(docs)
+    links = sharding.passage_links(keyed, id_col="_row")
+    shards = sharding.balanced_shards(keyed, links, shards=16, id_col="_row")
+    return keyed.drop("shard", "slot").join(shards, "_row").drop("_row")
 
 
 STAGES = [

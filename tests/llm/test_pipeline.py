@@ -2,8 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.samples import documents, filler
+from tripframe.llm import jobs
 
 
 def test_stages_keep_clean_documents_and_shard_them_evenly(spark, tmp_path):
@@ -31,3 +34,15 @@ def test_stages_run_on_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_missing_and_repeated_ids_keep_every_row(spark, tmp_path):
+    texts = [filler(i, 40) for i in range(60)]
+    docs = documents(spark, texts).withColumn("doc_id", F.expr("case when doc_id < 10 then null when doc_id < 20 then 7 else doc_id end"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for table in (docs, spark.read.parquet(f"{tmp_path}/documents.parquet")):
+        for stage in (corpus_pipeline.mix_sources, corpus_pipeline.shard_documents):
+            assert sorted(row["text"] for row in stage(spark, table, str(tmp_path)).collect()) == sorted(texts)
+    for job in (jobs.exact_duplicate_groups, jobs.even_shards):
+        ids = [row["doc_id"] for row in job(spark, str(tmp_path)).collect()]
+        assert len(ids) == 60 and ids.count(None) == 10 and ids.count(7) == 10

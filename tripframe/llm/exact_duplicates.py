@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.llm.lineage import cut
@@ -56,13 +56,14 @@ def fingerprinter(moduli: tuple[int, int] = MODULI) -> Callable[[bytes], int]:
     return fingerprint
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def duplicate_groups(docs: DataFrame, *extra: Column, id_col: str = "doc_id", text_col: str = "text",
                      compare_bytes: int = 1 << 20, moduli: tuple[int, int] = MODULI) -> DataFrame:
     """Group documents with identical texts.
 
     Returns one row per input row: the id, ``keep_id`` (the group's largest
     id), ``group_size`` and ``kept``. A null text equals the empty text; rows
-    that repeat an id are members of their own; other columns are ignored.
+    that repeat an id are members of their own. ``extra`` are named columns of
+    ``docs`` to return as well; others are ignored.
 
     Texts with equal length and fingerprint are then compared chunk by chunk:
     a group is confirmed when the smallest and the largest value of each chunk
@@ -70,17 +71,18 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sends a few chunks per task. Should different texts share a fingerprint,
     those groups are split by their whole texts.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *extra)
+    names = [name for name in texts.columns if name not in ("id", "text")]
 
     @F.pandas_udf("long")
     def fingerprint(column: pd.Series) -> pd.Series:
         one = fingerprinter(moduli)
         return pd.Series([one(text.encode("utf-8", "replace")) for text in column], dtype="int64")
 
-    marks = cut(texts.select("id", F.octet_length("text").alias("n_bytes"), fingerprint("text").alias("mark")))
+    marks = cut(texts.select("id", F.octet_length("text").alias("n_bytes"), fingerprint("text").alias("mark"), *names))
     groups = marks.groupBy("n_bytes", "mark").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     shared = groups.where("group_size > 1").select("n_bytes", "mark")
-    suspects = marks.join(shared, ["n_bytes", "mark"]).distinct()
+    suspects = marks.join(shared, ["n_bytes", "mark"]).select("id", "n_bytes", "mark").distinct()
 
     last = F.greatest(F.col("n_bytes") - 1, F.lit(0))
     chunks = (texts.join(suspects, "id")
@@ -92,10 +94,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                   .agg(F.min("chunk").alias("least"), F.max("chunk").alias("most"))
                   .where("least != most").select("n_bytes", "mark").distinct())
 
-    columns = [F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")]
+    columns = [F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), *names]
     if clashes.isEmpty():
         return marks.join(groups, ["n_bytes", "mark"]).select(*columns)
     sound = marks.join(clashes, ["n_bytes", "mark"], "left_anti").join(groups, ["n_bytes", "mark"]).select(*columns)
-    split = texts.join(marks.join(clashes, ["n_bytes", "mark"]).select("id").distinct(), "id")
+    split = (texts.withColumns({"n_bytes": F.octet_length("text"), "mark": fingerprint("text")})
+             .join(F.broadcast(clashes), ["n_bytes", "mark"]))
     by_text = split.groupBy("text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return sound.unionByName(split.join(by_text, "text").select(*columns))

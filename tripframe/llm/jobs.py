@@ -32,9 +32,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stands for its text, and the text's SHA-256."""
     docs = read_table(spark, tables_dir, "documents")
-    groups = exact_duplicates.duplicate_groups(docs)
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return groups.join(digests, "doc_id")
+    return exact_duplicates.duplicate_groups(docs, F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,9 +87,9 @@ def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     sizes = cut(read_table(spark, tables_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("text_hash")))
-    links = sizes.select("doc_id", F.xxhash64("size", "text_crc32", "text_hash").alias("key"))
-    return (sharding.balanced_shards(sizes, links).join(sizes, "doc_id")
+        F.xxhash64(text).alias("text_hash"), F.monotonically_increasing_id().alias("row")))
+    links = sizes.select("row", F.xxhash64("size", "text_crc32", "text_hash").alias("key"))
+    return (sharding.balanced_shards(sizes, links, id_col="row", order=["doc_id"]).join(sizes, "row")
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
 

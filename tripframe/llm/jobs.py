@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.llm import (
-    decontamination, exact_duplicates, licenses, mixing, personal_data, quality, sharding, simhash, toxicity, url_rules,
+    bpe, decontamination, exact_duplicates, licenses, mixing, personal_data, quality, sharding, simhash, toxicity, url_rules,
 )
 from tripframe.llm.labelled import labelled_texts
 from tripframe.llm.lineage import cut
@@ -108,3 +110,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     rules = short_table(spark, url_rules.RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules)
+
+
+def token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token count of every document, with hashes of its token ids and of the text decoded from them.
+
+    ``tokenizer_file`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    columns = bpe.TokenColumns(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", columns.encode(F.col("text")).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"))

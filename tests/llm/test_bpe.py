@@ -35,10 +35,10 @@ def test_columns_encode_and_decode_whole_tables(spark):
     library = Tokenizer.from_file(path(FILES[0]))
     texts = [None, *ODD, *ODD]
     coded = documents(spark, texts).withColumn("ids", columns.encode(F.col("text")))
-    got = by_id(coded.withColumn("again", columns.decode(F.col("ids"))))
+    got = by_id(coded.withColumn("again", columns.decode(F.col("ids"))).withColumn("both", columns.round_trip(F.col("text"))))
     for at, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert (got[at]["ids"], got[at]["again"]) == (ids, library.decode(ids, skip_special_tokens=False))
+        assert (got[at]["ids"], got[at]["again"]) == (ids, library.decode(ids, skip_special_tokens=False)) == tuple(got[at]["both"])
     assert documents(spark, []).select(columns.encode(F.col("text"))).count() == 0
 
 

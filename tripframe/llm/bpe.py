@@ -11,6 +11,7 @@ every token's text out of one string at the offsets that a table holds.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,11 +24,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_CACHED = 1 << 19
+_CACHED = 1 << 18
 _LONGEST_CACHED = 64
 _NONE = -1
-# Below this character, Python's small letters and normal forms are those of the tokenizers library.
-_PLAIN_BELOW = "\u0250"
+# In texts without these characters, Python's white space, small letters and normal forms are those of the tokenizers library.
+_SPECIAL = re.compile("[^\x00-\x1b\x20-\u024f]")
+_ROWS_AT_ONCE = 500
 _WORD_END = 256
 
 
@@ -57,7 +59,7 @@ class MergeTable:
         self._shorter = [next((usable[chars[:n]] for n in range(len(chars) - 1, 0, -1) if chars[:n] in usable), _NONE)
                          for chars in spelling]
         self._whole = usable
-        self._together = lru_cache(maxsize=1 << 18)(self.compatible)
+        self._together = lru_cache(maxsize=1 << 17)(self.compatible)
         self._ends = ahocorasick.Automaton()
         for chars, token in usable.items():
             self._ends.add_word(chars[::-1], token)
@@ -87,20 +89,19 @@ class MergeTable:
         if whole is not None:
             return [whole]
         sizes, shorter, together, last = self._sizes, self._shorter, self._together, len(word) - 1
-        longest = [_NONE] * len(word)
-        for before, token in self._ends.iter(word[::-1]):
-            if longest[last - before] == _NONE:  # the longest token comes first
-                longest[last - before] = token
+        matches = list(self._ends.iter(word[::-1]))
+        matches.reverse()  # of the tokens from one place, the longest is now the last, and stays
+        longest = dict(matches)
         tokens: list[int] = []
         dead_ends = set()
-        at, token = 0, longest[0]
+        at, token = 0, longest[last]
         while True:
             after = at + sizes[token]
             if after not in dead_ends and (not tokens or together(tokens[-1], token)):
                 tokens.append(token)
                 if after > last:
                     return tokens
-                at, token = after, longest[after]
+                at, token = after, longest[last - after]
                 continue
             while shorter[token] == _NONE:
                 dead_ends.add(at)
@@ -144,6 +145,7 @@ class Codec:
         self._pattern = _plain_pattern(settings)
         added = {token.content: at for at, token in self._library.get_added_tokens_decoder().items()}
         self._added = added
+        self._added_small = [text.lower() for text in added]
         self._at_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self._forget()
         texts = {at: text for text, at in (vocabulary | added).items()}
@@ -153,29 +155,26 @@ class Codec:
 
     def _forget(self) -> None:
         self._words: dict[str, tuple[int, ...]] = {}
-        self._known: dict[bytes, int] = {}
+        self._known: dict[str, int] = {}
         self._stored, self._stored_at = array("i"), array("q", [0])
 
     def _parted(self, text: str) -> list[str]:
         """The words of a text in normal form, with one character per byte."""
-        if self._pattern and max(text) < _PLAIN_BELOW:
-            return [word.encode().decode("latin-1") for word in self._pattern.findall(text.lower())]
         normal = self._library.normalizer.normalize_str(text) if self._library.normalizer else text
         return ["".join(chr(self._byte[letter]) for letter in word) for word, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
         ids = self._words.get(word)
         if ids is None:
-            tokens = self._table.encode(word[:-1] + chr(ord(word[-1]) + _WORD_END))
-            ids = tuple(map(self._ids.__getitem__, tokens))
+            ids = [self._ids[token] for token in self._table.encode(word[:-1] + chr(ord(word[-1]) + _WORD_END))]
             if len(word) <= _LONGEST_CACHED:
-                self._words[word] = ids
+                self._words[word] = tuple(ids)
         return ids
 
     def _piece_ids(self, piece: str) -> list[int]:
         """Ids of a text without ASCII white space."""
         ids: list[int] = []
-        for part in self._at_added.split(piece) if self._at_added else [piece]:
+        for part in self._at_added.split(piece) if self._at_added and self._at_added.search(piece) else [piece]:
             if part in self._added:
                 ids.append(self._added[part])
             elif part:
@@ -183,8 +182,12 @@ class Codec:
                     ids += self._word_ids(word)
         return ids
 
-    def _store(self, piece: bytes) -> int:
-        self._stored.extend(self._piece_ids(piece.decode("utf-8", "replace")))
+    def _store(self, piece: str, plain: bool) -> int:
+        if not plain:
+            self._stored.extend(self._piece_ids(piece))
+        else:
+            for word in [piece] if piece.isalpha() else self._pattern.findall(piece):
+                self._stored.extend(self._word_ids(word if word.isascii() else word.encode().decode("latin-1")))
         self._stored_at.append(len(self._stored))
         at = len(self._stored_at) - 2
         if len(piece) <= _LONGEST_CACHED:
@@ -193,9 +196,13 @@ class Codec:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; none for a null or empty one."""
-        pieces = (text or "").encode("utf-8", "replace").split()
+        text = text or ""
+        plain = self._pattern is not None and not _SPECIAL.search(text)
+        small = text.lower() if plain else ""
+        plain = plain and not any(added in small for added in self._added_small)
+        pieces = small.split() if plain else [piece.decode() for piece in text.encode("utf-8", "replace").split()]
         known, store = self._known.get, self._store
-        picks = np.fromiter((at if (at := known(piece)) is not None else store(piece) for piece in pieces),
+        picks = np.fromiter((at if (at := known(piece)) is not None else store(piece, plain) for piece in pieces),
                             np.int64, len(pieces))
         ids = gather(np.frombuffer(self._stored, np.int32) if self._stored else np.empty(0, np.int32),
                      np.frombuffer(self._stored_at, np.int64), picks)
@@ -244,6 +251,19 @@ class TokenColumns:
 
         return ids(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` of whole texts as from :meth:`encode` and their ``decoded`` text, in one pass."""
+        definition = self._definition
+
+        @F.pandas_udf("ids array<int>, decoded string")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            codec = _codec(definition.value)
+            for texts in (rows[at:at + _ROWS_AT_ONCE] for rows in batches for at in range(0, len(rows), _ROWS_AT_ONCE)):
+                ids = [codec.encode(text) for text in texts]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(codec.decode, ids), dtype=object)})
+
+        return both(text)
+
     def decode(self, ids: Column) -> Column:
         """Text of token ids with special tokens kept; empty for null or no ids."""
         definition = self._definition

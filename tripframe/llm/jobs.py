@@ -118,7 +118,7 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | No
     ``tokenizer_file`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     columns = bpe.TokenColumns(spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", columns.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(columns.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coded = read_table(spark, tables_dir, "documents").select("doc_id", columns.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -75,14 +75,16 @@ def test_contract_refuses_a_changed_schema(spark):
 def test_only_models_that_keep_their_contract_are_published(spark, tables, change, problem):
     from tripframe import session
     from tripframe.plans.star import trip_models
+    from tripframe.sinks.releases import Releases
     models = trip_models(spark, tables, enforce_contracts=False)
     folder = session.run_dir(spark, "publish-test")
-    found = warehouse.publish_checked(
-        spark, {"fact_trip": models.fact_trip, "mart_trip_enriched": change(models.mart_trip_enriched)}, folder).collect()
+    good = {"fact_trip": models.fact_trip, "mart_trip_enriched": models.mart_trip_enriched}
+    assert warehouse.publish_checked(spark, {"mart_trip_enriched": models.mart_trip_enriched.limit(3)}, folder).count() == 0
+    found = warehouse.publish_checked(spark, good | {"mart_trip_enriched": change(models.mart_trip_enriched)}, folder).collect()
     assert [(r.model, r.column_name, r.problem) for r in found] == [("mart_trip_enriched", *problem)]
-    assert spark.read.parquet(f"{folder}/fact_trip").columns == FACT_TRIP_CONTRACT.names
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        spark.read.parquet(f"{folder}/mart_trip_enriched")
+    assert Releases(spark, f"{folder}/fact_trip").read().columns == FACT_TRIP_CONTRACT.names
+    last_good = Releases(spark, f"{folder}/mart_trip_enriched")
+    assert last_good.versions() == [0] and last_good.read().count() == 3
 
 
 def test_a_new_trip_column_shows_up_in_the_fact_as_built(spark, tables):

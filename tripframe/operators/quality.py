@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripframe.operators.joins import bounded_broadcast
@@ -45,13 +45,12 @@ def _unpivot(one_row: DataFrame, entries: list[tuple[str, ...]], value_names: li
                            F.col("e.n").alias("failing"))
 
 
-def row_check_failures(df: DataFrame, checks: list[Check],
-                       parents: dict[str, DataFrame]) -> DataFrame:
-    """Failing row counts of the row-level checks of one model, in one scan.
+def row_conditions(df: DataFrame, checks: list[Check], parents: dict[str, DataFrame]) -> tuple[DataFrame, list[Column]]:
+    """What makes a row fail each row-level check, and ``df`` with the columns that this needs.
 
-    not_null counts nulls; accepted_values counts non-null values outside the
-    list; relationships counts non-null keys that equal no parent key.
-    Returns ``model, test, column_name, failing``.
+    not_null fails on nulls; accepted_values on non-null values outside the
+    list; relationships on non-null keys that equal no parent key. No row is
+    added or lost.
     """
     scanned = df
     conditions = []
@@ -70,11 +69,37 @@ def row_check_failures(df: DataFrame, checks: list[Check],
             conditions.append(col.isNotNull() & F.col(flag).isNull())
         else:
             raise ValueError(f"not a row-level check: {check.test}")
+    return scanned, conditions
+
+
+def row_check_failures(df: DataFrame, checks: list[Check],
+                       parents: dict[str, DataFrame]) -> DataFrame:
+    """Failing row counts of the row-level checks of one model, in one scan:
+    ``model, test, column_name, failing``."""
+    scanned, conditions = row_conditions(df, checks, parents)
     counts = scanned.agg(*[F.count_if(c).alias(f"c{i}") for i, c in enumerate(conditions)])
     entries = [(c.model, c.test, c.column) for c in checks]
     return _unpivot(counts, entries, ["model", "test", "column_name"])
 
 
+def watch(df: DataFrame, checks: list[Check] = ()) -> tuple[DataFrame, Observation]:
+    """Count the rows of ``df``, and those that fail not_null and accepted_values
+    checks, while something else reads or writes it.
+
+    After that action the observation holds ``rows`` and one count per check, named by
+    :func:`counter`. The counts are exact if the action reads ``df`` without a shuffle, as a
+    plain write does: Spark then takes each task's counts once even if the task is repeated.
+    """
+    _, conditions = row_conditions(df, checks, {})
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"),
+                      *[F.count_if(bad).alias(counter(check)) for check, bad in zip(checks, conditions)]), seen
+
+
+def counter(check: Check) -> str:
+    return f"{check.test}__{check.column}"
+
+
 def unique_failures(df: DataFrame, check: Check) -> DataFrame:
     """Number of distinct non-null values held by more than one row."""
     col = F.col(check.column)
@@ -113,7 +138,6 @@ def run_checks(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     Row-level checks run one scan per model; unique and grain checks run one
     aggregation each.
     """
-    ids = {c: i + 1 for i, c in enumerate(checks)}
     parts = []
     by_model: dict[str, list[Check]] = {}
     for c in checks:
@@ -128,9 +152,13 @@ def run_checks(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    id_rows = [(ids[c], c.model, c.test, c.column) for c in checks]
-    spark = result.sparkSession
-    id_frame = spark.createDataFrame(id_rows, "check_id long, model string, test string, column_name string")
-    return (result.join(F.broadcast(id_frame), ["model", "test", "column_name"])
+    return number_checks(result, checks)
+
+
+def number_checks(results: DataFrame, checks: list[Check]) -> DataFrame:
+    """Give each result its check's place in the declared order, and whether it passed."""
+    rows = [(i + 1, c.model, c.test, c.column) for i, c in enumerate(checks)]
+    ids = results.sparkSession.createDataFrame(rows, "check_id long, model string, test string, column_name string")
+    return (results.join(F.broadcast(ids), ["model", "test", "column_name"])
             .select("check_id", "model", "test", "column_name", "failing",
                     (F.col("failing") == 0).alias("passed")))

@@ -52,16 +52,19 @@ def dev_window(staged: DataFrame, target: str = "prod", limit_dev_data: bool = T
                         & (ts < F.lit(dev_end_date).cast("timestamp")))
 
 
-def align_trips(staged: DataFrame, service: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Staged trips of known vendors in the schema that both services share."""
-    trips = staged.where(F.col("vendor_id").isNotNull())
+def share_schema(staged: DataFrame, service: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged trips in the schema that both services share, tagged by ``service_type``."""
     if service == "yellow":
-        trips = trips.withColumns({
+        staged = staged.withColumns({
             "trip_type": F.lit(1).cast("long"),
             "ehail_fee": F.lit(0).cast(MONEY),
         })
-    trips = trips.withColumn("service_type", F.lit(service))
-    return trips.select(*STAGED_COLUMNS, *GREEN_ONLY_COLUMNS, "service_type", *keep)
+    return staged.withColumn("service_type", F.lit(service)).select(*STAGED_COLUMNS, *GREEN_ONLY_COLUMNS, "service_type", *keep)
+
+
+def align_trips(staged: DataFrame, service: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged trips of known vendors in the schema that both services share."""
+    return share_schema(staged.where(F.col("vendor_id").isNotNull()), service, keep)
 
 
 def union_trips(green_staged: DataFrame, yellow_staged: DataFrame) -> DataFrame:

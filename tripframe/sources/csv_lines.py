@@ -82,14 +82,17 @@ def refused_files(lines: DataFrame, service: str = "yellow", first_month: str |
 
 
 def read_trip_lines(lines: DataFrame, service: str = "yellow", first_month: str | None = None,
-                    last_month: str | None = None) -> DataFrame:
+                    last_month: str | None = None, refused: DataFrame | None = None) -> DataFrame:
     """Typed raw trips of all files that are sound as a whole, one row per data line.
 
     ``lines`` has ``filename``, ``line_no`` (1 is the header) and ``line``.
     Months are given as ``YYYY-MM`` and included. Blank lines give no row; an
     empty field, one missing at the end of a line, one whose column the header
-    lacks, and a time that is not valid are null.
+    lacks, and a time that is not valid are null. ``refused`` takes what
+    :func:`refused_files` has found, which saves reading the lines for it again.
     """
-    refused = refused_files(lines, service, first_month, last_month).select(F.col("filename").alias("source_file"))
+    if refused is None:
+        refused = refused_files(lines, service, first_month, last_month)
+    refused = refused.select(F.col("filename").alias("source_file"))
     data = _parsed(_in_months(lines, first_month, last_month), service).where("line_no != 1 and trim(line) != ''")
     return data.join(F.broadcast(refused), "source_file", "left_anti").select(*RAW_SCHEMA[service].names)

@@ -25,12 +25,35 @@ def test_range_filters_prune_partitions(spark, tables):
     question = layouts.range_questions("partitioned", built.read("partitioned"))["vendor1_trips"]
     plan = question._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_date" in plan
-    footprint = {(r.layout, r.question): r for r in layouts.scan_footprint(built).collect()
-                 if r.layout in ("plain", "partitioned")}
+    footprint = {(r.layout, r.question): r for r in layouts.ask_range_questions(built).collect()}
+    assert len(footprint) == 8
     june = footprint[("partitioned", "distinct_vendors")]
-    assert june.partitions_read == 30
+    assert june.partitions_read == footprint[("partitioned", "vendor2_revenue")].partitions_read == 30
     total = built.read("partitioned").select("pickup_date").distinct().count()
     assert june.files_read < total
+    assert 0 < june.bytes_read < footprint[("partitioned", "vendor1_trips")].bytes_read
+    assert footprint[("plain", "vendor1_trips")].partitions_read == 1
+
+
+def test_record_follows_the_range_that_a_question_asks(spark, tables, monkeypatch):
+    built = layouts.TripLayouts(spark, tables).ready(("partitioned",))
+    monkeypatch.setattr(layouts, "range_questions", lambda layout, table: {
+        "one_day": table.where(layouts._days(layout, "2019-06-03", "2019-06-03")).agg(F.count(F.lit(1)).cast("double").alias("answer"))})
+    assert [r.partitions_read for r in layouts.ask_range_questions(built).collect()] == [1]
+
+
+def test_questions_build_no_table_again_until_raw_files_change(spark, tables):
+    def written():
+        return {layout: set(first.read(layout).inputFiles()) for layout in layouts.LAYOUTS}
+
+    first = layouts.TripLayouts(spark, tables).build()
+    before = written()
+    layouts.layout_range_queries_job(spark, tables)
+    sizes = layouts.partition_sizes_job(spark, tables)
+    assert written() == before
+    plan = sizes._jdf.queryExecution().executedPlan().toString()
+    assert "PushedAggregation: [COUNT(*)]" in plan
+    assert layouts.TripLayouts(spark, tables)._source_state() != layouts.TripLayouts(spark, tables, service="green")._source_state()
 
 
 def test_clustered_rows_are_ordered_by_vendor_within_each_file(spark, tables):

@@ -10,6 +10,7 @@ so only the partitions in range are listed and read.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,30 @@ class TripLayouts:
         if "clustered" in layouts:
             table_sinks.save_clustered_table(source, self.table("clustered"), self.pickup, "VendorID",
                                              row_group_bytes=self.row_group_bytes)
+        state = self._source_state()
+        for layout in layouts:
+            self.spark.sql(f"ALTER TABLE {self.table(layout)} SET TBLPROPERTIES ('built_from' = '{state}')")
+        self.built = tuple(layout for layout in LAYOUTS if layout in layouts)
+        return self
+
+    def _source_state(self) -> str:
+        """A value that changes when raw files come, go or change. It takes a listing of the files, not their contents."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .load(table_path(self.tables_dir, TRIP_TABLE[self.service])))
+        found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("mark")).first()
+        return f"{found.n} files, {found.mark}"
+
+    def ready(self, layouts=LAYOUTS) -> "TripLayouts":
+        """Build only the layouts that are missing or older than the raw files."""
+        state = self._source_state()
+
+        def is_current(table: str) -> bool:
+            return self.spark.catalog.tableExists(table) and any(
+                row.value == state for row in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if row.key == "built_from")
+
+        missing = [layout for layout in layouts if not is_current(self.table(layout))]
+        if missing:
+            self.build(missing)
         self.built = tuple(layout for layout in LAYOUTS if layout in layouts)
         return self
 
@@ -105,55 +130,42 @@ def range_questions(layout: str, table: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def layout_answers(layouts: TripLayouts) -> DataFrame:
-    """``layout, question, answer`` for every layout and range question."""
-    parts = []
-    for layout in LAYOUTS:
-        for question, df in range_questions(layout, layouts.read(layout)).items():
-            parts.append(df.select(F.lit(layout).alias("layout"), F.lit(question).alias("question"),
-                                   "answer"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def table_location(spark: SparkSession, table: str) -> str:
     """Storage folder of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     return next(r.data_type for r in rows if r.col_name == "Location")
 
 
-def scan_footprint(layouts: TripLayouts) -> DataFrame:
-    """Partitions, files and bytes each layout lists for each date-range question.
+def ask_range_questions(layouts: TripLayouts) -> DataFrame:
+    """Answer every range question on every layout and record what that read.
 
-    Only the partition filter decides which files a scan opens, so the
-    footprint is the table's Parquet files in the partitions in range (every
-    file for the plain table). Files are listed with the ``binaryFile``
-    source, which prunes partition folders and reads no file contents.
+    Returns ``layout, question, answer, partitions_read, files_read,
+    bytes_read, seconds``. The files are those that the question's own plan
+    opens after its partition filters; ``seconds`` is the time to answer.
     """
     spark = layouts.spark
-    ranges = {"distinct_vendors": ("2019-06-01", "2019-06-30"),
-              "vendor1_trips": ("2019-06-01", "2020-12-31"),
-              "vendor2_trips": ("2019-06-01", "2019-06-30")}
-    rows = []
+    answers, opened = [], []
     for layout in layouts.built:
-        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-                 .load(table_location(spark, layouts.table(layout))))
-        for question, (lo, hi) in ranges.items():
-            listed = files if layout == "plain" else files.where(
-                F.col("pickup_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+        for question, df in range_questions(layout, layouts.read(layout)).items():
             started = time.perf_counter()
-            partitions = (F.lit(1) if layout == "plain"
-                          else F.count_distinct(F.coalesce(F.col("pickup_date").cast("string"),
-                                                           F.lit("__NULL__"))))
-            stats = listed.agg(partitions.alias("partitions"), F.count(F.lit(1)).alias("files"),
-                               F.sum("length").alias("bytes")).first()
-            rows.append((layout, question, int(stats.partitions), int(stats.files),
-                         int(stats.bytes or 0), time.perf_counter() - started))
-    return spark.createDataFrame(
-        rows, "layout string, question string, partitions_read long, files_read long, "
-              "bytes_read long, seconds double")
+            answer = df.first().answer
+            answers.append((layout, question, answer, time.perf_counter() - started))
+            opened += [(layout, question, path) for path in df.inputFiles()]
+    asked = spark.createDataFrame(answers, "layout string, question string, answer double, seconds double")
+    paths = spark.createDataFrame(opened, "layout string, question string, path string")
+    place = F.regexp_replace(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "^[a-z]+:/+", "/")
+    parts = []
+    for layout in layouts.built:
+        parts.append(spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+                     .load(table_location(spark, layouts.table(layout))).select(place.alias("place"), "length"))
+    sizes = reduce(DataFrame.unionByName, parts)
+    read = (paths.withColumn("place", place).join(sizes, "place", "left").groupBy("layout", "question").agg(
+        F.count_distinct(F.regexp_extract("path", "pickup_date=([^/]*)", 1)).alias("partitions_read"),
+        F.count(F.lit(1)).alias("files_read"), F.sum("length").alias("bytes_read")))
+    nothing = F.lit(0).cast("long")
+    return asked.join(read, ["layout", "question"], "left").select(
+        "layout", "question", "answer",
+        *[F.coalesce(name, nothing).alias(name) for name in ("partitions_read", "files_read", "bytes_read")], "seconds")
 
 
 def table_layout_summary(layouts: TripLayouts) -> DataFrame:
@@ -173,12 +185,26 @@ def table_layout_summary(layouts: TripLayouts) -> DataFrame:
     return out
 
 
+def read_by_footers(spark: SparkSession, table: str) -> DataFrame:
+    """A Parquet table such that row counts per partition come from the files' footers alone.
+
+    Spark answers counts from footers only through its newer file reader,
+    which is chosen when the files are opened; the setting is put back afterwards.
+    """
+    setting = "spark.sql.sources.useV1SourceList"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ",".join(kind for kind in before.split(",") if kind != "parquet"))
+    try:
+        return spark.read.parquet(table_location(spark, table))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def partition_sizes(partitioned: DataFrame,
                     table_name: str = "yellow_tripdata_partitioned") -> DataFrame:
     """Rows per pickup-date partition, largest first (``__NULL__`` for null dates).
 
-    Only the partition column is read, so the scan touches Parquet footers
-    and partition paths rather than row data.
+    With a table from :func:`read_by_footers` no row data is read.
     """
     return (partitioned.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("total_rows"))
             .select(F.lit(table_name).alias("table_name"),
@@ -214,22 +240,23 @@ def table_layout_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layout_range_queries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three range questions answered on each layout.
+    """The range questions answered on each layout.
 
-    What each question reads (partitions, files and bytes) is recorded under
-    the tables' folder, in ``range_question_reads``.
+    What each question read (partitions, files and bytes) is recorded under
+    the tables' folder, in ``range_question_reads``. Layouts built before are used again.
     """
-    layouts = TripLayouts(spark, tables_dir).build()
-    scan_footprint(layouts).write.mode("overwrite").parquet(f"{layouts.location}/range_question_reads")
-    return layout_answers(layouts)
+    layouts = TripLayouts(spark, tables_dir).ready()
+    record = f"{layouts.location}/range_question_reads"
+    ask_range_questions(layouts).write.mode("overwrite").parquet(record)
+    return spark.read.parquet(record).select("layout", "question", "answer")
 
 
 def partition_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per pickup-date partition of the partitioned yellow table."""
-    layouts = TripLayouts(spark, tables_dir).build(("partitioned",))
-    return partition_sizes(layouts.read("partitioned"))
+    layouts = TripLayouts(spark, tables_dir).ready(("partitioned",))
+    return partition_sizes(read_by_footers(spark, layouts.table("partitioned")))
 
 
 def layout_scan_footprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partitions, files and bytes each layout lists for the date-range questions."""
-    return scan_footprint(TripLayouts(spark, tables_dir).build())
+    """Partitions, files and bytes that each range question reads on each layout."""
+    return ask_range_questions(TripLayouts(spark, tables_dir).ready()).drop("answer")

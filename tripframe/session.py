@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A partitioned overwrite replaces only the partitions it writes.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Answer counts from Parquet footers where a reader can.
+    "spark.sql.parquet.aggregatePushdown": "true",
     # List partition folders in batches rather than one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }

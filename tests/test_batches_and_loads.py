@@ -28,7 +28,16 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_sink_round_trip_matches_reference_sql(spark, tables, job, sql):
-    assert_same_bag(job(spark, tables), duck(tables), sql)
+    run_date = {"run_date": "2021-01-06"} if "run_date" in job.__name__ else {}
+    assert_same_bag(job(spark, tables, **run_date), duck(tables), sql)
+
+
+@pytest.mark.parametrize("job", [batches.run_date_snapshot_job, batches.month_clean_run_date_snapshot_job])
+def test_snapshots_need_a_run_date(spark, tables, job):
+    with pytest.raises(TypeError, match="run_date"):
+        job(spark, tables)
+    with pytest.raises(ValueError, match="run date"):
+        job(spark, tables, None)
 
 
 @pytest.mark.parametrize("service", ["yellow", "green"])

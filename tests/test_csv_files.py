@@ -109,3 +109,21 @@ def test_month_range_csv_reads_landed_files_of_the_range(spark, folder):
     assert month_range_csv(spark, landing, "yellow", (2019, 12), (2019, 11)).count() == 0
     with pytest.raises(Exception, match="2020-01"):
         month_range_csv(spark, landing, "yellow", (2019, 12), (2020, 1))
+
+
+def test_all_headers_are_read_in_one_job(spark, folder):
+    names = HEADER.split(",")
+    paths = []
+    for month in range(24):
+        # Files made up for the test; each header has its columns in an order of its own.
+        order = names[month % len(names):] + names[:month % len(names)]
+        values = dict(zip(names, BASE.split(",")))
+        paths.append(_write(folder, f"yellow_tripdata_{2019 + month // 12}-{month % 12 + 1:02d}.csv.gz",
+                            [",".join(order), ",".join(values[name] for name in order)]))
+    open(os.path.join(folder, "empty.csv"), "w").close()
+    spark.sparkContext.setJobGroup("headers", "reading headers")
+    df = csv_files.read_trip_csv(spark, [*paths, os.path.join(folder, "empty.csv")])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    spark.sparkContext.setJobGroup("rows", "reading rows")
+    assert len(jobs) == 1
+    assert df.count() == 24 and df.where("total_amount = 12.3 and PULocationID = 132").count() == 24

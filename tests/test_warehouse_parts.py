@@ -116,3 +116,14 @@ def test_counts_checks_and_revenue_need_no_trips(spark, tables):
         spark.sql(f"DROP TABLE no_scan_test.{table}")  # any scan of the trips would fail from here on
     assert built.model_sizes().collect() == sizes and built.check_results().collect() == results
     assert built.frames["mart_monthly_zone_revenue"].count() > 0
+
+
+def test_keys_in_buckets_are_compared_without_a_shuffle(spark, tables):
+    plain = warehouse.Warehouse(spark, tables, database="plain_keys_test").build().duplicate_keys()
+    bucketed = warehouse.Warehouse(spark, tables, database="bucketed_keys_test", key_buckets=4).build().duplicate_keys()
+    assert Counter(map(tuple, bucketed.collect())) == Counter(map(tuple, plain.collect())) != Counter()
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "hashpartitioning(trip_id" in plan(plain) and "hashpartitioning(trip_id" not in plan(bucketed)

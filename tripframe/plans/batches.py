@@ -77,13 +77,15 @@ def month_clean_single_parquet_job(spark: SparkSession, tables_dir: str) -> Data
     return spark.read.parquet(path)
 
 
-def month_clean_run_date_snapshot_job(spark: SparkSession, tables_dir: str,
-                                      run_date: dt.date | None = None) -> DataFrame:
-    """Clean yellow January 2019 and snapshot it under the run date's path."""
+def month_clean_run_date_snapshot_job(spark: SparkSession, tables_dir: str, run_date: dt.date | str) -> DataFrame:
+    """Clean yellow January 2019 and snapshot it under the run date's path.
+
+    The date is the one that the run is for, so a late rerun replaces its own snapshot.
+    """
     landing, raw = _month_inputs(spark, tables_dir)
     cleaned = clean_checked_month(spark, landing, raw)
     path = file_sinks.write_run_date_snapshot(
-        cleaned, session.run_dir(spark, "snapshots"), run_date or dt.date.today())
+        cleaned, session.run_dir(spark, "snapshots"), run_date)
     return spark.read.parquet(path)
 
 
@@ -242,13 +244,12 @@ def single_parquet_export_job(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
-def run_date_snapshot_job(spark: SparkSession, tables_dir: str,
-                          run_date: dt.date | None = None) -> DataFrame:
+def run_date_snapshot_job(spark: SparkSession, tables_dir: str, run_date: dt.date | str) -> DataFrame:
     """January 2019 yellow clean snapshotted under the run date's path."""
     session.prepare(spark)
     cleaned = cleaning.clean_month(read_trips(spark, tables_dir, "yellow"))
     path = file_sinks.write_run_date_snapshot(
-        cleaned, session.run_dir(spark, "snapshots"), run_date or dt.date.today())
+        cleaned, session.run_dir(spark, "snapshots"), run_date)
     return spark.read.parquet(path)
 
 

@@ -13,6 +13,7 @@ from tripframe.operators import models as ops
 from tripframe.operators import quality, staging
 from tripframe.operators.contracts import differences_frame, enforce_contract, schema_differences
 from tripframe.operators.quality import Check
+from tripframe.operators.reports import dedup_earliest_dropoff, duplicate_trip_keys
 from tripframe.operators.summaries import summarize_trips, vendors_seen, zone_revenue
 from tripframe.plans.star import TripModels, trip_models
 from tripframe.schemas import FACT_TRIP_CONTRACT, TRIP_ENRICHED_CONTRACT
@@ -221,11 +222,15 @@ class Warehouse:
     from which vendors, revenue and checks come without another scan of the trips, and
     ``fact_versions``, the log that names the parts of every version of the fact. Readers go by the log,
     so a part counts once it is written whole.
+
+    With ``key_buckets`` the keyed trips are stored in that many buckets by trip key. That costs
+    one shuffle in the build; questions about keys, such as :meth:`duplicate_keys`, then need none.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, location: str | None = None,
-                 database: str | None = None, **model_options):
+                 database: str | None = None, key_buckets: int | None = None, **model_options):
         self.spark = session.prepare(spark)
+        self.key_buckets = key_buckets
         self.tables_dir = tables_dir
         self.model_options = model_options
         self.database = database or "trip_warehouse"
@@ -233,16 +238,19 @@ class Warehouse:
         self.frames: dict[str, DataFrame] = {}
         self.seen: dict[str, dict[str, int]] = {}
 
-    def _save(self, name: str, df: DataFrame, part_column: str | None = None) -> DataFrame:
+    def _save(self, name: str, df: DataFrame, part_column: str | None = None, buckets: int | None = None) -> DataFrame:
         writer = df.write.mode("overwrite").format("parquet")
+        if buckets:
+            writer = writer.bucketBy(buckets, "trip_id").sortBy("trip_id")
         (writer.partitionBy(part_column) if part_column else writer).saveAsTable(f"{self.database}.{name}")
         return self.spark.table(f"{self.database}.{name}")
 
     def _store(self, name: str, df: DataFrame) -> DataFrame:
         """Write a model as a table, counting its rows on the way, or register it as a view."""
         if MODEL_KINDS[name] == "table":
-            watched, seen = quality.watch(df)
-            self.frames[name] = self._save(name, watched)
+            buckets = self.key_buckets if name == "int_trips_cleaned" else None
+            watched, seen = quality.watch(df.repartition(buckets, "trip_id") if buckets else df)
+            self.frames[name] = self._save(name, watched, buckets=buckets)
             self.seen[name] = seen.get
         else:
             view = f"{self.database}__{name}"
@@ -265,7 +273,6 @@ class Warehouse:
         self.seen |= {name: watched[service][1].get for service, name in STAGED.items()}
         keyed = ops.key_trips(unioned)
         if self.model_options.get("deduplicate"):
-            from tripframe.operators.reports import dedup_earliest_dropoff
             keyed = dedup_earliest_dropoff(keyed)
         keyed = self._store("int_trips_cleaned", keyed)
         fact = self._save("fact_trip", ops.fact_trips(keyed).withColumn("part", F.lit(BUILT)), "part")
@@ -375,6 +382,10 @@ class Warehouse:
         parts = [row.filename for row in sound.collect()]
         return self.add_files(read_trip_lines(lines, service, refused=refused), service, parts)
 
+    def duplicate_keys(self) -> DataFrame:
+        """Trip keys that two or more trips of the last build share."""
+        return duplicate_trip_keys(self.frames["int_trips_cleaned"])
+
     def model_sizes(self) -> DataFrame:
         """One row per model with its kind and row count, without reading the trips."""
         trips = self.trip_sums().agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("trips")).first().trips

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.functions import pickup_date
@@ -96,17 +96,17 @@ def export_monthly_csv(df: DataFrame, base: str, year: int, prefix: str,
 
     Each month's folder under ``base/prefix`` ends in ``.csv`` and holds one
     CSV file with a header. The export replaces all months under the prefix, so
-    a rerun leaves none of an earlier one. Returns ``month, rows, uri`` counted
-    from what was written.
+    a rerun leaves none of an earlier one. Returns ``month, rows, uri``; the
+    rows are counted by the tasks that write them.
     """
     labelled = df.withColumn(
         "export_file", F.format_string("%04d-%02d.csv", F.lit(year), F.col(month_column)))
     target = f"{base.rstrip('/')}/{prefix}"
-    (labelled.drop(month_column).repartition("export_file").write.mode("overwrite")
+    counted = Observation()
+    (labelled.repartition("export_file")
+     .observe(counted, *[F.count_if(F.col(month_column) == month).alias(str(month)) for month in range(1, 13)])
+     .drop(month_column).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("export_file")
      .option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(target))
-    written = df.sparkSession.read.option("header", True).csv(target)
-    return (written.groupBy("export_file").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.regexp_extract("export_file", r"-(\d{2})\.csv$", 1).cast("long").alias("month"),
-                    "rows",
-                    F.concat(F.lit(target + "/export_file="), F.col("export_file")).alias("uri")))
+    written = [(int(month), rows, monthly_csv_uri(base, year, int(month), prefix)) for month, rows in counted.get.items() if rows]
+    return df.sparkSession.createDataFrame(written, "month long, rows long, uri string")

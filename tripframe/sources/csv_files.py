@@ -10,6 +10,9 @@ zero fraction (``1.0``) read as integers. Empty fields are null.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +28,31 @@ class MissingColumnsError(ValueError):
     """A file's header lacks columns the caller requires."""
 
 
-def file_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names of one CSV file's header line, trimmed."""
-    return [c.strip() for c in spark.read.option("header", True).csv(path).columns]
+def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    """Trimmed column names in the first line of each CSV file, by path, read in one job.
+
+    Every file gets a task of its own, which stops after its first lines. An
+    empty file has no columns.
+    """
+    if not paths:
+        return {}
+
+    def first_line(batches):
+        for batch in batches:
+            yield batch.slice(0, 1)
+            return
+
+    lines = spark.read.text(paths).select("_metadata.file_path", "_metadata.file_block_start", "value")
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))  # no two files in one task
+    try:
+        rows = lines.mapInArrow(first_line, lines.schema).where("file_block_start = 0").collect()
+    finally:
+        spark.conf.set(cost, before)
+    found = {unquote(row.file_path): tuple(name.strip() for name in next(csv.reader([row.value]), [])) for row in rows}
+    names = {path.rsplit("/", 1)[-1] for path in found}
+    return found | {path: () for path in paths if path.rsplit("/", 1)[-1] not in names}
 
 
 def _bad(name: str, text: Column) -> Column:
@@ -92,8 +117,7 @@ def read_trip_csv(spark: SparkSession, paths: list[str], service: str = "yellow"
     """
     schema = RAW_SCHEMA[service]
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        header = tuple(file_header(spark, path))
+    for path, header in file_headers(spark, paths).items():
         if required:
             have = {c.lower() for c in header}
             missing = sorted(c for c in required if c.lower() not in have)
@@ -102,7 +126,10 @@ def read_trip_csv(spark: SparkSession, paths: list[str], service: str = "yellow"
         groups.setdefault(header, []).append(path)
     parts = []
     for header, group in groups.items():
-        text = (spark.read.option("header", True).option("enforceSchema", False)
+        if not header:
+            continue
+        columns = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        text = (spark.read.schema(columns).option("header", True).option("enforceSchema", False)
                 .option("mode", "FAILFAST").csv(group))
         typed = text.select(*typed_columns(list(header), schema, timestamp_pattern, lenient_times),
                             F.col("_metadata.file_name").alias("source_file"))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("yellow_tripdata", "green_tripdata", "taxi_zones", "payment_types", "landing_files")
+TABLES = ("yellow_tripdata", "green_tripdata", "taxi_zones", "payment_types", "landing_files", "zone_deliveries")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

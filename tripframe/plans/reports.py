@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripframe import session
-from tripframe.operators import reports, travel
+from tripframe.operators import history, reports, travel
+from tripframe.operators.models import dim_zone
 from tripframe.plans.star import trip_models
 from tripframe.schemas import PICKUP_COLUMN
-from tripframe.sources.landing import landing_manifest
-from tripframe.sources.tables import read_landing, read_trips, read_zones
+from tripframe.sinks.releases import Releases
+from tripframe.sources.landing import landing_manifest, latest_landings
+from tripframe.sources.tables import read_landing, read_table, read_trips, read_zones
 
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,3 +154,27 @@ def zone_year_change_job(spark: SparkSession, tables_dir: str, year: int = 2020)
         read_trips(spark, tables_dir, "yellow").select(columns))
     files = landing_manifest(spark, read_landing(spark, tables_dir), years=(year - 1, year))
     return reports.zone_year_change(trips, files, year)
+
+
+def revenue_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's trips and revenue changed after they were first reported, as late trips landed."""
+    session.prepare(spark)
+    parts = [read_trips(spark, tables_dir, service).select(
+        F.lit(service).alias("service_type"), F.col(PICKUP_COLUMN[service]).alias("pickup_datetime"), "total_amount", "source_file")
+        for service in ("green", "yellow")]
+    return history.revenue_restatements(parts[0].unionByName(parts[1]), latest_landings(read_landing(spark, tables_dir)))
+
+
+def zone_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history of the zone lookup over its deliveries, with the trips of each description's time.
+
+    Every delivery publishes the next version of the history table.
+    """
+    models = trip_models(spark, tables_dir)
+    deliveries = read_table(spark, tables_dir, "zone_deliveries")
+    table = Releases(spark, session.run_dir(spark, "zone-history"))
+    for row in deliveries.select("delivered_on").distinct().orderBy("delivered_on").collect():
+        zones = dim_zone(deliveries.where(F.col("delivered_on") == row.delivered_on))
+        table.publish(history.next_zone_history(table.read(), zones, row.delivered_on) if table.versions()
+                      else history.first_zone_history(zones, row.delivered_on))
+    return history.credit_trips(table.read(), models.fact_trip)

@@ -173,3 +173,34 @@ levels AS (SELECT service_type, moment, max(change) AS kind,
 SELECT service_type, CAST(moment AS DATE) AS pickup_date, CAST(max(n) AS BIGINT) AS peak_trips,
        min_by(moment, (-n, moment)) AS peak_at
 FROM levels WHERE kind = 1 GROUP BY 1, 2"""
+
+
+REVENUE_RESTATEMENTS_SQL = """
+WITH landed AS (SELECT filename, max(landed_at) AS landed_at FROM landing_files GROUP BY filename),
+trips AS (
+    SELECT 'green' AS service_type, lpep_pickup_datetime AS pickup, total_amount, source_file FROM green_tripdata
+    UNION ALL SELECT 'yellow', tpep_pickup_datetime, total_amount, source_file FROM yellow_tripdata),
+steps AS (
+    SELECT service_type, CAST(date_trunc('month', pickup AT TIME ZONE 'UTC') AS DATE) AS revenue_month, landed_at,
+           count(*) AS trips_added,
+           CAST(sum(CAST(CASE WHEN isfinite(total_amount) THEN total_amount END AS DECIMAL(38,9))) AS DECIMAL(38,9)) AS revenue_added
+    FROM trips JOIN landed ON filename = source_file GROUP BY 1, 2, 3)
+SELECT service_type, revenue_month, landed_at AT TIME ZONE 'UTC' AS landed_at, trips_added, revenue_added,
+       sum(trips_added) OVER w AS trips_known, CAST(sum(revenue_added) OVER w AS DECIMAL(38,9)) AS revenue_known
+FROM steps WINDOW w AS (PARTITION BY service_type, revenue_month ORDER BY landed_at)"""
+
+ZONE_HISTORY_SQL = STAR_MODELS_CTE + """
+, numbered AS (SELECT *, dense_rank() OVER (ORDER BY delivered_on) AS n FROM (SELECT DISTINCT * FROM zone_deliveries)),
+islands AS (
+    SELECT *, n - row_number() OVER (PARTITION BY LocationID, Borough, Zone, service_zone ORDER BY n) AS island FROM numbered),
+spans AS (
+    SELECT LocationID AS location_id, Borough AS borough, Zone AS zone, service_zone, min(delivered_on) AS valid_from, max(n) AS last_n
+    FROM islands GROUP BY LocationID, Borough, Zone, service_zone, island),
+history AS (
+    SELECT s.*, d.delivered_on AS valid_to FROM spans s
+    LEFT JOIN (SELECT DISTINCT n, delivered_on FROM numbered) d ON d.n = s.last_n + 1)
+SELECT h.location_id, h.borough, h.zone, h.service_zone, h.valid_from, h.valid_to, count(f.trip_id) AS trips,
+       CAST(sum(f.total_amount) AS DECIMAL(38,9)) AS revenue
+FROM history h LEFT JOIN fact_trip f ON f.pickup_location_id = h.location_id AND CAST(f.pickup_datetime AS DATE) >= h.valid_from
+     AND (h.valid_to IS NULL OR CAST(f.pickup_datetime AS DATE) < h.valid_to)
+GROUP BY ALL"""

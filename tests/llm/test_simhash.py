@@ -5,7 +5,7 @@ import xxhash
 
 from tests.llm.samples import by_id, documents, filler
 from tripframe.llm.components import components
-from tripframe.llm.simhash import close_pairs, near_duplicates, text_fingerprint
+from tripframe.llm.simhash import close_pairs, near_duplicates, neighbour_links, print_classes, text_fingerprint
 
 
 def slow_fingerprint(text, n):
@@ -53,3 +53,51 @@ def test_near_copies_meet_and_others_do_not(spark):
     got = by_id(near_duplicates(documents(spark, texts)))
     assert [got[i]["component_id"] for i in range(7)] == [0, 1, 1, 3, 3, 1, 6]
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def signed(bits):
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def slow_classes(prints, max_bits):
+    """Smallest fingerprint reachable from each, by trying all pairs."""
+    home = {p: p for p in prints}
+
+    def top(p):
+        while home[p] != p:
+            p = home[p]
+        return p
+
+    for i, a in enumerate(prints):
+        for b in prints[:i]:
+            if bin((a ^ b) & (2**64 - 1)).count("1") <= max_bits:
+                low, high = sorted((top(a), top(b)))
+                home[high] = low
+    return {p: top(p) for p in prints}
+
+
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3, 4, 6])
+def test_classes_equal_brute_force(spark, max_bits):
+    rng = random.Random(max_bits)
+    prints = {0, -1}
+    for _ in range(8):
+        start = rng.getrandbits(64)
+        prints |= {signed(start ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 9)))) for _ in range(25)}
+    got = print_classes(spark.createDataFrame([(p,) for p in prints], "print long"), max_bits).collect()
+    found, want = {}, {}
+    for row in got:
+        found.setdefault(row["class"], set()).add(row["print"])
+    for p, home in slow_classes(sorted(prints), max_bits).items():
+        want.setdefault(home, set()).add(p)
+    assert len(got) == len(prints) and sorted(map(sorted, found.values())) == sorted(map(sorted, want.values()))
+
+
+def test_a_dense_class_has_few_links(spark):
+    rng = random.Random(5)
+    start, n = rng.getrandbits(64), 10_000
+    prints = set()
+    while len(prints) < n:
+        prints.add(signed(start ^ sum(1 << b for b in rng.sample(range(64), 3))))
+    table = spark.createDataFrame([(p,) for p in prints], "print long")
+    assert neighbour_links(table).count() <= 65 * n
+    assert print_classes(table, 4).select("class").distinct().count() == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.llm.components import components
@@ -63,9 +63,10 @@ def _signed(bits: int) -> int:
 
 
 def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of nodes whose fingerprints differ in 1 to ``max_bits`` bits.
+    """Pairs (``a``, ``b``) of different nodes whose fingerprints differ in 1 to ``max_bits`` bits.
 
-    ``prints`` has one row (``node``, ``print``) per distinct fingerprint.
+    ``prints`` has one row (``node``, ``print``) per distinct fingerprint; a
+    node may hold several, and no pairs within it are given.
     Every segment is indexed once for each of its bits with that bit blanked,
     so two segments that differ in one bit at most share a key. Each pair comes
     out once: at the first segment that is close enough, and there at the bit
@@ -92,6 +93,35 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
 
+def neighbour_links(prints: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all fingerprints which share a neighbour.
+
+    Two fingerprints that differ in two bits at most have a common value no
+    more than one bit from either. Everything around such a value is linked to
+    the smallest fingerprint there: 65 links a fingerprint at most, where
+    pairs would grow with the square of a dense class.
+    """
+    flips = F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << bit)) for bit in range(64)])
+    around = (prints.select("print", F.explode(flips).alias("flip"))
+              .select("print", F.col("print").bitwiseXOR(F.col("flip")).alias("centre")))
+    least = F.min("print").over(Window.partitionBy("centre"))
+    return around.select(F.col("print").alias("a"), least.alias("b")).where("a != b").distinct()
+
+
+def print_classes(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The class (``print``, ``class``) of each distinct fingerprint: all that links of ``max_bits`` or fewer bits reach.
+
+    Dense classes come together by their shared neighbours first. Only pairs
+    from different ones of these are then searched for, so few are left.
+    """
+    homes = prints.select("print", F.col("print").alias("node"))
+    if max_bits >= 2:
+        near = components(neighbour_links(prints), "a", "b").select(F.col("node").alias("print"), "component")
+        homes = cut(prints.select("print").join(near, "print", "left").select("print", F.coalesce("component", "print").alias("node")))
+    joined = components(close_pairs(homes, max_bits), "a", "b")
+    return homes.join(joined, "node", "left").select("print", F.coalesce("component", "node").alias("class"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints link at ``max_bits`` or fewer bits.
@@ -103,8 +133,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     component of its fingerprint. Other columns are ignored.
     """
     marks = cut(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")))
-    prints = cut(marks.groupBy("print").agg(F.min("id").alias("node")))
-    found = components(close_pairs(prints.where("node is not null"), max_bits), "a", "b")
-    classes = (prints.join(found, "node", "left")
-               .select("print", F.coalesce("component", "node").alias("component_id")))
-    return marks.join(classes, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
+    prints = cut(marks.groupBy("print").agg(F.min("id").alias("first_id")))
+    classes = cut(prints.join(print_classes(prints, max_bits), "print"))
+    named = classes.join(classes.groupBy("class").agg(F.min("first_id").alias("component_id")), "class").select("print", "component_id")
+    return marks.join(named, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")

@@ -1,3 +1,5 @@
+import random
+
 from tests.llm.samples import documents, filler
 from tripframe.llm.decontamination import find_leaks
 
@@ -5,8 +7,12 @@ ITEM = "A train leaves Berlin with 120 km to go and Anna counts 7 stops until th
 
 
 def leaks(spark, texts, items):
+    """The leaks found, which must be the same with and without a broadcast of the benchmark."""
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    return {(r["doc_id"], r["item_id"]): r for r in find_leaks(documents(spark, texts), benchmark).collect()}
+    found = [{(r["doc_id"], r["item_id"]): r for r in find_leaks(documents(spark, texts), benchmark, broadcast_rows=n).collect()}
+             for n in (2_000_000, 0)]
+    assert found[0] == found[1]
+    return found[0]
 
 
 def test_copies_and_new_parameters_leak_but_mixed_up_ones_do_not(spark):
@@ -40,3 +46,51 @@ def test_different_values_may_become_the_same(spark):
     changed = item.replace("3", "4").replace("5", "4")
     got = leaks(spark, [changed, filler(1, 30)], [item])
     assert set(got) == {(0, 0)} and got[0, 0]["n_changed"] == 2
+
+
+def test_common_short_items_leave_documents_alone(spark):
+    texts = ["Yes we can do it", *[f"{filler(i, 12)} thank you {filler(i + 100, 12)}" for i in range(40)], "Name it now"]
+    assert set(leaks(spark, texts, ["Yes", "Thank you", "thank you", "Name it"])) == {(41, 3)}
+
+
+def test_leaks_equal_a_search_for_shared_words(spark):
+    rng = random.Random(3)
+    items = [filler(i, rng.randint(8, 40)) for i in range(12)]
+    texts, want = [], set()
+    for doc in range(60):
+        parts = [filler(1000 + doc, 30)]
+        for item in rng.sample(range(12), rng.randint(0, 2)):
+            held = items[item].split()
+            first = rng.randint(0, len(held) // 2)
+            held = held[first:first + rng.randint(8, 40)]
+            parts += [" ".join(held), filler(2000 + 50 * doc + item, 15)]
+            if len(held) >= min(13, len(items[item].split())):
+                want.add((doc, item))
+        texts.append(" ".join(parts))
+    assert set(leaks(spark, texts, items)) == want
+
+
+def shuffled_bytes(plan) -> int:
+    """Bytes that the exchanges of an executed plan have written."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().get("dataSize").get().value() if name == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_shuffles_grow_in_line_with_a_text(spark):
+    item, sizes = filler(1, 30), []
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for n in (2000, 4000, 8000):
+            found = find_leaks(documents(spark, [f"{filler(2, n)} {item}"]), benchmark, broadcast_rows=0)
+            assert len(found.collect()) == 1
+            sizes.append(shuffled_bytes(found._jdf.queryExecution().executedPlan()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert 0 < sizes[1] < 2.5 * sizes[0] and sizes[2] < 2.5 * sizes[1] and sizes[2] < 300 * 8000

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.llm.lineage import cut
-from tripframe.llm.words import small_enough, words
+from tripframe.llm.words import words
 
 # Units that become a placeholder when they follow a number.
 UNITS = ["mm", "cm", "m", "km", "g", "kg", "mg", "l", "ml", "s", "ms", "min", "h", "hours", "minutes", "seconds", "days",
@@ -75,7 +75,25 @@ def _cut_out(windows: DataFrame, min_literals: int) -> DataFrame:
             .withColumn("tokens", F.when(F.col("verbatim"), F.col("words")).otherwise(F.col("form"))))
 
 
+def _looked_up(windows: DataFrame, wanted: DataFrame, texts: DataFrame | None) -> DataFrame:
+    """The windows whose hash is wanted, beside the words of their texts.
+
+    A short list of hashes is broadcast, and the windows are filtered where
+    the texts lie. For a long one, ``texts`` is given: then only ids, places and
+    hashes are shuffled, and each text with a match is fetched once. Texts that share
+    an id get each other's places, which the comparison of words then refuses.
+    """
+    if texts is None:
+        return windows.join(F.broadcast(wanted), "hash")
+    place = F.struct("at", "length", "hash")
+    places = (windows.select("id", "at", "length", "hash").join(wanted, "hash")
+              .groupBy(F.col("id").alias("found_id")).agg(F.collect_set(place).alias("places")))
+    return (texts.join(places, F.col("id").eqNullSafe(F.col("found_id")))
+            .select("id", "words", "form", F.inline("places")).select(windows.columns))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_windows: int = 6, min_literals: int = 4,
+               max_short_share: float = 0.001, broadcast_rows: int = 2_000_000,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """Find documents that hold a benchmark item or a re-parameterised copy.
 
@@ -89,14 +107,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_windows: int = 6, min_
     ``min_windows`` windows (13 words in a row), or all of a shorter item,
     make a leak; so do all windows of an item that allow for changed values.
 
+    Whole items of fewer than eight words may also be common phrases. They
+    count only if ``max_short_share`` of the documents hold them at most, or no more
+    than three documents. An item of one word says nothing and is never found.
+
     Returns one row per document and leaked item: both ids, ``first_word``
     (of the best alignment), ``n_windows`` and ``n_changed`` slots. Texts
     without words and empty tables give no row; repeated rows of either table
     are found alike. Only the hashes of the benchmark are broadcast, and only
-    up to two million.
+    up to ``broadcast_rows``.
     """
     whole = (benchmark.select(F.col(item_col).alias("id"), words(F.col("text")).alias("words"))
-             .where(F.size("words").between(1, WINDOW - 1))
+             .where(F.size("words").between(2, WINDOW - 1))
              .select("id", F.lit(0).alias("at"), F.size("words").alias("length"), F.xxhash64("words").alias("hash"),
                      "words", template(F.col("words")).alias("form")))
     items = _cut_out(_windows(benchmark, item_col, "text", min_literals).unionByName(whole), min_literals)
@@ -104,12 +126,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_windows: int = 6, min_
                              F.col("words").alias("item_words"), F.col("tokens").alias("item_tokens")).distinct())
     sizes = items.groupBy("item").agg(
         F.countDistinct("item_at").alias("size"), F.countDistinct(F.when(~F.col("verbatim"), F.col("item_at"))).alias("free_size"))
-    wanted = small_enough(items.select("hash").distinct(), 2_000_000)
-    found = _windows(docs, id_col, text_col, min_literals).join(wanted, "hash")
+    wanted = items.select("hash").distinct()
+    texts = None if wanted.count() <= broadcast_rows else docs.select(
+        F.col(id_col).alias("id"), words(F.col(text_col)).alias("words")).withColumn("form", template(F.col("words")))
+    found = _looked_up(_windows(docs, id_col, text_col, min_literals), wanted, texts)
     length = F.size("item_words").alias("length")
     lengths = [row["length"] for row in items.select(length).where(F.col("length") < WINDOW).distinct().collect()]
     if lengths:
-        found = found.unionByName(_short_windows(docs, id_col, text_col, lengths).join(wanted, "hash"))
+        found = found.unionByName(_looked_up(_short_windows(docs, id_col, text_col, lengths), wanted, texts))
     # Compared token by token: from a plain equality Spark would derive a filter
     # on all windows of the corpus and take every one out of its text for it.
     same = F.forall(F.arrays_zip("tokens", "item_tokens"), lambda pair: pair["tokens"] == pair["item_tokens"])
@@ -130,5 +154,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_windows: int = 6, min_
             .where(enough("n_windows", "size") | (F.col("free_size") > 0) & enough("n_free", "free_size"))
             .withColumn("n_changed", F.size(F.filter("slots", lambda slot: slot["was"] != slot["now"])))
             .groupBy("id", "item").agg(F.max(F.struct("n_windows", -F.col("n_changed"), -F.col("first_word"))).alias("best")))
+    if lengths:
+        best = cut(best)
+        short = items.where(F.size("item_words") < WINDOW).select("item").distinct()
+        common = (best.join(short, "item").groupBy("item").count()
+                  .where(F.col("count") > max(3, max_short_share * docs.count())).select("item"))
+        best = best.join(common, "item", "left_anti")
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.col3")).alias("first_word"),
                        "best.n_windows", (-F.col("best.col2")).alias("n_changed"))

@@ -1,4 +1,5 @@
 import re
+import time
 
 from tests.llm.samples import by_id, documents, filler
 from tripframe.llm.personal_data import find_spans
@@ -56,3 +57,16 @@ def test_account_numbers_are_found_whatever_follows(spark):
     for i, text in enumerate(texts):
         want = [(m.start(), m.end()) for n in numbers for m in re.finditer(rf"(?<!\w){n}(?!\w)", text)]
         assert [(s["start"], s["end"]) for s in got[i]["spans"] if s["kind"] == "iban"] == sorted(want), text
+
+
+def test_time_grows_in_line_with_the_matches_of_one_text(spark):
+    took = []
+    for n in (1000, 25_000, 100_000):
+        text = " ".join(f"mail u{i}@mail.example or 10.0.{i % 256}.7" for i in range(n // 2))
+        docs = documents(spark, [text])
+        since = time.monotonic()
+        spans = find_spans(docs).first()["spans"]
+        took.append(time.monotonic() - since)
+        assert len(spans) == n // 2 * 2
+        assert all(text[s["start"]:s["end"]].startswith("u" if s["kind"] == "email" else "10.") for s in spans)
+    assert took[2] < 8 * took[1] + 2

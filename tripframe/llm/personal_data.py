@@ -37,6 +37,7 @@ _CONTEXT = {
     "phone": "phone|tel|call|mobile|fax", "iban": "iban|account|bank|konto",
 }
 _NEAR = 40
+_BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -67,20 +68,22 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _located(pieces: Column, values: Column, consumed: int | None = None) -> Column:
-    """Starts and ends of matches from the text between them, in code points.
-    ``consumed`` is what a match takes from the text if that is not all of its value."""
-    pairs = F.zip_with(pieces, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)").alias("found"))
+def _earlier_sums(sizes: Column) -> Column:
+    """For each entry of an array column the sum of all entries before it.
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.length(pair["value"])
-        match = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.when(pair["value"].isNull(), state).otherwise(
-            F.struct((end if consumed is None else start + consumed).alias("at"), F.concat(state["found"], F.array(match)).alias("found")))
+    Sums grow within blocks, and blocks are moved by the sum of those before
+    them, so that no array is copied once for each of its entries.
+    """
+    def growing(values: Column, first: Column) -> Column:
+        sums = F.aggregate(values, F.array(first), lambda done, value: F.concat(done, F.array(F.element_at(done, -1) + value)))
+        return F.slice(sums, F.lit(1), F.size(values))
+
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0).cast("long"), lambda done, value: done + value)
 
-    return F.aggregate(pairs, nothing, step, lambda state: state["found"])
+    starts = F.filter(F.sequence(F.lit(1), F.size(sizes) + _BLOCK, F.lit(_BLOCK)), lambda at: at <= F.size(sizes))
+    blocks = F.transform(starts, lambda at: F.slice(sizes, at, _BLOCK))
+    return F.flatten(F.zip_with(blocks, growing(F.transform(blocks, total), F.lit(0).cast("long")), growing))
 
 
 def find_spans(docs: DataFrame, min_score: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -89,12 +92,12 @@ def find_spans(docs: DataFrame, min_score: float = 0.5, id_col: str = "doc_id",
     Patterns propose spans; card numbers must pass the Luhn check, account
     numbers the mod-97 check, and the others their limits on parts or digits.
     A failing match is dropped. A valid match has a base score that a fitting
-    word in the 40 characters before it raises.
+    word in the 40 characters before it, but after the match before, raises.
 
     Returns one row per input row: the id and ``spans``, an array of (start,
     rank, end, kind, score) in order of start and kind, in code points with the
     end exclusive. Null and empty texts have none. All work stays within a
-    row, so nothing is shuffled.
+    row, so nothing is shuffled, and grows in line with a text's matches.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col), text.alias("text"))
@@ -104,21 +107,30 @@ def find_spans(docs: DataFrame, min_score: float = 0.5, id_col: str = "doc_id",
         values = F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(int(kind == "iban")))
         return F.when(F.contains("text", F.lit(_HINTS[kind])), values).otherwise(none) if kind in _HINTS else values
 
-    rows = rows.select(id_col, "text", *[proposed(kind).alias(kind) for kind in KINDS])
+    def matches(kind: str) -> Column:
+        """Each match with the length and the end of the text between it and the one before."""
+        gaps = F.slice(F.split("text", PATTERNS[kind], -1), F.lit(1), F.size(kind))
+        return F.when(F.size(kind) > 0, F.zip_with(gaps, kind, lambda gap, value: F.struct(
+            F.length(gap).cast("long").alias("gap"), F.lower(F.right(gap, F.lit(_NEAR))).alias("near"), value.alias("value"))))
 
-    def spans(kind: str) -> Column:
-        found = _located(F.split("text", PATTERNS[kind], -1), F.col(kind), _ACCOUNT_HEAD if kind == "iban" else None)
+    def taken(kind: str) -> Column:
+        """Length of each match and the text before it; of an account number only its head is taken from the text."""
+        return F.transform(kind, lambda match: match["gap"] + (_ACCOUNT_HEAD if kind == "iban" else F.length(match["value"])))
 
-        def span(match: Column) -> Column:
-            before = F.greatest(match["start"] - _NEAR, F.lit(0))
-            near = F.lower(F.substr(F.col("text"), before + 1, match["start"] - before))
-            score = F.lit(_ALONE[kind]) + F.when(near.rlike(_CONTEXT[kind]), 0.1).otherwise(0.0)
-            return F.struct(match["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-                            match["end"].alias("end"), F.lit(kind).alias("kind"), score.alias("score"))
-
-        valid = F.transform(F.filter(found, lambda match: _valid(kind, match["value"])), span)
+    def spans(kind: str) -> Column:
+        def span(pair: Column) -> Column:
+            match, start = pair[kind], (pair["before"] + pair[kind]["gap"]).cast("int")
+            score = F.lit(_ALONE[kind]) + F.when(match["near"].rlike(_CONTEXT[kind]), 0.1).otherwise(0.0)
+            return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+                            (start + F.length(match["value"])).alias("end"), F.lit(kind).alias("kind"), score.alias("score"))
+
+        placed = F.arrays_zip(F.col(kind), _earlier_sums(F.col(f"{kind}_taken")).alias("before"))
+        valid = F.transform(F.filter(placed, lambda pair: _valid(kind, pair[kind]["value"])), span)
         empty = F.expr("cast(array() as array<struct<start: int, rank: int, end: int, kind: string, score: double>>)")
-        return F.when(F.size(kind) > 0, valid).otherwise(empty)
+        return F.when(F.col(kind).isNotNull(), valid).otherwise(empty)
 
+    rows = rows.select(id_col, "text", *[proposed(kind).alias(kind) for kind in KINDS])
+    rows = rows.select(id_col, *[matches(kind).alias(kind) for kind in KINDS])
+    rows = rows.select(id_col, *KINDS, *[taken(kind).alias(f"{kind}_taken") for kind in KINDS])
     every = F.sort_array(F.concat(*[spans(kind) for kind in KINDS]))
     return rows.select(id_col, F.filter(every, lambda span: span["score"] >= min_score).alias("spans"))

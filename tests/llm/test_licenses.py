@@ -1,4 +1,5 @@
 import re
+import time
 
 from tests.llm.samples import by_id, documents, filler
 from tripframe.llm.licenses import PHRASES, WORDINGS, license_spans
@@ -53,3 +54,19 @@ def test_names_of_other_licences_do_not_count(spark):
     found = by_id(license_spans(documents(spark, texts)))
     assert [[s["label"] for s in found[i]["spans"]] for i in range(len(texts))] == [
         ["gpl-3"], ["lgpl"], ["cc-by-nc"], [], ["cc-by-sa"] * 2, [], ["agpl"]]
+
+
+def test_rows_that_share_an_id_keep_their_own_spans(spark):
+    docs = documents(spark, ["cc by nc"] * 4 + ["x"]).selectExpr("if(doc_id < 2, null, 7) as doc_id", "text")
+    rows = license_spans(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], len(r["spans"])) for r in rows) == [(0, 3, 1)] * 2 + [(7, 1, 0)] + [(7, 3, 1)] * 2
+
+
+def test_time_grows_in_line_with_the_statements_of_one_text(spark):
+    took = []
+    for n in (500, 10_000, 40_000):
+        since = time.monotonic()
+        spans = license_spans(documents(spark, ["cc by sa or CC BY NC and " * (n // 2)])).first()["spans"]
+        took.append(time.monotonic() - since)
+        assert [s["first_word"] for s in spans] == [at for i in range(n // 2) for at in (8 * i, 8 * i + 4)]
+    assert took[2] < 8 * took[1] + 2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.llm.lineage import cut
@@ -90,13 +90,16 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, wordings:
     be added as may be missing. Of spans that overlap,
     the one nearest to its template stays; an exact phrase goes first.
 
-    Returns one row per distinct id: the id, ``n_words`` and ``spans``, an
+    Returns one row per input row: the id, ``n_words`` and ``spans``, an
     array of (``first_word``, ``label``, ``exact``, ``score``) in text order;
     ``exact`` marks an occurrence of a phrase. Null and empty texts have no
-    words and no spans. The templates are a short list, so they are broadcast.
+    words and no spans; rows with a null or repeated id keep theirs apart. The
+    templates are a short list, so they are broadcast.
     """
     spark, templates = docs.sparkSession, _templates(phrases, wordings)
-    texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col), lower=True).alias("words"))
+    # Rows get numbers of their own, which the votes then hold for good.
+    texts = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id")).alias("id"),
+                        words(F.col(text_col), lower=True).alias("words"))
     pairs = (texts.select("id", "words", F.posexplode_outer("words").alias("at", "w0"))
              .select("id", "words", "at", "w0", F.get("words", F.col("at") + 1).alias("w1")))
     same = F.expr("xxhash64(w0, w1) = hash and w0 = t0 and w1 = t1")
@@ -150,16 +153,20 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, wordings:
 
     none = F.expr("cast(array() as array<struct<first_word: long, label: string, exact: boolean, score: double>>)")
     fields = ["order", "lack", "extra", "late", "start", "first", "last", "label"]
-    ranked = phrases_found.unionByName(verified).groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct(*fields))).alias("ranked"))
+    # Spans can only rule out others of the same stretch: one in which each overlaps an earlier one.
+    in_text = Window.partitionBy("id").orderBy("first", "last")
+    reached = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    stretch = F.sum(F.when(F.col("first") > F.col("reached"), 1).otherwise(0)).over(in_text.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = (phrases_found.unionByName(verified).withColumn("reached", reached).withColumn("stretch", stretch)
+              .groupBy("id", "stretch").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("ranked")))
 
     def keep(kept: Column, span: Column) -> Column:
         taken = F.exists(kept, lambda other: (other["first"] <= span["last"]) & (span["first"] <= other["last"]))
         return F.when((span["order"] == 1) & taken, kept).otherwise(F.concat(kept, F.array(span)))
 
-    kept = F.aggregate("ranked", F.slice("ranked", 1, 0), keep)
-    spans = ranked.select("id", F.sort_array(F.transform(kept, lambda span: F.struct(
+    kept = F.transform(F.aggregate("ranked", F.slice("ranked", 1, 0), keep), lambda span: F.struct(
         span["start"].cast("long").alias("first_word"), span["label"].alias("label"), (span["order"] == 0).alias("exact"),
-        (1 - span["lack"]).alias("score")))).alias("spans"))
+        (1 - span["lack"]).alias("score")))
+    spans = ranked.select("id", kept.alias("kept")).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("kept"))).alias("spans"))
     return (votes.groupBy("id").agg(F.max("n_words").cast("long").alias("n_words")).join(spans, "id", "left")
-            .select(F.col("id").alias(id_col), "n_words", F.coalesce("spans", none).alias("spans")))
+            .select(F.col("id.id").alias(id_col), "n_words", F.coalesce("spans", none).alias("spans")))

@@ -1,7 +1,10 @@
 from collections import Counter
 
+import numpy as np
+from hypothesis import given, strategies as st
+
 from tests.llm.samples import documents, filler
-from tripframe.llm.sharding import balanced_shards, passage_links
+from tripframe.llm.sharding import accepted_moves, balanced_shards, passage_links
 
 
 def deal(spark, keys, shards, **options):
@@ -49,3 +52,29 @@ def test_a_shared_passage_links_wherever_its_lines_break(spark):
     for row in passage_links(documents(spark, texts)).collect():
         keys.setdefault(row["doc_id"], set()).add(row["key"])
     assert set(keys) == {0, 1, 2} and keys[0] & keys[1] and not keys[2] & (keys[0] | keys[1])
+
+
+def cut_groups(rows, keys):
+    homes = {}
+    for row in rows:
+        for key in keys[row["doc_id"]]:
+            homes.setdefault(key, set()).add(row["shard"])
+    return sum(len(shards) > 1 for shards in homes.values())
+
+
+def test_moves_lower_the_number_of_cut_groups(spark):
+    # Neighbours in a ring of groups share a document, so no order of the groups alone keeps them whole.
+    keys = [[i // 5, (i // 5 + 7) % 80] if i % 5 == 0 else [i // 5] for i in range(400)]
+    cuts = [cut_groups(rows := deal(spark, keys, 4, rounds=rounds), keys) for rounds in (0, 8)]
+    assert set(Counter(r["shard"] for r in rows).values()) == {100}
+    assert cuts[1] < 0.7 * cuts[0]
+
+
+@given(st.lists(st.lists(st.integers(0, 50), min_size=4, max_size=4), min_size=4, max_size=4), st.integers(0, 40))
+def test_granted_moves_fit_the_quotas(wanted, spare):
+    wanted = np.array(wanted, float)
+    loads = wanted.sum(axis=1)
+    capacity = int(max(loads.max(), 1)) + spare
+    shares = accepted_moves(wanted, loads, capacity)
+    moves = shares * wanted
+    assert ((0 <= shares) & (shares <= 1)).all() and (loads + moves.sum(axis=0) - moves.sum(axis=1) <= capacity + 1).all()

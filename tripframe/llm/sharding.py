@@ -60,31 +60,47 @@ def _per_shard(df: DataFrame, column: str, shards: int) -> list[int]:
     return [counts.get(shard, 0) for shard in range(shards)]
 
 
+def accepted_moves(wanted: np.ndarray, loads: np.ndarray, capacity: int) -> np.ndarray:
+    """The share of each wish (from row to column) that can be granted.
+
+    A shard takes in as many documents as it has room for once those that may
+    leave it have left. What is refused in one shard stays in another, so the
+    shares shrink until they fit together.
+    """
+    moves = wanted * (1 - np.eye(len(loads)))
+    while True:
+        coming = moves.sum(axis=0)
+        room = np.maximum(capacity - loads + moves.sum(axis=1), 0)
+        if (coming <= np.maximum(room, 0) + 0.5).all():
+            return np.divide(moves, wanted, out=np.zeros_like(moves), where=wanted > 0)
+        moves = moves * np.minimum(1, np.divide(room, coming, out=np.ones(len(loads)), where=coming > 0))
+
+
 def _propagate(members: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
     """Labels (``id``, ``group``, ``shard``) of linked documents.
 
-    A document starts where its smallest link key hashes to. In each round it
-    asks to move to the shard in which most documents of one of its keys lie.
-    A shard accepts as many as it has room for, picked by a hash of their ids.
+    A document starts in a shard that its id hashes to. In each round it
+    asks to move to the shard in which most documents of one of its keys lie;
+    where shards tie, each key prefers one at random.
+    Moves are granted within the shards' quotas, to documents picked by a hash of their ids.
     """
     labels = cut(members.groupBy("id").agg(F.min("key").alias("group"))
-                 .withColumn("shard", F.pmod(F.xxhash64("group"), F.lit(shards)).cast("int")))
+                 .withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")))
     for turn in range(rounds):
         placed = members.join(labels, "id")
         counts = placed.groupBy("key", "shard").agg(F.count(F.lit(1)).alias("votes"))
-        leads = counts.groupBy("key").agg(F.max(F.struct("votes", -F.col("shard"))).alias("lead"))
-        wishes = (placed.join(leads, "key").groupBy("id", "group", "shard")
-                  .agg(F.max("lead").alias("lead"))
-                  .select("id", "group", "shard", (-F.col("lead.col2")).alias("wish")))
-        wishes = cut(wishes)
-        asked = _per_shard(wishes.where("wish != shard"), "wish", shards)
-        loads = _per_shard(wishes, "shard", shards)
-        shares = [min(1.0, max(capacity - load, 0) / n) if n else 0.0 for load, n in zip(loads, asked)]
-        if not any(shares):
+        leads = counts.groupBy("key").agg(F.max(F.struct("votes", F.xxhash64("key", "shard").alias("draw"), "shard")).alias("lead"))
+        wishes = cut(placed.join(leads, "key").groupBy("id", "group", "shard").agg(F.max("lead").alias("lead"))
+                     .select("id", "group", "shard", F.col("lead.shard").alias("wish")))
+        wanted = np.zeros((shards, shards))
+        for row in wishes.groupBy("shard", "wish").count().collect():
+            wanted[row["shard"], row["wish"]] = row["count"]
+        shares = accepted_moves(wanted, wanted.sum(axis=1), capacity)
+        if not shares.any():
             break
-        accepted = F.pmod(F.xxhash64(F.lit(turn), "id"), F.lit(_PARTS)) < _pick(shares, F.col("wish")) * _PARTS
-        labels = cut(wishes.select("id", "group", F.when(
-            (F.col("wish") != F.col("shard")) & accepted, F.col("wish")).otherwise(F.col("shard")).alias("shard")))
+        share = _pick(shares.ravel().tolist(), F.col("shard") * shards + F.col("wish"))
+        accepted = F.pmod(F.xxhash64(F.lit(turn), "id"), F.lit(_PARTS)) < share * _PARTS
+        labels = cut(wishes.select("id", "group", F.when(accepted, F.col("wish")).otherwise(F.col("shard")).alias("shard")))
     return labels
 
 
@@ -96,7 +112,8 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int = 16, rounds:
     Linked documents move towards each other under the shards' quotas; then
     every shard keeps the first rows up to its quota, and what is over, group
     by group, and all unlinked documents fill the gaps. A group larger than a
-    shard is cut into as few pieces as the gaps allow.
+    shard does not move: it is laid into the gaps in one go, so it is cut into
+    as few pieces as they allow.
 
     Returns one row per distinct id: the id, ``shard`` and ``slot``, the place
     from 0 within the shard in the order of ``order`` (columns of ``docs``)
@@ -108,8 +125,10 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int = 16, rounds:
     total = ids.count()
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
     members = links.select(F.col(id_col).alias("id"), "key").where("key is not null").distinct()
-    joint = members.groupBy("key").count().where("count > 1").select("key")
-    labels = _propagate(cut(members.join(joint, "key")), shards, quotas[0], rounds)
+    joint = cut(members.join(members.groupBy("key").count().where("count > 1"), "key"))
+    labels = _propagate(joint.where(F.col("count") <= quotas[0]).select("id", "key"), shards, quotas[0], rounds)
+    large = joint.where(F.col("count") > quotas[0]).groupBy("id").agg(F.min("key").alias("group"))
+    labels = labels.unionByName(large.join(labels, "id", "left_anti").withColumn("shard", F.lit(None).cast("int")))
 
     group = F.col("group").asc_nulls_last()
     ranked = with_rank(ids.join(labels, "id", "left"), F.col("shard"), [group, F.col("id")], "place")

@@ -54,11 +54,11 @@ def log_ratio(target: np.ndarray, raw: np.ndarray, prior: float = 20.0) -> np.nd
 
 
 def importance(docs: DataFrame, ratio: np.ndarray, seed: int = 0,
-               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", draw_col: str | None = None) -> DataFrame:
     """Each document's log importance weight and its Gumbel-perturbed key.
 
-    The noise depends on the id and ``seed`` only, so a repeated task draws it
-    again. Null and empty texts weigh 0; rows with equal ids share their noise.
+    The noise depends on ``draw_col`` (by default the id) and ``seed`` only, so a
+    repeated task draws it again. Null and empty texts weigh 0; rows with equal ids share their noise.
     """
     table = docs.sparkSession.sparkContext.broadcast(ratio.astype(np.float32))
 
@@ -67,13 +67,13 @@ def importance(docs: DataFrame, ratio: np.ndarray, seed: int = 0,
         return pd.Series([float(sum(table.value[b].sum(dtype=np.float64) for b in ngram_buckets(text)))
                           for text in texts], dtype="float64")
 
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return (docs.select(F.col(id_col), weigh(F.col(text_col)).alias("log_weight"))
-            .withColumn("key", F.col("log_weight") - F.log(-F.log(draw))))
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(draw_col or id_col)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    return (docs.select(F.col(id_col), weigh(F.col(text_col)).alias("log_weight"), draw.alias("draw"))
+            .select(id_col, "log_weight", (F.col("log_weight") - F.log(-F.log("draw"))).alias("key")))
 
 
 def resample(docs: DataFrame, target: DataFrame, rows: int | None = None, seed: int = 0,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", draw_col: str | None = None) -> DataFrame:
     """Draw documents without replacement, likelier the more they resemble ``target``.
 
     ``target`` has a ``text`` column of wanted texts. The weight of a document is the
@@ -87,7 +87,7 @@ def resample(docs: DataFrame, target: DataFrame, rows: int | None = None, seed:
     are ignored.
     """
     raw = ngram_counts(docs.select(F.col(text_col).alias("text")))
-    scored = cut(importance(docs, log_ratio(ngram_counts(target), raw), seed, id_col, text_col))
+    scored = cut(importance(docs, log_ratio(ngram_counts(target), raw), seed, id_col, text_col, draw_col))
     if rows is None:
         rows = scored.where("log_weight >= 0").count()
     ranked = with_rank(scored, F.lit(0), [F.desc("key"), F.col(id_col)], "rank")

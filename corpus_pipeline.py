@@ -18,7 +18,6 @@ from tripframe.llm.lineage import cut
 from tripframe.sources.tables import read_table
 
 
-
 def _with_row_key(docs: DataFrame) -> DataFrame:
     """The documents with ``_row``, their file and place in it, as ids may be
     missing or repeated. Documents that are in no file are written down first."""
@@ -27,23 +26,31 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
     return cut(docs.withColumn("_row", F.struct(F.lit("").alias("file_path"), F.monotonically_increasing_id().alias("row_index"))))
 
 
+def _without(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``_row`` is not among ``rows``."""
+    return keyed.join(rows.select("_row").distinct(), "_row", "left_anti").drop("_row")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that importance resampling towards good texts rejects."""
+    keyed = _with_row_key(docs)
     good = read_table(spark, tables_dir, "labels").where("quality = 1")
-    sample = quality.resample(docs, labelled_texts(docs, good, "quality", max_rows=50_000))
-    return docs.join(sample.where(~F.col("selected")).select("doc_id"), "doc_id", "left_anti")
+    target = labelled_texts(docs, good, "quality", max_rows=50_000)
+    return _without(keyed, quality.resample(keyed, target, id_col="_row", draw_col="doc_id").where(~F.col("selected")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep one document of each near-duplicate group: that with the smallest id, or the first if ids tie or are missing."""
+    keyed = _with_row_key(docs)
+    ranked = keyed.select(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row").alias("rank"), "text")
+    groups = simhash.near_duplicates(ranked, shingle_words=4, max_bits=4, id_col="rank")
+    return _without(keyed, groups.where(F.col("rank._row") != F.col("component_id._row")).select("rank._row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = _with_row_key(docs)
+    return _without(keyed, decontamination.find_leaks(keyed, read_table(spark, tables_dir, "benchmark"), id_col="_row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

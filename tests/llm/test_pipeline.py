@@ -46,3 +46,23 @@ def test_missing_and_repeated_ids_keep_every_row(spark, tmp_path):
     for job in (jobs.exact_duplicate_groups, jobs.even_shards):
         ids = [row["doc_id"] for row in job(spark, str(tmp_path)).collect()]
         assert len(ids) == 60 and ids.count(None) == 10 and ids.count(7) == 10
+
+
+def test_stages_judge_rows_without_or_with_repeated_ids_one_by_one(spark, tmp_path):
+    item, texts = filler(99, 20), [filler(i, 40) for i in range(8)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, f"{texts[1]} {item}"), (None, texts[2]),
+            (7, texts[3]), (7, texts[3]), (7, f"{texts[4]} {item}"), (7, texts[5]), (3, texts[6]), (5, texts[6]), (9, None), (9, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+
+    def left(stage):
+        return sorted(stage(spark, docs, str(tmp_path)).select("doc_id", "text").collect(), key=str)
+
+    every = sorted(docs.collect(), key=str)
+    assert left(corpus_pipeline.keep_good_texts) == every
+    clean = [row for row in every if item not in (row["text"] or "")]
+    assert left(corpus_pipeline.drop_benchmark_leaks) == clean
+    unique = [(r["doc_id"], r["text"] or "") for r in left(corpus_pipeline.drop_near_duplicates)]
+    assert sorted(text for _, text in unique) == sorted({text or "" for _, text in rows}) and (3, texts[6]) in unique

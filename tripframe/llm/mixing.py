@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import heapq
+import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripframe.llm.lineage import with_rank
-from tripframe.llm.words import short_table, small_enough
+
+_BATCH = 1 << 16
 
 
 def whole_weights(weights: list[float], period: int) -> list[int]:
@@ -21,19 +25,21 @@ def whole_weights(weights: list[float], period: int) -> list[int]:
     return blocks
 
 
-def block_slots(blocks: list[int], sizes: list[int] | None = None) -> list[tuple[int, int, int]]:
+def block_slots(blocks: list[int], sizes: list[int] | None = None,
+                now: int = 0, done: list[int] | None = None) -> Iterator[tuple[int, int, int]]:
     """(source, nth block, slot) of ``sizes`` blocks of each source, or of one period, earliest deadline first.
 
     Block ``i`` of a source with ``n`` of the period's ``q`` slots is released
     at slot ``i*q/n`` and due by slot ``(i+1)*q/n``. One block runs per slot.
     All deadlines hold, so after any number of slots every source that has not
     run out is less than one block off its share. Slots in which nothing is
-    left to run are passed over.
+    left to run are passed over. The schedule can be taken up at slot ``now``
+    from the number of blocks that each source has ``done`` by then.
     """
     q, sizes = sum(blocks), sizes or blocks
-    waiting = [(0, s, 0) for s, size in enumerate(sizes) if size]
+    waiting = [(nth * q // blocks[s], s, nth) for s, nth in enumerate(done or [0] * len(sizes)) if nth < sizes[s]]
+    heapq.heapify(waiting)
     due: list[tuple[int, int, int]] = []
-    slots, now = [], 0
     while waiting or due:
         if not due:
             now = max(now, waiting[0][0])
@@ -43,9 +49,37 @@ def block_slots(blocks: list[int], sizes: list[int] | None = None) -> list[tuple
             if nth + 1 < sizes[source]:
                 heapq.heappush(waiting, ((nth + 1) * q // blocks[source], source, nth + 1))
         _, source, nth = heapq.heappop(due)
-        slots.append((source, nth, now))
+        yield source, nth, now
         now += 1
-    return slots
+
+
+def stretch_starts(blocks: list[int], sizes: list[int], length: int) -> Iterator[tuple[int, list[int]]]:
+    """Where every ``length``-th block of the schedule runs: its slot and the blocks done by then."""
+    done = [0] * len(sizes)
+    for at, (source, nth, slot) in enumerate(block_slots(blocks, sizes)):
+        if at % length == 0:
+            yield slot, list(done)
+        done[source] = nth + 1
+
+
+def schedule(spark: SparkSession, names: list[str | None], blocks: list[int], sizes: list[int],
+             stretches: int = 1000) -> DataFrame:
+    """The slots of all blocks: ``name, nth, slot``.
+
+    Only the starts of at most ``stretches`` stretches are gathered first, one
+    number per source each; tasks then work out the blocks between them.
+    """
+    length = max(-(-sum(sizes) // stretches), 1)
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for slot, done in zip(batch["slot"], batch["done"]):
+                rest = itertools.islice(block_slots(blocks, sizes, int(slot), [int(n) for n in done]), length)
+                while rows := list(itertools.islice(rest, _BATCH)):
+                    yield pd.DataFrame([(names[s], nth, at) for s, nth, at in rows], columns=["name", "nth", "slot"])
+
+    starts = spark.createDataFrame(list(stretch_starts(blocks, sizes, length)), "slot long, done array<long>")
+    return starts.mapInPandas(fill, "name string, nth long, slot long")
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, temper: float = 0.7, block_rows: int = 16,
@@ -57,8 +91,8 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, temper: float
     ``period``; a source missing from ``weights`` gets that one part, so it
     comes when the others have run out or nearly so. A source that has run out
     leaves its slots to the others, which keep their proportions; no document
-    is dropped or repeated. The schedule has a row per block and is worked out
-    on the driver.
+    is dropped or repeated. The driver steps through the schedule once but keeps
+    only a bounded number of its states; the blocks' slots are worked out by tasks.
 
     Returns one row per input row: the id, ``source``, ``block`` (of the source),
     ``slot`` and ``position`` from 0 in the mix. Within a source the order is a
@@ -73,14 +107,13 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, temper: float
         wanted = [max(float(weights.get(name, 0.0)), 0.0) for name in names]
         wanted = wanted if sum(wanted) else [1.0] * len(names)
     blocks = whole_weights(wanted, period) if names else []
-    slots = block_slots(blocks, [-(-sizes[name] // block_rows) for name in names])
-    schedule = small_enough(short_table(
-        docs.sparkSession, [(names[s], nth, slot) for s, nth, slot in slots], "name string, nth long, slot long"), 2_000_000)
+    slots = schedule(docs.sparkSession, names, blocks, [-(-sizes[name] // block_rows) for name in names])
 
     shuffled = [F.xxhash64(F.lit(seed), "id"), F.col("id")]
     placed = (with_rank(rows, F.col("source"), shuffled, "place")
               .withColumn("block", F.floor(F.col("place") / block_rows)))
-    slotted = placed.join(schedule, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("nth")))
+    # Spark cannot tell how many rows the tasks make of the few starts, so it must not broadcast them.
+    slotted = placed.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("nth")))
     ordered = with_rank(slotted.select("id", "source", "block", "slot", "place"), F.lit(0),
                         [F.col("slot"), F.col("place"), F.col("id")], "position")
     return ordered.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", "slot", "position")

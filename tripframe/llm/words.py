@@ -21,12 +21,6 @@ def words(text: Column, lower: bool = False) -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), old, new), " "), "")
 
 
-def small_enough(df: DataFrame, max_rows: int) -> DataFrame:
-    """Ask for a broadcast of ``df`` if it has ``max_rows`` rows at most;
-    otherwise leave the join to Spark."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def short_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows as a table; they travel with the plan, so no Python worker starts for them."""
     if not rows:

@@ -3,7 +3,8 @@ import random
 import pytest
 
 from tests.llm.samples import by_id, documents, filler
-from tripframe.llm.quality import resample
+from tripframe.llm import tokens
+from tripframe.llm.quality import ngram_buckets, resample
 from tripframe.llm.tokens import PIECE, word_hashes
 
 
@@ -31,6 +32,20 @@ def test_empty_tables(spark):
 def test_words_hash_alike_wherever_they_stand(text):
     hashes = [h for words, _ in word_hashes(text) for h in words.tolist()]
     names = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
-    if len(text or "") <= PIECE or " " in text:
-        assert len(hashes) == len(names)
-        assert len(set(zip(hashes, names))) == len(set(hashes)) == len(set(names))
+    assert len(hashes) == len(names)
+    assert len(set(zip(hashes, names))) == len(set(hashes)) == len(set(names))
+
+
+@pytest.mark.parametrize("marks", [False, True])
+@pytest.mark.parametrize("text", ["", "a, b!! c", "one two-three  four " * 9, "x" * 40, "ab " + "y" * 35 + "!" * 33 + " cd", "z" * 16 + "!q"])
+def test_pieces_leave_no_trace(monkeypatch, text, marks):
+    def read():
+        words = list(word_hashes(text, marks=marks, stem=4))
+        pairs = list(ngram_buckets(text))
+        return ([h for w, _ in words for h in w.tolist()], [h for _, s in words for h in s.tolist()],
+                sorted(int(h) for row in pairs for h in row))
+
+    whole = read()
+    for size in (8, 16, 31):
+        monkeypatch.setattr(tokens, "PIECE", size)
+        assert read() == whole

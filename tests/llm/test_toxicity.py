@@ -5,7 +5,8 @@ import numpy as np
 from hypothesis import given, strategies as st
 
 from tests.llm.samples import by_id, documents, filler
-from tripframe.llm.toxicity import fit, score, segments
+from tripframe.llm import tokens
+from tripframe.llm.toxicity import SIZE, ToxicityModel, fit, score, segments
 
 
 def all_maximal(scores):
@@ -25,6 +26,15 @@ def test_segments_equal_brute_force(scores):
     assert segments(np.array(apart)) == all_maximal(apart)
 
 
+def test_scores_do_not_depend_on_the_pieces_a_text_is_read_in(monkeypatch):
+    counts = np.random.default_rng(1).integers(1, 9, SIZE).astype(float)
+    model = ToxicityModel(counts, counts + 5, np.full(SIZE, 0.3), 0.2)
+    text = "twice twice said said said " * 5
+    whole = model.scores(text)
+    monkeypatch.setattr(tokens, "PIECE", 16)
+    assert len(whole) == 25 and (model.scores(text) == whole).all()
+
+
 def test_unseen_toxic_texts_are_told_from_clean_ones(spark):
     rng = random.Random(4)
     vocabulary = filler(7, 400).split()

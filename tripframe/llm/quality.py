@@ -19,9 +19,12 @@ _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
     """Buckets of a text's words, marks and neighbouring pairs of them."""
+    last = np.zeros(0, np.uint64)
     for words, _ in word_hashes(text, marks=True):
         yield words >> _SHIFT
+        words = np.concatenate((last, words))
         yield mix(words[:-1] * _PAIR + words[1:]) >> _SHIFT
+        last = words[-1:]
 
 
 def ngram_counts(texts: DataFrame) -> np.ndarray:

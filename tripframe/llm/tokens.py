@@ -3,7 +3,7 @@
 A text is read as UTF-8 bytes. The polynomial hash of every word comes from
 one running sum over the bytes, so the cost per byte is constant however many
 words there are. Long texts are read in pieces that end between words, which
-bounds memory; only a word longer than a piece is itself cut.
+bounds memory. A word longer than a piece gets its hash from those of its parts.
 """
 
 from __future__ import annotations
@@ -34,15 +34,17 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def _pieces(data: np.ndarray, kinds: np.ndarray) -> Iterator[np.ndarray]:
+def _pieces(data: np.ndarray, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
+    """The text in pieces, each with whether its last word goes on in the next.
+    That happens only where one word fills the whole piece."""
     start = 0
     while len(data) - start > PIECE:
-        piece = data[start:start + PIECE]
-        gaps = np.flatnonzero(kinds[piece] == 0)
-        end = start + (int(gaps[-1]) + 1 if len(gaps) else PIECE)
-        yield data[start:end]
+        kind = kinds[data[start:start + PIECE + 1]]
+        turns = np.flatnonzero(kind[1:] != kind[:-1])
+        end = start + (int(turns[-1]) + 1 if len(turns) else PIECE)
+        yield data[start:end], not len(turns) and bool(kind[0])
         start = end
-    yield data[start:]
+    yield data[start:], False
 
 
 def word_hashes(text: str | None, marks: bool = False, stem: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -55,7 +57,8 @@ def word_hashes(text: str | None, marks: bool = False, stem: int = 0) -> Iterato
     """
     kinds, values = (_WORDS_AND_MARKS, _SAME) if marks else (_WORDS_ONLY, _LOWERED)
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    for piece in _pieces(data, kinds):
+    begun, begun_stem, begun_size = 0, 0, 0  # of a word that fills the pieces before
+    for piece, goes_on in _pieces(data, kinds):
         kind = np.zeros(len(piece) + 2, np.int8)
         kind[1:-1] = kinds[piece]
         turns = kind[1:] != kind[:-1]
@@ -66,5 +69,14 @@ def word_hashes(text: str | None, marks: bool = False, stem: int = 0) -> Iterato
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum((values[piece] + np.uint64(1)) * _POWERS[:len(piece)], out=sums[1:])
         back = _INVERSES[starts]
-        words = mix((sums[ends] - sums[starts]) * back)
-        yield words, (mix((sums[np.minimum(ends, starts + stem)] - sums[starts]) * back) if stem else words)
+        words = (sums[ends] - sums[starts]) * back
+        stems = (sums[np.minimum(ends, starts + stem)] - sums[starts]) * back if stem else words
+        if begun_size:
+            whole = (begun + int(words[0]) * pow(_BASE, begun_size, 1 << 64)) % (1 << 64)
+            words[0], stems[0] = whole, begun_stem if stem else whole
+        if goes_on:
+            begun, begun_stem, begun_size = int(words[0]), int(stems[0]), begun_size + len(piece)
+            continue
+        begun_size = 0
+        words = mix(words)
+        yield words, mix(stems) if stem else words

@@ -71,12 +71,15 @@ class ToxicityModel:
         The prior of a word is a Dirichlet distribution around its stem's
         share, so an unseen form of a toxic stem counts as toxic.
         """
-        parts = []
+        parts, last = [], None
         for words, stems in word_hashes(text, stem=STEM_BYTES):
             words, stems = words >> SHIFT, stems >> SHIFT
             share = (self.toxic[words] + WORD_PRIOR * self.stem_share[stems]) / (self.total[words] + WORD_PRIOR)
             odds = np.log(share / (1 - share)) - np.log(self.base_share / (1 - self.base_share))
             odds[1:][words[1:] == words[:-1]] = 0  # a repeated word says nothing new
+            if words[0] == last:
+                odds[0] = 0
+            last = words[-1]
             parts.append(odds - WORD_COST)
         return np.concatenate(parts) if parts else np.zeros(0)
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripframe.operators import forecast, graph, sketches
+from tripframe.operators import forecast, graph, learning, sketches
 from tripframe.plans import analytics, analytics_sql
 from tripframe.plans.star import trip_models
 from tests.compare import assert_same_bag, duck
@@ -102,13 +102,38 @@ def test_hop_distance_matches_bfs(spark, fact):
     assert got == want
 
 
+def test_flow_rank_that_does_not_settle_is_an_error(spark):
+    fact = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3)], "pickup_location_id long, dropoff_location_id long")
+    with pytest.raises(RuntimeError, match="not settled"):
+        graph.zone_flow_rank(fact, max_iterations=2)
+
+
 def test_trip_total_model_beats_mean_on_held_out_trips(spark, tables):
-    rows = {r.model: r for r in analytics.trip_total_model_job(spark, tables).collect()}
+    rows = {r.model: r for r in analytics.trip_total_error_job(spark, tables).collect()}
     model, base = rows["gradient_boosted_trees"], rows["training_mean"]
     assert model.test_rows > 0 and model.train_rows > 3 * model.test_rows
     assert model.mae < base.mae
 
 
+def test_trip_total_model_predicts_every_held_out_trip(spark, tables, fact):
+    scored = analytics.trip_total_model_job(spark, tables).toPandas()
+    _, held_out = learning.split(fact)
+    assert sorted(scored["trip_id"]) == sorted(r.trip_id for r in held_out.select("trip_id").collect())
+    assert scored["predicted_total"].notna().all()
+
+
+def test_trips_without_a_feature_are_learned_from_and_predicted(spark):
+    # Made-up trips: those without a distance cost 50, the others 10.
+    trips = spark.range(400).selectExpr(
+        "cast(id as string) as trip_id", "if(id % 4 = 0, null, 2.5) as trip_distance", "10 as trip_duration_minutes",
+        "1 as pickup_location_id", "cast(null as int) as dropoff_location_id", "timestamp'2020-01-01 08:00' as pickup_datetime",
+        "'green' as service_type", "if(id = 7, null, if(id % 4 = 0, 50, 10)) as total_amount")
+    rows = learning.model_rows(trips)
+    got = {int(r.trip_id): r for r in learning.score(learning.fit(rows, max_iter=2), rows).collect()}
+    assert len(got) == 400 and got[7].total_amount is None
+    assert all(abs(r.predicted_total - (50 if i % 4 == 0 else 10)) < 1 for i, r in got.items())
+
+
 def test_forecast_weighs_all_landed_months(spark):
     # Monthly counts made up for the test; the yellow file of 2020-11 never landed.
     counts = spark.sql("""select * from values (1, 'yellow', date'2020-12-01', 10), (1, 'yellow', date'2020-10-01', 20),

@@ -29,7 +29,8 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
 
     r(b) = (1-d)/N + d * (sum over a of r(a) w(a,b) / out(a) + D/N), where D is
     the rank held by nodes without out-links; ranks add up to 1. Iterates
-    until the total change is below ``tolerance``.
+    until the total change is below ``tolerance``, and raises an error if
+    ``max_iterations`` rounds do not get there.
     """
     spark = fact.sparkSession
     ensure_checkpoint_dir(spark)
@@ -63,8 +64,8 @@ def zone_flow_rank(fact: DataFrame, damping: float = 0.85, tolerance: float = 1e
         ranks = updated.drop("previous")
         dangling = stats.dangling or 0.0
         if stats.change < tolerance:
-            break
-    return ranks.select(F.col("id").alias("location_id"), "rank")
+            return ranks.select(F.col("id").alias("location_id"), "rank")
+    raise RuntimeError(f"ranks have not settled to {tolerance} after {max_iterations} rounds")
 
 
 def zone_hop_distance(fact: DataFrame, start: int = 142, max_hops: int | None = None) -> DataFrame:

@@ -45,6 +45,15 @@ def test_files_load_by_header_and_whole_or_not_at_all(spark):
     assert read_trip_lines(lines, first_month="2021-02").count() == 0
 
 
+def test_each_line_is_split_once(spark):
+    lines = _lines(spark, {"plain_2021-01": [(1, TIMES), (2, ",")]})
+    for read in (refused_files, read_trip_lines):
+        checked = read(lines)._jdf.queryExecution().optimizedPlan().toString()
+        passes = checked.count("explode(")
+        # Headers and lines, each with and without quotes.
+        assert passes and checked.count("split(line") == 4 * passes
+
+
 def test_given_files_match_a_plain_csv_reader(spark, tables):
     lines = read_table(spark, tables, "trip_file_lines")
     refused = {r.filename for r in refused_files(lines).collect()}

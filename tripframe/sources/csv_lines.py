@@ -37,7 +37,9 @@ def _typed(text: Column, kind: T.DataType) -> Column:
 def _parsed(lines: DataFrame, service: str) -> DataFrame:
     """Every line with its typed columns and ``problem``, why its file must be refused.
 
-    The headers are one short row per file, so they are broadcast.
+    The headers are one short row per file, so they are broadcast. ``explode``
+    makes sure that each line is split once: Spark would otherwise move the
+    split into every expression that uses one of the fields.
     """
     fields = [field for field in RAW_SCHEMA[service].fields if field.name != "source_file"]
     required = F.array(F.lit(PICKUP_COLUMN[service]), F.lit(DROPOFF_COLUMN[service]))
@@ -45,7 +47,8 @@ def _parsed(lines: DataFrame, service: str) -> DataFrame:
                .select("filename", F.size("names").alias("width"), F.array_except(required, "names").alias("missing"),
                        F.array(*[F.array_position("names", f.name).cast("int") - 1 for f in fields]).alias("places")))
     split = (lines.join(F.broadcast(headers), "filename", "left")
-             .select("filename", "line_no", "line", "width", "missing", "places", split_fields(F.col("line")).alias("fields")))
+             .select("filename", "line_no", "line", "width", "missing", "places",
+                     F.explode(F.array(split_fields(F.col("line")))).alias("fields")))
 
     is_data = F.col("line_no") != 1
     texts = {f.name: F.nullif(F.get("fields", F.get("places", F.lit(i))), F.lit("")) for i, f in enumerate(fields)}

@@ -1,6 +1,7 @@
 """CSV exports give each source file or month one file, whatever Spark's partition size."""
 
 import glob
+from contextlib import contextmanager
 
 import pytest
 
@@ -34,3 +35,25 @@ def test_a_rerun_with_fewer_months_lists_only_those(spark, tiny_partitions):
     assert len(glob.glob(f"{base.removeprefix('file:')}/year/*/*.csv")) == 3
     again = files.export_monthly_csv(_trips(spark, "1"), base, 2019, "year").collect()
     assert [(r.month, r.rows) for r in again] == [(1, 3000)]
+
+
+def test_exports_do_not_sort_a_month_of_trips(spark, monkeypatch):
+    plans = []
+    spark.sql(f"create table export_plan (id long, month long) using csv partitioned by (month) location '{session.run_dir(spark, 'csv-test')}'")
+    unsorted_writes = files._unsorted_writes
+
+    def planned():
+        return spark.sql("explain insert into export_plan select id, id % 2 from range(9)").first()[0]
+
+    @contextmanager
+    def watched(session):
+        with unsorted_writes(session):
+            plans.append(planned())
+            yield
+
+    monkeypatch.setattr(files, "_unsorted_writes", watched)
+    files.write_csv_per_source_file(_trips(spark, "1, 2").withColumnRenamed("source_month", "source_file"), session.run_dir(spark, "csv-test"))
+    files.export_monthly_csv(_trips(spark, "1, 2"), session.run_dir(spark, "csv-test"), 2019, "year")
+    assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
+    assert "Sort" in planned()
+    spark.sql("drop table export_plan")

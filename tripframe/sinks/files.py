@@ -9,6 +9,8 @@ file or month one file, so they repartition by it instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,24 @@ from pyspark.sql import functions as F
 from tripframe.functions import pickup_date
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# CSV files that one task keeps open; Spark sorts only the rows of any beyond these.
+OPEN_CSV_FILES = 64
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write rows to their files as they come.
+
+    Otherwise Spark sorts a task's rows by file first, which holds a whole
+    month of trips in memory.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_CSV_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def write_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -71,12 +91,13 @@ def write_csv_per_source_file(df: DataFrame, path: str, mode: str = "overwrite")
     All rows of a source file go to one task, which bounds a task by one
     landed file. ``overwrite`` replaces only the source files present in ``df``.
     """
-    (df.repartition("source_file").write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file")
-     .option("header", True).option("compression", "gzip").option("encoding", "UTF-8")
-     .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-     .csv(path))
+    with _unsorted_writes(df.sparkSession):
+        (df.repartition("source_file").write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_file")
+         .option("header", True).option("compression", "gzip").option("encoding", "UTF-8")
+         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+         .csv(path))
 
 
 def read_csv_per_source_file(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -103,10 +124,11 @@ def export_monthly_csv(df: DataFrame, base: str, year: int, prefix: str,
         "export_file", F.format_string("%04d-%02d.csv", F.lit(year), F.col(month_column)))
     target = f"{base.rstrip('/')}/{prefix}"
     counted = Observation()
-    (labelled.repartition("export_file")
-     .observe(counted, *[F.count_if(F.col(month_column) == month).alias(str(month)) for month in range(1, 13)])
-     .drop(month_column).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("export_file")
-     .option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(target))
+    with _unsorted_writes(df.sparkSession):
+        (labelled.repartition("export_file")
+         .observe(counted, *[F.count_if(F.col(month_column) == month).alias(str(month)) for month in range(1, 13)])
+         .drop(month_column).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("export_file")
+         .option("header", True).option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(target))
     written = [(int(month), rows, monthly_csv_uri(base, year, int(month), prefix)) for month, rows in counted.get.items() if rows]
     return df.sparkSession.createDataFrame(written, "month long, rows long, uri string")

@@ -134,6 +134,17 @@ def test_trips_without_a_feature_are_learned_from_and_predicted(spark):
     assert all(abs(r.predicted_total - (50 if i % 4 == 0 else 10)) < 1 for i, r in got.items())
 
 
+def test_training_trips_are_learned_from_in_parts_of_bounded_size(spark):
+    columns = [f"cast(id % {50 + i} as double) as {name}" for i, name in enumerate([*learning.FEATURES, "label"])]
+    trips = spark.range(20000).coalesce(1).selectExpr(*columns, "string(id) as trip_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1000")
+    try:
+        sizes = [row["count"] for row in learning.even_parts(trips).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert sum(sizes) == 20000 and max(sizes) < 10000
+
+
 def test_forecast_weighs_all_landed_months(spark):
     # Monthly counts made up for the test; the yellow file of 2020-11 never landed.
     counts = spark.sql("""select * from values (1, 'yellow', date'2020-12-01', 10), (1, 'yellow', date'2020-10-01', 20),

@@ -2,6 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tripframe import session
 from tripframe.plans import reports, star
 
 
@@ -60,3 +61,10 @@ def test_revenue_mart_adds_up_to_the_fact(spark, tables):
         F.sum("total_monthly_trips").alias("n"), F.sum("revenue_monthly_total_amount").alias("t"),
         F.sum("revenue_monthly_fare").alias("f")).first()
     assert (mart.n, mart.t, mart.f) == (fact.n, fact.t, fact.f)
+
+
+def test_a_task_reads_at_most_32_megabytes(spark, tmp_path):
+    session.prepare(spark)
+    with open(tmp_path / "trips.txt", "wb") as file:
+        file.truncate(320 << 20)
+    assert spark.read.text(str(tmp_path / "trips.txt")).rdd.getNumPartitions() >= 10

@@ -1,5 +1,6 @@
 import csv
 import datetime as dt
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from tests.compare import assert_same_bag, duck, spark_rows
 from tripframe.plans import ingest, warehouse
 from tripframe.plans.star import TripModels, trip_models
 from tripframe.schemas import YELLOW_RAW
-from tripframe.sources.csv_lines import read_trip_lines, refused_files
+from tripframe.sources.csv_lines import read_trip_lines, refused_files, split_fields
 from tripframe.sources.tables import read_table, read_trips
 
 TIMES = "tpep_pickup_datetime,tpep_dropoff_datetime"
@@ -54,6 +55,26 @@ def test_each_line_is_split_once(spark):
         assert passes and checked.count("split(line") == 4 * passes
 
 
+def test_reading_lines_runs_as_compiled_code(spark, capsys):
+    lines = _lines(spark, {"plain_2021-01": [(1, TIMES), (2, ",")]})
+    refused = spark.createDataFrame([], "filename string, reason string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the code is known before the run
+    try:
+        read_trip_lines(lines, refused=refused).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
+
+
+def test_fields_in_quotes(spark):
+    # Lines made up for the test; the last two leave a quote open.
+    want = {'"a,b",,"c ""d"""': ["a,b", "", 'c "d"'], ',"",x"y,z"': ["", "", 'x"y,z"'], '"",': ["", ""],
+            'a,b",c': ['a,b"', "c"], '"': ['"']}
+    lines = spark.createDataFrame([(line,) for line in want], "line string")
+    assert dict(lines.select("line", split_fields(F.col("line"))).collect()) == want
+
+
 def test_given_files_match_a_plain_csv_reader(spark, tables):
     lines = read_table(spark, tables, "trip_file_lines")
     refused = {r.filename for r in refused_files(lines).collect()}

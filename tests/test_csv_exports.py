@@ -1,6 +1,7 @@
 """CSV exports give each source file or month one file, whatever Spark's partition size."""
 
 import glob
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -57,3 +58,24 @@ def test_exports_do_not_sort_a_month_of_trips(spark, monkeypatch):
     assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
     assert "Sort" in planned()
     spark.sql("drop table export_plan")
+
+
+def test_rows_are_dealt_to_files_without_memory_however_many_partitions(spark, monkeypatch):
+    frame, dealt = type(spark.range(1)), []
+    repartition = frame.repartition
+
+    def watched(df, *by):
+        dealt.append(repartition(df, *by))
+        return dealt[-1]
+
+    monkeypatch.setattr(frame, "repartition", watched)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        files.write_csv_per_source_file(_trips(spark, "1, 2").withColumnRenamed("source_month", "source_file"), session.run_dir(spark, "csv-test"))
+        files.export_monthly_csv(_trips(spark, "1, 2"), session.run_dir(spark, "csv-test"), 2019, "year")
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in dealt]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tasks = [int(n) for plan in plans for n in re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)]
+    assert len(tasks) == 2 and max(tasks) <= 200  # with more, Spark gathers the rows in memory

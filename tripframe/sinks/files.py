@@ -20,6 +20,8 @@ from tripframe.functions import pickup_date
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # CSV files that one task keeps open; Spark sorts only the rows of any beyond these.
 OPEN_CSV_FILES = 64
+# Tasks that write CSV files: the most to which Spark deals out rows without gathering them in memory.
+CSV_WRITERS = 200
 
 
 @contextmanager
@@ -38,6 +40,15 @@ def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _one_task_a_file(df: DataFrame, column: str) -> DataFrame:
+    """Bring all rows of each file, named by ``column``, to one task.
+
+    A whole month may come from one task, as a gzip CSV cannot be split. With more
+    tasks to deal to than these, that one would hold the month in memory.
+    """
+    return df.repartition(CSV_WRITERS, column)
+
+
 def write_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as one Parquet dataset at ``path``, replacing what was there.
 
@@ -92,7 +103,7 @@ def write_csv_per_source_file(df: DataFrame, path: str, mode: str = "overwrite")
     landed file. ``overwrite`` replaces only the source files present in ``df``.
     """
     with _unsorted_writes(df.sparkSession):
-        (df.repartition("source_file").write.mode(mode)
+        (_one_task_a_file(df, "source_file").write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file")
          .option("header", True).option("compression", "gzip").option("encoding", "UTF-8")
@@ -125,7 +136,7 @@ def export_monthly_csv(df: DataFrame, base: str, year: int, prefix: str,
     target = f"{base.rstrip('/')}/{prefix}"
     counted = Observation()
     with _unsorted_writes(df.sparkSession):
-        (labelled.repartition("export_file")
+        (_one_task_a_file(labelled, "export_file")
          .observe(counted, *[F.count_if(F.col(month_column) == month).alias(str(month)) for month in range(1, 13)])
          .drop(month_column).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("export_file")

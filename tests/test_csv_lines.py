@@ -60,7 +60,9 @@ def test_reading_lines_runs_as_compiled_code(spark, capsys):
     refused = spark.createDataFrame([], "filename string, reason string")
     spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the code is known before the run
     try:
-        read_trip_lines(lines, refused=refused).explain("codegen")
+        trips = read_trip_lines(lines, refused=refused)
+        trips.explain("codegen")
+        warehouse.facts_of_files(trips, "yellow").explain("codegen")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]

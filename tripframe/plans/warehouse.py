@@ -199,6 +199,18 @@ def check_in_one_pass(models: TripModels) -> DataFrame:
     return summarized_results(frames, summary, {model: by_service.get(service, none) for service, model in STAGED.items()})
 
 
+def facts_of_files(trips: DataFrame, service: str) -> DataFrame:
+    """Fact rows of raw trips, each with its ``source_file``.
+
+    ``explode`` keeps the reading of values apart from what is made of them. In one
+    step they become a method too long for the JVM to compile.
+    """
+    origin = ("source_file",)
+    values = trips.select(F.explode(F.array(F.struct(*trips.columns))).alias("trip")).select("trip.*")
+    staged = staging.stage_trips(values, service, origin)
+    return ops.fact_trips(ops.key_trips(staging.align_trips(staged, service, origin), origin), enforce=False)
+
+
 # The part of the fact table that holds the trips of a full build; each file added later is a part of its own.
 BUILT = "build"
 
@@ -341,11 +353,8 @@ class Warehouse:
         new = sorted(part for part in parts if _file_and_delivery(part) not in known)
         if not new:
             return self
-        origin = ("source_file",)
-        staged = staging.stage_trips(trips.where(F.col("source_file").isin(new)), service, origin)
-        keyed = ops.key_trips(staging.align_trips(staged, service, origin), origin)
-        fact = ops.fact_trips(keyed, enforce=False)
-        enforce_contract(fact.drop(*origin), "fact_trip", FACT_TRIP_CONTRACT)
+        fact = facts_of_files(trips.where(F.col("source_file").isin(new)), service)
+        enforce_contract(fact.drop("source_file"), "fact_trip", FACT_TRIP_CONTRACT)
         self._add("fact_trip", fact.withColumn("part", self._part_name(F.col("source_file"))))
         added = self.spark.table(f"{self.database}.fact_trip").where(F.col("part").isin([self._named(part) for part in new]))
         self._add("trip_sums", summarize_checked(added, self.frames, ("part",)))

@@ -145,6 +145,14 @@ def test_training_trips_are_learned_from_in_parts_of_bounded_size(spark):
     assert sum(sizes) == 20000 and max(sizes) < 10000
 
 
+def test_more_training_trips_make_more_parts_not_larger_ones(spark):
+    def largest_part(trips):
+        values = spark.range(trips).select(*[F.rand(i).alias(name) for i, name in enumerate([*learning.FEATURES, "label"])])
+        return max(row["count"] for row in learning.even_parts(values).groupBy(F.spark_partition_id()).count().collect())
+
+    assert largest_part(2_400_000) < 1.5 * largest_part(600_000)
+
+
 def test_forecast_weighs_all_landed_months(spark):
     # Monthly counts made up for the test; the yellow file of 2020-11 never landed.
     counts = spark.sql("""select * from values (1, 'yellow', date'2020-12-01', 10), (1, 'yellow', date'2020-10-01', 20),
